@@ -18,8 +18,13 @@ from pyspark.sql import functions as F
 
 
 def enrolments(course_selection: DataFrame) -> DataFrame:
-    """One row per enrolment id."""
-    return course_selection.dropDuplicates(["id"])
+    """One row per enrolment id.
+
+    Rows sharing an id are exact copies, so a whole-row ``distinct`` (a hash aggregate) gives the
+    same rows as de-duplicating on the id, without the sort-based path that keeping the first
+    string values of each id needs.
+    """
+    return course_selection.distinct()
 
 
 def latest_scores(score_record: DataFrame) -> DataFrame:

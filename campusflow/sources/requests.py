@@ -62,16 +62,23 @@ def has_key(name: str, obj) -> Column:
 def read_requests(spark: SparkSession, root: str, kinds: list[str] | None = None) -> DataFrame:
     """Distinct requests (a replayed ``seq`` once) with their ``kind``, optionally of some kinds.
 
-    Replays are exact copies, so one row per ``seq`` is kept.
+    Replays are exact copies, so a whole-row ``distinct`` keeps one row per ``seq``.
     """
-    df = scan_table(spark, root, "api_requests")
+    return distinct_requests(scan_table(spark, root, "api_requests"), kinds)
+
+
+def distinct_requests(raw: DataFrame, kinds: list[str] | None = None) -> DataFrame:
+    """``read_requests`` over an already loaded request log."""
+    df = raw
     if kinds:
         df = df.where(request_kind().isin(kinds))
-    return df.dropDuplicates(["seq"]).withColumn("kind", request_kind())
+    return df.distinct().withColumn("kind", request_kind())
 
 
 def with_fields(requests: DataFrame, names: list[str]) -> DataFrame:
-    """Add ``body_ok`` and one column per body field."""
+    """Add ``body_ok`` and one column per body field (a no-op when already present)."""
+    if "body_ok" in requests.columns and all(n in requests.columns for n in names):
+        return requests
     out = requests.withColumn("body_ok", body_ok("body"))
     return out.withColumns({n: json_field(n) for n in names})
 
