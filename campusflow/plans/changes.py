@@ -11,9 +11,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campusflow.operators import enrolment, grades
+from campusflow.operators import admin, enrolment, grades
 from campusflow.session import new_output_dir
-from campusflow.sources.requests import flatten_grade_submissions, read_requests, with_fields
+from campusflow.sources.requests import (DELETE_COURSE_PATH, DELETE_USER_PATH,
+                                         flatten_grade_submissions, read_requests, with_fields)
 from campusflow.sources.sinks import write_and_read, write_table
 from campusflow.sources.tables import Tables
 
@@ -71,3 +72,89 @@ def apply_grade_submissions(spark: SparkSession, root: str, out: str | None = No
     new_scores = write_and_read(spark, grades.apply_score_writes(t.score_record, writes),
                                 f"{out}/score_record")
     return grades.touched_scores(new_scores, writes)
+
+
+def _decide(spark: SparkSession, root: str, job: str, kind: str, out: str | None, decide):
+    out = out or new_output_dir(spark, job)
+    requests = write_and_read(spark, read_requests(spark, root, [kind]), f"{out}/requests")
+    return out, write_and_read(spark, decide(requests), f"{out}/decisions")
+
+
+def assign_teaching(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    out, decisions = _decide(spark, root, "assign_teaching", "assign", out, lambda r: admin
+                             .assign_teaching(r, t.class_offering, t.teacher, t.course,
+                                              t.semester))
+    write_table(admin.offerings_after_assign(t.class_offering, decisions),
+                f"{out}/class_offering", ["semester"])
+    return decisions.select("seq", "outcome")
+
+
+def remove_teaching(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    out, decisions = _decide(spark, root, "remove_teaching", "remove", out, lambda r: admin
+                             .remove_teaching(r, t.class_offering, t.course_selection))
+    write_table(admin.offerings_after_remove(t.class_offering, decisions),
+                f"{out}/class_offering", ["semester"])
+    return decisions.select("seq", "outcome", "enrolment_count")
+
+
+def create_semesters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    out, decisions = _decide(spark, root, "create_semesters", "create_semester", out,
+                             lambda r: admin.create_semesters(r, t.semester))
+    write_table(admin.semesters_after_create(t.semester, decisions), f"{out}/semester")
+    return decisions.select("seq", "outcome")
+
+
+def add_courses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    out, decisions = _decide(spark, root, "add_courses", "add_course", out,
+                             lambda r: admin.add_courses(r, t.course, t.department))
+    write_table(admin.courses_after_add(t.course, decisions), f"{out}/course")
+    return decisions.select("seq", "outcome", "credit", "credit_hours")
+
+
+def delete_courses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    out, decisions = _decide(spark, root, "delete_courses", "delete_course", out, lambda r: admin
+                             .delete_courses(r, t.course, t.class_offering, t.course_selection,
+                                             DELETE_COURSE_PATH))
+    write_table(admin.courses_after_delete(t.course, decisions), f"{out}/course")
+    return decisions.select("seq", "course_id", "outcome")
+
+
+def create_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    out, decisions = _decide(spark, root, "create_users", "create_user", out, lambda r: admin
+                             .create_users(r, t.login_info, t.student, t.teacher,
+                                           t.department))
+    accounts, students, teachers = admin.accounts_after_create(t.login_info, t.student,
+                                                               t.teacher, decisions)
+    write_table(accounts, f"{out}/login_info")
+    write_table(students, f"{out}/student")
+    write_table(teachers, f"{out}/teacher")
+    return decisions.select("seq", "outcome", "user_id", "role_id")
+
+
+def delete_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    out, decisions = _decide(spark, root, "delete_users", "delete_user", out, lambda r: admin
+                             .delete_users(r, t.login_info, t.student, t.teacher,
+                                           t.course_selection, t.class_offering,
+                                           t.user_activity_log, DELETE_USER_PATH))
+    accounts, students, teachers = admin.accounts_after_delete(t.login_info, t.student,
+                                                               t.teacher, decisions)
+    write_table(accounts, f"{out}/login_info")
+    write_table(students, f"{out}/student")
+    write_table(teachers, f"{out}/teacher")
+    return decisions.select("seq", "user_id", "outcome")
+
+
+def set_current_semester(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the per-request outcomes and the new semester table; returns the new flags."""
+    t = Tables(spark, root)
+    out, decisions = _decide(spark, root, "set_current_semester", "set_current", out,
+                             lambda r: admin.set_current_semester(r, t.semester))
+    return write_and_read(spark, admin.semesters_after_set_current(t.semester, decisions),
+                          f"{out}/semester").select("semester_id", "is_current")
