@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.operators import catalog, grading, semesters, statistics, views
+from campusflow.operators import catalog, grading, quality, semesters, statistics, views
+from campusflow.session import new_output_dir
+from campusflow.sources.sinks import write_and_read, write_table
+from campusflow.sources.snapshot import load_snapshot
 from campusflow.sources.tables import Tables
 
 # The term whose offerings and enrolments the per-semester screens show by default.
@@ -222,3 +225,34 @@ def format_report(spark: SparkSession, root: str) -> DataFrame:
 
 def semester_of(spark: SparkSession, root: str) -> DataFrame:
     return grading.homework_semesters(Tables(spark, root).homework_log)
+
+
+def _tables(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
+    t = Tables(spark, root)
+    return {n: t[n] for n in names}
+
+
+def check_columns(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_columns(_tables(spark, root, quality.COLUMN_CHECK_TABLES))
+
+
+def check_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_keys(_tables(spark, root, quality.KEY_CHECK_TABLES))
+
+
+def check_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_references(_tables(spark, root, quality.KEY_CHECK_TABLES))
+
+
+def data_quality_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the violations and their counts per table and rule; returns the violations."""
+    out = out or new_output_dir(spark, "data_quality_audit")
+    violations = write_and_read(
+        spark, quality.data_quality_audit(_tables(spark, root, quality.KEY_CHECK_TABLES)),
+        f"{out}/violations")
+    write_table(quality.audit_counts(violations), f"{out}/counts")
+    return violations
+
+
+def load_registrar_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return load_snapshot(spark, root, out or new_output_dir(spark, "load_registrar_snapshot"))
