@@ -81,12 +81,12 @@ def format_report(course_selection: DataFrame, student: DataFrame, score_record:
 
     Parts and total show two decimals (half up) or 'N/A'; the average is the student's mean of
     non-null totals in that semester over course-matched enrolments, two decimals, '0.00' when
-    there is none.
+    there is none. The mean is an exact decimal quotient rounded once, straight to cents.
     """
     rows = with_scores(enrolments(course_selection), score_record)
     averages = (rows.join(course.select("course_id"), "course_id")
                 .groupBy("student_id", "semester")
-                .agg(F.avg("total_score").alias("avg_total")))
+                .agg((F.sum("total_score") / F.count("total_score")).alias("avg_total")))
     roster = rows.join(student.select("student_id").distinct(), "student_id")
 
     def text(c):

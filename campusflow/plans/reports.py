@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.operators import catalog, grading, quality, semesters, statistics, views
+from campusflow.operators import (activity, catalog, demand, grading, quality, semesters,
+                                  statistics, views)
+from campusflow.operators.merge import assign_ids, max_value
 from campusflow.session import new_output_dir
-from campusflow.sources.sinks import write_and_read, write_table
+from campusflow.sources import requests as requests_source
+from campusflow.sources.sinks import export_json, write_and_read, write_table
 from campusflow.sources.snapshot import load_snapshot
 from campusflow.sources.tables import Tables
 
@@ -256,3 +259,71 @@ def data_quality_audit(spark: SparkSession, root: str, out: str | None = None) -
 
 def load_registrar_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return load_snapshot(spark, root, out or new_output_dir(spark, "load_registrar_snapshot"))
+
+
+def ingest_api_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the typed requests partitioned by kind and returns them."""
+    out = out or new_output_dir(spark, "ingest_api_requests")
+    typed = requests_source.ingest_api_requests(requests_source.read_requests(spark, root))
+    return write_and_read(spark, typed, f"{out}/requests", ["kind"])
+
+
+def flatten_grade_submissions(spark: SparkSession, root: str) -> DataFrame:
+    return requests_source.flatten_grade_submissions(
+        requests_source.read_requests(spark, root, ["grades"]))
+
+
+def clamp_scores(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return grading.clamp_scores(flatten_grade_submissions(spark, root), t.course_selection,
+                                t.score_record)
+
+
+def fill_scores(spark: SparkSession, root: str, semester: str = CURRENT_SEMESTER,
+                out: str | None = None) -> DataFrame:
+    """Writes score_record with the filled rows appended under new ids; returns the new rows."""
+    t = Tables(spark, root)
+    out = out or new_output_dir(spark, "fill_scores")
+    filled = write_and_read(spark, grading.fill_scores(t.course_selection, t.score_record,
+                                                       semester), f"{out}/filled")
+    numbered = assign_ids(filled, "course_selection_id", max_value(t.score_record, "id"), "id")
+    write_table(t.score_record.unionByName(
+        numbered.withColumn("updated_at", F.lit(None).cast("timestamp_ntz"))
+        .select(*t.score_record.columns)), f"{out}/score_record")
+    return filled
+
+
+def recalculate_grades(spark: SparkSession, root: str, course_id: str | None = None,
+                       semester: str | None = None, out: str | None = None) -> DataFrame:
+    """Writes score_record with recomputed totals; returns the graded roster in scope."""
+    t = Tables(spark, root)
+    out = out or new_output_dir(spark, "recalculate_grades")
+    new_scores = write_and_read(
+        spark, grading.recalculate_totals(t.score_record, t.course_selection, course_id,
+                                          semester), f"{out}/score_record")
+    return grading.recalculated_roster(new_scores, t.course_selection, t.student, course_id,
+                                       semester)
+
+
+def export_student_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes one JSON object per student (nulls and empty arrays kept); returns the reports."""
+    t = Tables(spark, root)
+    out = out or new_output_dir(spark, "export_student_reports")
+    reports = write_and_read(spark, statistics.student_reports(
+        t.student, t.course_selection, t.course, t.score_record), f"{out}/reports")
+    export_json(reports, f"{out}/json")
+    return reports
+
+
+def course_demand_topk(spark: SparkSession, root: str,
+                       semester: str = ENROLMENT_SEMESTER) -> DataFrame:
+    return demand.course_demand_topk(requests_source.read_requests(spark, root, ["enrol"]),
+                                     semester)
+
+
+def active_users_daily_approx(spark: SparkSession, root: str) -> DataFrame:
+    return activity.active_users_daily_approx(Tables(spark, root).user_activity_log)
+
+
+def activity_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return activity.activity_sessions(Tables(spark, root).user_activity_log)
