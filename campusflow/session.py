@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,12 +37,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs write their new tables and stream checkpoints below it. It must be a location every
     executor can reach (HDFS, object store or a shared mount), never a machine-local folder.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # A single-machine session (tests, local runs) may use a fresh local folder.
+        root = tempfile.mkdtemp(prefix="campusflow-")
+        sc.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for job outputs")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
