@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.operators import (activity, catalog, demand, grading, quality, semesters,
-                                  statistics, views)
+from campusflow.operators import (activity, catalog, demand, derive, grading, quality,
+                                  semesters, statistics, views)
 from campusflow.operators.merge import assign_ids, max_value
 from campusflow.session import new_output_dir
 from campusflow.sources import requests as requests_source
@@ -327,3 +329,38 @@ def active_users_daily_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def activity_sessions(spark: SparkSession, root: str) -> DataFrame:
     return activity.activity_sessions(Tables(spark, root).user_activity_log)
+
+
+# Seed of the repeatable draws of the seed-data jobs.
+SEED = 42
+# First day of the current term, from which assessment items are spaced.
+TERM_START = datetime(2026, 9, 1)
+
+
+def sample_offerings(spark: SparkSession, root: str, semester: str = ENROLMENT_SEMESTER,
+                     seed: int = SEED) -> DataFrame:
+    t = Tables(spark, root)
+    return derive.sample_offerings(t.student, t.class_offering, semester, seed)
+
+
+def expand_assessments(spark: SparkSession, root: str, semester: str = CURRENT_SEMESTER,
+                       seed: int = SEED, out: str | None = None) -> DataFrame:
+    """Writes homework_log with the homework items appended; returns every item."""
+    t = Tables(spark, root)
+    out = out or new_output_dir(spark, "expand_assessments")
+    items = write_and_read(spark, derive.expand_assessments(t.course_selection, semester,
+                                                            TERM_START, seed), f"{out}/items")
+    write_table(t.homework_log.unionByName(derive.homework_rows(items, t.homework_log)),
+                f"{out}/homework_log")
+    return items
+
+
+def allocate_cohort(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes student with the new profiles appended; returns the new profiles."""
+    t = Tables(spark, root)
+    out = out or new_output_dir(spark, "allocate_cohort")
+    profiles = write_and_read(spark, derive.allocate_cohort(t.login_info, t.student),
+                              f"{out}/profiles")
+    write_table(t.student.unionByName(profiles, allowMissingColumns=True)
+                .select(*t.student.columns), f"{out}/student")
+    return profiles
