@@ -32,14 +32,16 @@ def active_users_daily_approx(activity: DataFrame, relative_sd: float = 0.01) ->
     """Per UTC day: an estimate of distinct active users (HyperLogLog++, about 1% standard
     error) and the exact number of distinct log ids.
 
-    Copies of a row fall on the same day and user, so they change neither figure; the exact
-    count is a distinct count per day, aggregated in two phases rather than by collapsing rows.
+    Rows are first reduced to one per (day, log id), which also drops re-delivered copies, and
+    only then sketched per day. Asking for the exact distinct count and the sketch in one
+    aggregate would make Spark keep a sketch for every (day, log id) pair.
     """
     rows = activity.select("log_id", "user_id", utc_day(event_time()).alias("day"))
-    return rows.groupBy("day").agg(
+    per_event = rows.groupBy("day", "log_id").agg(F.first("user_id").alias("user_id"))
+    return per_event.groupBy("day").agg(
         F.approx_count_distinct("user_id", relative_sd).cast("double")
         .alias("active_users_estimate"),
-        F.count_distinct("log_id").alias("events"))
+        F.count("*").alias("events"))
 
 
 def activity_sessions(activity: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,

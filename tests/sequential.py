@@ -181,3 +181,209 @@ def apply_grades(submissions, enrolments, scores):
                 scores[next_id] = [eid, u, f, b]
                 rows_of[eid] = [next_id]
     return scores, touched, void
+
+
+def _obj(body):
+    try:
+        obj = json.loads(body) if body is not None else None
+    except (ValueError, TypeError):
+        return None
+    return obj if isinstance(obj, dict) else None
+
+
+def _text(v):
+    return v if (v is None or isinstance(v, str)) else json.dumps(v)
+
+
+def _empty(v):
+    return v is None or v == ""
+
+
+def assign_teaching(requests, offerings, teachers, courses, semesters):
+    """requests: (seq, body); offerings: set of (semester, course_id, staff_id)."""
+    import re
+    present = set(offerings)
+    out = {}
+    for seq, body in sorted(requests):
+        o = _obj(body)
+        if o is None:
+            out[seq] = "bad_request"
+            continue
+        st, co, se, ct = (_text(o.get(k)) for k in ("staff_id", "course_id", "semester",
+                                                     "class_time"))
+        if any(_empty(v) for v in (st, co, se, ct)):
+            out[seq] = "missing_field"
+        elif st not in teachers:
+            out[seq] = "unknown_teacher"
+        elif co not in courses:
+            out[seq] = "unknown_course"
+        elif se not in semesters:
+            out[seq] = "unknown_semester"
+        elif not (re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", ct)
+                  or re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}", ct)):
+            out[seq] = "invalid_time"
+        elif (se, co, st) in present:
+            out[seq] = "updated"
+        else:
+            out[seq] = "inserted"
+            present.add((se, co, st))
+    return out
+
+
+def remove_teaching(requests, offerings, enrolment_counts):
+    present = set(offerings)
+    out = {}
+    for seq, body in sorted(requests):
+        o = _obj(body)
+        if o is None:
+            out[seq] = ("bad_request", None)
+            continue
+        st, co, se = (_text(o.get(k)) for k in ("staff_id", "course_id", "semester"))
+        if any(_empty(v) for v in (st, co, se)):
+            out[seq] = ("missing_field", None)
+        elif enrolment_counts.get((se, co, st), 0) > 0:
+            out[seq] = ("has_enrolments", enrolment_counts[(se, co, st)])
+        elif (se, co, st) not in present:
+            out[seq] = ("not_found", None)
+        else:
+            out[seq] = ("removed", None)
+            present.discard((se, co, st))
+    return out
+
+
+def create_semesters(requests, semesters):
+    import re
+    present = set(semesters)
+    out = {}
+    for seq, body in sorted(requests):
+        o = _obj(body)
+        if o is None:
+            out[seq] = "bad_request"
+            continue
+        s = _text(o.get("semester"))
+        if _empty(s):
+            out[seq] = "missing_field"
+        elif not re.fullmatch(r"[0-9]{4}-[0-9]{4}-[12]", s):
+            out[seq] = "bad_format"
+        elif s in present:
+            out[seq] = "exists"
+        else:
+            out[seq] = "created"
+            present.add(s)
+    return out
+
+
+def _credit(body_obj, key):
+    import re
+    v = body_obj.get(key)
+    if isinstance(v, bool) or v is None:
+        return None
+    if isinstance(v, (int, float)):
+        return int(v) if math.isfinite(v) else None
+    if isinstance(v, str) and re.fullmatch(r"\s*[+-]?[0-9]+\s*", v):
+        return int(v.strip())
+    return None
+
+
+def add_courses(requests, courses, departments):
+    present = set(courses)
+    out = {}
+    for seq, body in sorted(requests):
+        o = _obj(body)
+        credit = _credit(o, "credit") if o is not None else None
+        if (o is None or o.get("course_id") is None or o.get("course_name") is None
+                or o.get("dept_id") is None or credit is None):
+            out[seq] = ("bad_request", None, None)
+            continue
+        cid, dept = _text(o["course_id"]), _text(o["dept_id"])
+        if cid in present:
+            out[seq] = ("exists", None, None)
+        elif dept not in departments:
+            out[seq] = ("unknown_department", None, None)
+        else:
+            hours = _credit(o, "credit_hours") if "credit_hours" in o else credit * 10
+            out[seq] = ("added", credit, hours)
+            present.add(cid)
+    return out
+
+
+def delete_courses(requests, courses, offered, enrolled):
+    present = set(courses)
+    out = {}
+    for seq, path in sorted(requests):
+        cid = path[len("/api/admin/courses/"):]
+        if cid not in present:
+            out[seq] = "not_found"
+        elif cid in offered:
+            out[seq] = "has_offerings"
+        elif cid in enrolled:
+            out[seq] = "has_enrolments"
+        else:
+            out[seq] = "deleted"
+            present.discard(cid)
+    return out
+
+
+def create_users(requests, max_user_id, usernames, role_ids, departments):
+    names = {u.lower() for u in usernames}
+    ids = set(role_ids)
+    out = {}
+    next_id = max_user_id
+    for seq, body in sorted(requests):
+        o = _obj(body)
+        role = _text(o.get("role")) if o else None
+        if (o is None or o.get("username") is None or role is None or o.get("name") is None
+                or role not in ("student", "teacher", "admin")
+                or (role in ("student", "teacher") and o.get("dept_id") is None)):
+            out[seq] = ("bad_request", None, None)
+            continue
+        next_id += 1
+        uid = next_id
+        if role == "admin":
+            rid = None
+        else:
+            supplied = _text(o.get("student_id" if role == "student" else "staff_id"))
+            rid = (supplied if supplied is not None else ("S" if role == "student" else "T")
+                   + str(uid))[:8]
+        uname = _text(o["username"]).lower()
+        if uname in names:
+            out[seq] = ("duplicate_username", uid, rid)
+        elif rid is not None and rid in ids:
+            out[seq] = ("duplicate_key", uid, rid)
+        elif role != "admin" and _text(o.get("dept_id")) not in departments:
+            out[seq] = ("invalid_reference", uid, rid)
+        else:
+            out[seq] = ("created", uid, rid)
+            names.add(uname)
+            if rid is not None:
+                ids.add(rid)
+    return out
+
+
+def delete_users(requests, accounts, enrolled_students, offering_teachers, active_users,
+                 named_teachers):
+    """accounts: {user_id: role}; the other arguments are sets of user ids."""
+    present = dict(accounts)
+    out = {}
+    for seq, path in sorted(requests):
+        try:
+            uid = int(path[len("/api/admin/users/"):])
+        except ValueError:
+            uid = None
+        if uid not in present:
+            out[seq] = "not_found"
+            continue
+        role = present[uid]
+        admins = sum(1 for r in present.values() if r == "admin")
+        if role == "student" and uid in enrolled_students:
+            out[seq] = "has_enrolments"
+        elif role == "teacher" and uid in offering_teachers:
+            out[seq] = "has_offerings"
+        elif role == "admin" and admins <= 1:
+            out[seq] = "last_admin"
+        elif uid in active_users or (role == "teacher" and uid in named_teachers):
+            out[seq] = "has_dependents"
+        else:
+            out[seq] = "deleted"
+            del present[uid]
+    return out
