@@ -67,10 +67,11 @@ def insert_missing(table: DataFrame, batch: DataFrame, key: list[str],
                    order: str) -> tuple[DataFrame, DataFrame]:
     """Insert batch rows whose key is unseen; existing rows stay untouched.
 
-    Among batch rows with the same new key the first by ``order`` wins. Returns
-    ``(new_table, inserted_rows)``. Applying the same batch again inserts nothing.
+    Among batch rows with the same new key the first by ``order`` wins; rows missing a key part
+    are skipped. Returns ``(new_table, inserted_rows)``. Applying the same batch again inserts
+    nothing.
     """
-    fresh = batch.join(table.select(*key).distinct(), key, "left_anti")
+    fresh = _keyed(batch, key).join(table.select(*key).distinct(), key, "left_anti")
     inserted = first_per_key(fresh, key, order).select(*table.columns)
     return table.unionByName(inserted), inserted
 
@@ -81,11 +82,13 @@ def upsert(table: DataFrame, batch: DataFrame, key: list[str], update_columns: l
 
     The last batch row per key wins. For existing keys only ``update_columns`` change and the
     batch values overwrite, nulls included; other columns keep their stored values. New keys are
-    inserted with all their batch values. Returns ``(new_table, changes)`` where ``changes``
-    holds one row per batch key with ``change`` = 'inserted', 'updated' or 'unchanged'.
-    Applying the same batch twice gives the same table as once.
+    inserted with all their batch values. A batch row with a missing key part is rejected
+    without stopping the others. Returns ``(new_table, changes)`` where ``changes`` holds one
+    row per batch key with ``change`` = 'inserted', 'updated' or 'unchanged', plus the rejected
+    rows as 'rejected'. Applying the same batch twice gives the same table as once.
     """
-    last = last_per_key(batch.select(*table.columns, order), key, order).drop(order)
+    rejected = batch.where(~_key_present(key)).select(*key, F.lit("rejected").alias("change"))
+    last = last_per_key(_keyed(batch, key).select(*table.columns, order), key, order).drop(order)
     src = last.select(*key, *[F.col(c).alias(f"_new_{c}") for c in table.columns
                               if c not in key]).withColumn("_in_batch", F.lit(True))
     dst = table.withColumn("_in_table", F.lit(True))
@@ -108,5 +111,19 @@ def upsert(table: DataFrame, batch: DataFrame, key: list[str], update_columns: l
               .when(F.col("_in_batch").isNull(), F.lit(None))
               .when(same, F.lit("unchanged")).otherwise(F.lit("updated")))
     out = joined.select(*merged, change.alias("_change"))
-    return out.drop("_change"), out.where(F.col("_change").isNotNull()).select(
-        *key, F.col("_change").alias("change"))
+    changes = out.where(F.col("_change").isNotNull()).select(*key,
+                                                             F.col("_change").alias("change"))
+    return out.drop("_change"), changes.unionByName(rejected)
+
+
+def _key_present(key: list[str]) -> Column:
+    cond = None
+    for k in key:
+        c = F.col(k).isNotNull()
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def _keyed(batch: DataFrame, key: list[str]) -> DataFrame:
+    """Batch rows whose key is complete; rows missing a key part cannot be merged."""
+    return batch.where(_key_present(key))
