@@ -16,7 +16,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from campusflow.operators import grades
 from campusflow.sources.requests import flatten_grade_submissions, request_kind
-from campusflow.streaming.sources import REDELIVERY_DELAY, run_to_end, stream_table
+from campusflow.streaming.sources import (REDELIVERY_DELAY, run_to_end, snapshot_path,
+                                          stream_table)
 
 
 def _versions(spark: SparkSession, out: str, schema) -> DataFrame:
@@ -41,7 +42,8 @@ def current_scores(base: DataFrame, versions: DataFrame, before_batch: int | Non
 
 def grade_stream(spark: SparkSession, source_dir: str, course_selection: DataFrame,
                  score_record: DataFrame, out: str, max_files: int | None = None) -> DataFrame:
-    """Run the stream to the end of its input; writes ``<out>/score_record`` (the current table)
+    """Run the stream to the end of its input; writes the current score table below
+    ``<out>/score_record``
     and returns one row per enrolment written to over the stream, from its greatest-id score
     row: ``course_selection_id, usual_score, final_score, total_score``."""
     version_schema = StructType([*score_record.schema.fields,
@@ -70,7 +72,8 @@ def grade_stream(spark: SparkSession, source_dir: str, course_selection: DataFra
     run_to_end(query)
     versions = _versions(spark, out, version_schema)
     final = current_scores(score_record, versions)
-    final.write.parquet(f"{out}/score_record")
-    table = spark.read.schema(score_record.schema).parquet(f"{out}/score_record")
+    path = snapshot_path(out, "score_record")
+    final.write.parquet(path)
+    table = spark.read.schema(score_record.schema).parquet(path)
     written = versions.select("course_selection_id").distinct()
     return grades.touched_scores(table, written)
