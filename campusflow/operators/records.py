@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 def enrolments(course_selection: DataFrame) -> DataFrame:
     """One row per enrolment id.
 
-    Rows sharing an id are exact copies, so a whole-row ``distinct`` (a hash aggregate) gives the
-    same rows as de-duplicating on the id, without the sort-based path that keeping the first
-    string values of each id needs.
+    Rows sharing an id are exact copies, so keeping any one of them is exact. De-duplicating on
+    the id alone leaves the enrolments hash-partitioned and sorted by id, which is exactly what
+    the join to the score rows (keyed by enrolment id) needs: that join then adds no shuffle of
+    the enrolment table.
     """
-    return course_selection.distinct()
+    return course_selection.dropDuplicates(["id"])
 
 
 def latest_scores(score_record: DataFrame) -> DataFrame:

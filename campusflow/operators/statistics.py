@@ -86,10 +86,12 @@ def teacher_statistics(class_offering: DataFrame, course: DataFrame,
 
 def _course_enrolments(course_selection: DataFrame, course: DataFrame,
                        score_record: DataFrame, student_id: str | None = None) -> DataFrame:
-    enr = filter_eq(enrolments(course_selection), student_id=student_id)
-    enr = enr.join(course.select("course_id", "credit", F.col("dept_id").alias("course_dept")),
-                   "course_id")
-    return with_scores(enr, score_record)
+    """Enrolments with their score row, then their course. Scores join first, on the id the
+    enrolments are already partitioned by; the course table is the smaller side after."""
+    enr = with_scores(filter_eq(enrolments(course_selection), student_id=student_id),
+                      score_record)
+    return enr.join(course.select("course_id", "credit", F.col("dept_id").alias("course_dept")),
+                    "course_id")
 
 
 def _semester_aggregates() -> list:

@@ -38,9 +38,9 @@ def student_courses(course_selection: DataFrame, course: DataFrame, teacher: Dat
 def student_scores(course_selection: DataFrame, course: DataFrame, score_record: DataFrame,
                    student_id: str | None = None) -> DataFrame:
     """Transcript: each enrolment with course name and its scores; ungraded rows keep nulls."""
-    enr = filter_eq(enrolments(course_selection), student_id=student_id)
-    enr = enr.join(course.select("course_id", "course_name"), "course_id")
-    return with_scores(enr, score_record).select(
+    enr = with_scores(filter_eq(enrolments(course_selection), student_id=student_id),
+                      score_record)
+    return enr.join(course.select("course_id", "course_name"), "course_id").select(
         "id", "student_id", "semester", "course_id", "staff_id", "course_name", *SCORES)
 
 
@@ -75,9 +75,9 @@ def teacher_schedule(class_offering: DataFrame, course: DataFrame,
 
 def _roster(course_selection: DataFrame, student: DataFrame, score_record: DataFrame,
             how: str, course_id: str | None, semester: str | None) -> DataFrame:
-    enr = filter_eq(enrolments(course_selection), course_id=course_id, semester=semester)
-    enr = enr.join(student.select("student_id", "name"), "student_id")
-    return with_scores(enr, score_record, how).select(
+    enr = with_scores(filter_eq(enrolments(course_selection), course_id=course_id,
+                                semester=semester), score_record, how)
+    return enr.join(student.select("student_id", "name"), "student_id").select(
         "id", "course_id", "semester", "student_id", "name", *SCORES)
 
 

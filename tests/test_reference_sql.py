@@ -5,7 +5,7 @@ import pytest
 from compare import compare
 from conftest import data_dir
 
-from campusflow.plans import changes, reports
+from campusflow.plans import changes, reports, streams
 from campusflow.plans.reference_sql import reference_sql
 
 SQL = reference_sql()
@@ -14,7 +14,8 @@ ORDERED = {"course_list", "teacher_list", "teacher_schedule", "semester_list",
 
 
 def job(name):
-    return getattr(reports, name, None) or getattr(changes, name)
+    return (getattr(reports, name, None) or getattr(changes, name, None)
+            or getattr(streams, name))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
