@@ -58,10 +58,16 @@ def grade_stream(spark: SparkSession, source_dir: str, course_selection: DataFra
         flat = flatten_grade_submissions(requests)
         voids = grades.void_submissions(requests, flat)
         writes = grades.score_writes(flat, voids, course_selection)
-        state = current_scores(score_record, _versions(spark, out, version_schema), batch_id)
+        versions = _versions(spark, out, version_schema)
+        state = current_scores(score_record, versions, batch_id)
         touched = writes.select("course_selection_id")
-        new_state = grades.apply_score_writes(state, writes)
-        changed = (new_state.join(touched, "course_selection_id", "left_semi")
+        # Only the score rows of enrolments written to in this batch are read and rewritten;
+        # new ids start above every id in the base table and in earlier batches.
+        id_base = (score_record.select("id")
+                   .unionByName(versions.where(F.col("batch_id") < batch_id).select("id"))
+                   .agg(F.max("id")).first()[0]) or 0
+        rows = state.join(touched, "course_selection_id", "left_semi")
+        changed = (grades.apply_score_writes(rows, writes, id_base=id_base)
                    .withColumn("batch_id", F.lit(batch_id).cast("long")))
         (changed.write.mode("overwrite")
          .parquet(f"{out}/changes/batch_id={batch_id}"))
