@@ -30,9 +30,11 @@ def apply_enrolments(spark: SparkSession, root: str, start: datetime = ENROLMENT
     out = out or new_output_dir(spark, "apply_enrolments")
     requests = write_and_read(spark, with_fields(read_requests(spark, root, ["enrol"]), FIELDS),
                               f"{out}/requests")
-    decisions = write_and_read(spark, enrolment.apply_enrolments(
+    labelled = write_and_read(spark, enrolment.label_enrolment_requests(
         requests, t.course_selection, t.student, t.semester, t.course, t.teacher, start),
-        f"{out}/decided")
+        f"{out}/labelled")
+    decisions = write_and_read(spark, enrolment.decide_enrolments(labelled, t.course_selection),
+                               f"{out}/decided")
     stored = write_and_read(spark, enrolment.number_enrolments(decisions, t.course_selection),
                             f"{out}/decisions")
     write_table(enrolment.enrolled_after(t.course_selection, stored), f"{out}/course_selection",
