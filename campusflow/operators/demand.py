@@ -25,3 +25,21 @@ def course_demand_topk(requests: DataFrame, semester: str, k: int = 20) -> DataF
     ranked = Window.orderBy(F.desc("requesters"), F.asc("course_id"))
     return top.select(F.row_number().over(ranked).cast("int").alias("rank"), "course_id",
                       F.col("requesters").cast("bigint"))
+
+
+ENROLMENT_OUTCOMES = ["accepted", "already_selected", "course_full", "invalid_reference",
+                      "window_closed", "bad_request"]
+
+
+def enrolment_funnel(decisions: DataFrame) -> DataFrame:
+    """Per requested (course, semester): how many enrolment requests there were and how each
+    was decided. ``decisions`` is the output of ``apply_enrolments``; requests without a course
+    or semester are left out. The outcome list is fixed, so the pivot needs no extra pass."""
+    rows = decisions.where(F.col("course_id").isNotNull() & F.col("semester").isNotNull())
+    counts = (rows.groupBy("course_id", "semester").pivot("outcome", ENROLMENT_OUTCOMES)
+              .agg(F.count(F.lit(1))))
+    return counts.select(
+        "course_id", "semester",
+        sum((F.coalesce(F.col(o), F.lit(0)) for o in ENROLMENT_OUTCOMES), F.lit(0))
+        .cast("bigint").alias("requests"),
+        *[F.coalesce(F.col(o), F.lit(0)).cast("bigint").alias(o) for o in ENROLMENT_OUTCOMES])

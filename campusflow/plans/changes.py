@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campusflow.operators import admin, enrolment, grades
+from campusflow.operators import admin, demand, enrolment, grades
 from campusflow.session import new_output_dir
 from campusflow.sources.requests import (DELETE_COURSE_PATH, DELETE_USER_PATH,
                                          flatten_grade_submissions, read_requests, with_fields)
@@ -160,3 +160,11 @@ def set_current_semester(spark: SparkSession, root: str, out: str | None = None)
                              lambda r: admin.set_current_semester(r, t.semester))
     return write_and_read(spark, admin.semesters_after_set_current(t.semester, decisions),
                           f"{out}/semester").select("semester_id", "is_current")
+
+
+def enrolment_funnel(spark: SparkSession, root: str, start: datetime = ENROLMENT_START
+                     ) -> DataFrame:
+    """Per course and semester, the enrolment requests and how they were decided."""
+    out = new_output_dir(spark, "enrolment_funnel")
+    apply_enrolments(spark, root, start, out=out)
+    return demand.enrolment_funnel(spark.read.parquet(f"{out}/decisions"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.operators import (activity, catalog, demand, derive, grading, quality,
-                                  semesters, statistics, views)
+                                  semesters, statistics, timetable, views)
 from campusflow.operators.merge import assign_ids, max_value
 from campusflow.session import new_output_dir
 from campusflow.sources import requests as requests_source
@@ -364,3 +364,8 @@ def allocate_cohort(spark: SparkSession, root: str, out: str | None = None) -> D
     write_table(t.student.unionByName(profiles, allowMissingColumns=True)
                 .select(*t.student.columns), f"{out}/student")
     return profiles
+
+
+def timetable_clashes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return timetable.timetable_clashes(t.course_selection, t.class_offering)

@@ -182,3 +182,31 @@ def test_set_current_semester(spark):
     else:
         expected = {s: s == winner for s in sems}
     assert got == expected
+
+
+def test_enrolment_funnel_counts_decisions(spark):
+    from collections import Counter
+
+    root = data_dir("sf0.01")
+    enr = q(root, "SELECT DISTINCT id, student_id, semester, course_id FROM course_selection")
+    refs = [ids(root, f"SELECT {c} FROM {t}") for c, t in [
+        ("student_id", "student"), ("semester_id", "semester"), ("course_id", "course"),
+        ("staff_id", "teacher")]]
+    reqs = requests(root, "POST", "/api/course-selection")
+    enrol = [(s, r, "enrol", b) for s, r, b, _ in reqs]
+    decided = M.enrol_and_withdraw(enrol, enr, *refs, set(), set())
+    expected = Counter()
+    for s, _, b, _ in reqs:
+        f = M.parse(b, ["semester", "course_id"]) or {}
+        if f.get("course_id") is not None and f.get("semester") is not None:
+            expected[(f["course_id"], f["semester"], decided[s])] += 1
+    got = Counter()
+    for r in changes.enrolment_funnel(spark, root).collect():
+        total = 0
+        for o in ["accepted", "already_selected", "course_full", "invalid_reference",
+                  "window_closed", "bad_request"]:
+            if r[o]:
+                got[(r.course_id, r.semester, o)] = r[o]
+            total += r[o]
+        assert total == r.requests
+    assert got == expected
