@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 def enrolments(course_selection: DataFrame) -> DataFrame:
     """One row per enrolment id.
 
-    Rows sharing an id are exact copies, so keeping any one of them is exact. De-duplicating on
-    the id alone leaves the enrolments hash-partitioned and sorted by id, which is exactly what
-    the join to the score rows (keyed by enrolment id) needs: that join then adds no shuffle of
-    the enrolment table.
+    Rows sharing an id are exact copies, so a whole-row ``distinct`` is exact. Hash-partitioning
+    by id first lets the distinct run as a hash aggregate inside that one shuffle (id is part of
+    its key), and leaves the enrolments partitioned by id, which is what the join to the score
+    rows (keyed by enrolment id) needs: that join adds no second shuffle of the enrolment table.
     """
-    return course_selection.dropDuplicates(["id"])
+    return course_selection.repartition("id").distinct()
 
 
 def latest_scores(score_record: DataFrame) -> DataFrame:
