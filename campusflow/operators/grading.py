@@ -157,3 +157,28 @@ def clamp_scores(grades: DataFrame, course_selection: DataFrame,
     return rows.select("seq", "position", "student_id",
                        clean("usual_score_raw", "prev_usual").alias("usual_clean"),
                        clean("final_score_raw", "prev_final").alias("final_clean"))
+
+
+def total_on_insert(scores: DataFrame) -> DataFrame:
+    """New score rows as the insert trigger stores them: the 40/60 blend when both parts exist,
+    otherwise the supplied total (normally null)."""
+    return scores.withColumn("total_score", F.coalesce(blend_total("usual_score", "final_score"),
+                                                       F.col("total_score")))
+
+
+def total_on_update(scores: DataFrame, changes: DataFrame) -> DataFrame:
+    """Score rows after ``changes`` (id, usual_score, final_score) as the update trigger stores
+    them: changed rows take the new parts; their total becomes the blend when both parts exist,
+    otherwise the old total stays."""
+    c = changes.select("id", F.col("usual_score").alias("_u"), F.col("final_score").alias("_f"),
+                       F.lit(True).alias("_c"))
+    joined = scores.join(c, "id", "left")
+    changed = F.coalesce(F.col("_c"), F.lit(False))
+    new_values = {
+        "usual_score": F.col("_u"),
+        "final_score": F.col("_f"),
+        "total_score": F.coalesce(blend_total("_u", "_f"), F.col("total_score")),
+    }
+    return joined.select(*[
+        F.when(changed, new_values[x]).otherwise(F.col(x)).alias(x) if x in new_values
+        else F.col(x) for x in scores.columns])

@@ -127,3 +127,11 @@ def _key_present(key: list[str]) -> Column:
 def _keyed(batch: DataFrame, key: list[str]) -> DataFrame:
     """Batch rows whose key is complete; rows missing a key part cannot be merged."""
     return batch.where(_key_present(key))
+
+
+def combine_batches(*batches: DataFrame) -> DataFrame:
+    """Concatenate batches by column name before a load, keeping duplicates."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out

@@ -127,3 +127,33 @@ def data_quality_audit(tables: dict[str, DataFrame]) -> DataFrame:
 def audit_counts(violations: DataFrame) -> DataFrame:
     """Violations per table and rule."""
     return violations.groupBy("table", "rule").agg(F.count("*").alias("violations"))
+
+
+def check_scores(grades: DataFrame) -> DataFrame:
+    """Submitted score values that may not be stored: per flattened grade element (see
+    ``flatten_grade_submissions``), ``not_numeric`` or ``out_of_range`` for a present, non-null
+    part, usual before final: ``seq, position, column, rule``."""
+    from campusflow.functions.scores import is_number_text
+
+    hits = []
+    for raw, column in [("usual_score_raw", "usual_score"), ("final_score_raw", "final_score")]:
+        value = F.trim(F.col(raw)).try_cast("double")
+        rule = (F.when(F.col(raw).isNull(), F.lit(None))
+                .when(~is_number_text(F.col(raw)), F.lit("not_numeric"))
+                .when(~value.between(0, 100), F.lit("out_of_range")))
+        hits.append(F.when(rule.isNotNull(), F.struct(F.lit(column).alias("column"),
+                                                       rule.alias("rule"))))
+    return (grades.select("seq", "position", F.explode(F.array_compact(F.array(*hits)))
+                          .alias("v"))
+            .select("seq", "position", "v.column", "v.rule"))
+
+
+def check_semester_labels(labels: DataFrame, column: str = "semester") -> DataFrame:
+    """Labels that are empty or not four digits, '-', four digits, '-', then 1 or 2, with the
+    rule broken: ``label, rule`` ('missing' or 'bad_format')."""
+    from campusflow.functions.text import SEMESTER_LABEL
+
+    c = F.col(column)
+    rule = (F.when(c.isNull() | (c == ""), F.lit("missing"))
+            .when(~c.rlike(SEMESTER_LABEL), F.lit("bad_format")))
+    return labels.select(c.alias("label"), rule.alias("rule")).where(F.col("rule").isNotNull())

@@ -41,3 +41,19 @@ def grade_stream(spark: SparkSession, root: str, out: str | None = None,
     t = Tables(spark, root)
     return grades.grade_stream(spark, root, t.course_selection, t.score_record,
                                out or new_output_dir(spark, "grade_stream"), max_files)
+
+
+def replay_enrolment_requests(spark: SparkSession, root: str,
+                              start: datetime = ENROLMENT_START) -> DataFrame:
+    """The enrolment stream's decisions computed as one batch: ``seq, kind, outcome``."""
+    from pyspark.sql import functions as F
+
+    from campusflow.sources.requests import read_requests
+
+    t = Tables(spark, root)
+    labelled = enrolment.label_requests(
+        read_requests(spark, root, ["enrol", "withdraw"]), t.course_selection, t.score_record,
+        t.homework_log, t.student, t.semester, t.course, t.teacher, start,
+        enrolment.WINDOW_DAYS)
+    return enrolment.replay_requests(labelled).select("seq", "kind", "outcome").orderBy(
+        F.col("seq"))

@@ -120,3 +120,14 @@ REFERENCES: list[tuple[str, str, str, str]] = [
 
 # Tables whose facts are partitioned by semester when written.
 SEMESTER_PARTITIONED = {"course_selection", "class_offering"}
+
+# Column defaults of the DDL, filled in when a row omits the column.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "student": {"sex": "M", "date_of_birth": "2000-01-01", "status": "active"},
+    "teacher": {"sex": "M", "date_of_birth": "1980-01-01"},
+    "course": {"credit": 4, "credit_hours": 40},
+    "semester": {"is_current": False},
+}
+# Columns stamped with the time of the change: on insert, and on every update.
+STAMPED_ON_INSERT = {"login_info": ["created_at", "updated_at"], "semester": ["created_at"]}
+STAMPED_ON_UPDATE = {"login_info": ["updated_at"], "score_record": ["updated_at"]}
