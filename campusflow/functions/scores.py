@@ -48,12 +48,6 @@ def is_number_text(text) -> Column:
     return _col(text).rlike(NUMBER_TEXT)
 
 
-def number_value(text) -> Column:
-    """The numeric value of number text as a double (null when not a number)."""
-    t = _col(text)
-    return F.when(is_number_text(t), F.trim(t).try_cast("double"))
-
-
 def valid_score_text(text) -> Column:
     """Null/absent is valid; otherwise it must be a finite number in 0..100."""
     t = _col(text)

@@ -369,3 +369,17 @@ def allocate_cohort(spark: SparkSession, root: str, out: str | None = None) -> D
 def timetable_clashes(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return timetable.timetable_clashes(t.course_selection, t.class_offering)
+
+
+def check_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Submitted score values that may not be stored, per grade element."""
+    return quality.check_scores(flatten_grade_submissions(spark, root))
+
+
+def check_semester_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Semester labels, stored or requested, that are missing or malformed."""
+    stored = Tables(spark, root).semester.select(F.col("semester_id").alias("semester"))
+    asked = requests_source.with_fields(
+        requests_source.read_requests(spark, root, ["create_semester", "set_current"]),
+        ["semester"]).where(F.col("body_ok")).select("semester")
+    return quality.check_semester_labels(stored.unionByName(asked))

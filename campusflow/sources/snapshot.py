@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.sources.schemas import DOMAINS, REQUIRED, SCHEMAS, SEMESTER_PARTITIONED
+from campusflow.sources.schemas import DOMAINS, REQUIRED, SEMESTER_PARTITIONED
 from campusflow.sources.sinks import write_and_read, write_table
 from campusflow.sources.tables import scan_table
 
@@ -56,7 +56,3 @@ def load_snapshot(spark: SparkSession, root: str, out: str,
             (F.col("rows_distinct") - F.col("rows_quarantined")).cast("bigint")
             .alias("rows_written")))
     return reduce(DataFrame.unionByName, reports)
-
-
-def declared_schema(name: str):
-    return SCHEMAS[name]
