@@ -243,3 +243,22 @@ def offering_fill_rates(class_offering: DataFrame, course_selection: DataFrame,
                     F.col("teachers").cast("bigint"), e.alias("enrolled"),
                     F.greatest(F.lit(0), F.lit(capacity) - e).cast("bigint").alias("seats_left"),
                     (e > F.lit(capacity)).alias("over_capacity")))
+
+
+def teacher_grade_drift(course_selection: DataFrame, score_record: DataFrame) -> DataFrame:
+    """Per teacher, course and semester: the mean total of the enrolments naming that teacher
+    against the mean of every enrolment of the course and semester, over graded enrolments
+    (non-null total), and the difference. Both means are aggregated map-side per key before
+    they meet, so a campus-wide course costs one small row per teacher."""
+    rows = (with_scores(enrolments(course_selection), score_record)
+            .where(F.col("total_score").isNotNull()))
+    own = rows.groupBy("staff_id", "course_id", "semester").agg(
+        F.count("*").alias("graded"), F.avg("total_score").cast(AVG_TYPE).alias("teacher_mean"))
+    overall = rows.groupBy("course_id", "semester").agg(
+        F.count("*").alias("course_graded"),
+        F.avg("total_score").cast(AVG_TYPE).alias("course_mean"))
+    return (own.join(overall, ["course_id", "semester"])
+            .select("staff_id", "course_id", "semester", "graded", "teacher_mean",
+                    "course_graded", "course_mean",
+                    (F.col("teacher_mean") - F.col("course_mean")).cast(AVG_TYPE)
+                    .alias("drift")))

@@ -383,3 +383,8 @@ def check_semester_labels(spark: SparkSession, root: str) -> DataFrame:
         requests_source.read_requests(spark, root, ["create_semester", "set_current"]),
         ["semester"]).where(F.col("body_ok")).select("semester")
     return quality.check_semester_labels(stored.unionByName(asked))
+
+
+def teacher_grade_drift(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return statistics.teacher_grade_drift(t.course_selection, t.score_record)
