@@ -44,13 +44,16 @@ def active_users_daily_approx(activity: DataFrame, relative_sd: float = 0.01,
     (day, log id) pair. Days estimated below ``exact_below`` users get an exact count instead;
     that pass touches at most ``exact_below`` users per day.
     """
-    rows = activity.select("log_id", "user_id", utc_day(event_time()).alias("day"))
+    rows = (activity.select("log_id", "user_id", utc_day(event_time()).alias("day"))
+            .where(F.col("day").isNotNull()))
     per_event = rows.groupBy("day", "log_id").agg(F.first("user_id").alias("user_id"))
     sketched = per_event.groupBy("day").agg(
         F.approx_count_distinct("user_id", relative_sd).cast("double").alias("_estimate"),
         F.count("*").alias("events"))
     quiet = sketched.where(F.col("_estimate") < exact_below).select("day")
-    exact = (per_event.join(quiet, "day", "left_semi").select("day", "user_id").distinct()
+    # Copies of an event share its day and user, so distinct (day, user) pairs need no
+    # per-event step.
+    exact = (rows.join(quiet, "day", "left_semi").select("day", "user_id").distinct()
              .groupBy("day").agg(F.count("*").cast("double").alias("_exact")))
     return (sketched.join(exact, "day", "left")
             .select("day", F.coalesce("_exact", "_estimate").alias("active_users_estimate"),
