@@ -10,9 +10,8 @@ from campusflow.operators.merge import assign_ids, first_per_key, max_value, ups
 
 OFFERING_KEY = ["semester", "course_id", "staff_id"]
 ENROLMENT_KEY = ["student_id", "semester", "course_id"]
-# Hashed order keys for numbering batch rows: values below 2**40, numbered in 1024 ranges.
+# Hashed order keys for numbering batch rows: non-negative values below 2**40.
 HASH_RANGE = 1 << 40
-HASH_BUCKET = 1 << 30
 
 
 def _hash_order(*cols: str):
@@ -44,7 +43,7 @@ def backfill_semester(class_offering: DataFrame, course_selection: DataFrame,
     unseen = first_per_key(unseen.withColumn("_order", _hash_order(*ENROLMENT_KEY, "staff_id")),
                            ENROLMENT_KEY, "_order")
     inserted = assign_ids(unseen, "_order", max_value(course_selection, "id"), "id",
-                          bucket_width=HASH_BUCKET)
+                          tiebreak=ENROLMENT_KEY)
     inserted = inserted.select(*course_selection.columns)
     new_enrolments = course_selection.unionByName(inserted)
 

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from campusflow.operators.merge import assign_ids
 from campusflow.operators.records import enrolments
 
-# Positions of the random numbering of courses: hashes below 2**31, numbered in 2048 ranges.
+# Range of the seeded draws: non-negative values below 2**31.
 HASH_RANGE = 1 << 31
-HASH_BUCKET = 1 << 20
 
 
 def draw(seed: int, *parts) -> Column:
@@ -45,7 +44,7 @@ def sample_offerings(student: DataFrame, class_offering: DataFrame, semester: st
                .groupBy("course_id")
                .agg(F.array_sort(F.collect_set("staff_id")).alias("teachers")))
     numbered = assign_ids(offered.withColumn("_h", draw(seed, "course_id")), "_h", 0, "pos",
-                          bucket_width=HASH_BUCKET).drop("_h")
+                          tiebreak=["course_id"]).drop("_h")
     n = numbered.count()
     if n == 0:
         return student.sparkSession.createDataFrame(
@@ -97,7 +96,8 @@ def homework_rows(items: DataFrame, homework_log: DataFrame) -> DataFrame:
 
     hw = items.where(F.col("kind") == "homework")
     order = F.col("course_selection_id") * 16 + F.col("number")
-    numbered = assign_ids(hw.withColumn("_o", order), "_o", max_value(homework_log, "id"), "id")
+    numbered = assign_ids(hw.withColumn("_o", order), "_o", max_value(homework_log, "id"), "id",
+                          tiebreak=["course_selection_id", "number"])
     return numbered.select(
         "id", "course_selection_id",
         F.concat(F.lit("Homework "), F.col("number").cast("string")).alias("title"),

@@ -9,35 +9,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of the order-key ranges that ``assign_ids`` numbers independently. The per-range offsets
-# table has one row per range, so its size is bounded by (key span / width), not by data volume.
-ID_BUCKET_WIDTH = 1 << 20
+# Number of order-key ranges ``assign_ids`` numbers independently. The offsets table has one
+# row per range, so it stays this small whatever the data volume.
+ID_RANGES = 1024
 
 
 def assign_ids(rows: DataFrame, order_col: str, base, id_col: str = "new_id",
-               bucket_width: int = ID_BUCKET_WIDTH) -> DataFrame:
+               ranges: int = ID_RANGES, tiebreak: list[str] | None = None) -> DataFrame:
     """Give rows dense, increasing surrogate ids ``base + 1, base + 2, ...`` in ``order_col``
-    order (the ``AUTO_INCREMENT`` of the source application).
-
-    No global window: rows are cut into ranges of the order key, each range is numbered on its
-    own with ``row_number`` and shifted by the number of rows in the ranges before it. Only the
-    per-range counts (one row per range) travel to a single task. ``base`` is a number or a
-    one-row, one-column DataFrame (such as ``max_value``), whose single value is fetched.
+    order (the ``AUTO_INCREMENT`` of the source application). ``order_col`` is numeric; rows
+    with equal values are ordered by the ``tiebreak`` columns, which must make the order
+    total for the ids to be repeatable.
+
+    No global window over the rows: the key span (its minimum and maximum, fetched as two
+    values) is cut into at most ``ranges`` equal ranges, each range is numbered on its own with
+    ``row_number`` and shifted by the number of rows in the ranges before it. Only the
+    per-range counts (at most ``ranges`` rows) meet in one task and are broadcast. ``base`` is
+    a number or a one-row, one-column DataFrame (such as ``max_value``), whose value is
+    fetched.
     """
-    bucket = F.floor(F.col(order_col) / F.lit(bucket_width))
+    lo, hi = rows.agg(F.min(order_col), F.max(order_col)).first()
+    if isinstance(base, DataFrame):
+        base = base.first()[0]
+    base = int(base or 0)
+    if lo is None:
+        return rows.withColumn(id_col, F.lit(None).cast("bigint"))
+    width = max(1, (int(hi) - int(lo)) // ranges + 1)
+    bucket = F.floor((F.col(order_col) - F.lit(int(lo))) / F.lit(width))
     keyed = rows.withColumn("_bucket", bucket)
     counts = keyed.groupBy("_bucket").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0))
                             .alias("_offset"))
-    if isinstance(base, DataFrame):
-        base = base.first()[0]
-    offsets = offsets.withColumn("_base", F.lit(int(base or 0)).cast("bigint"))
-    within = Window.partitionBy("_bucket").orderBy(order_col)
+    within = Window.partitionBy("_bucket").orderBy(order_col, *(tiebreak or []))
     return (keyed.join(F.broadcast(offsets), "_bucket")
-            .withColumn(id_col, (F.col("_base") + F.col("_offset")
+            .withColumn(id_col, (F.lit(base) + F.col("_offset")
                                  + F.row_number().over(within)).cast("bigint"))
-            .drop("_bucket", "_offset", "_base"))
+            .drop("_bucket", "_offset"))
 
 
 def max_value(df: DataFrame, column: str, alias: str = "max_value") -> DataFrame:
