@@ -111,3 +111,17 @@ def test_batch_replay_equals_sequential(spark):
     expected = M.enrol_and_withdraw(mixed, enr, *refs, graded, worked)
     got = {r.seq: r.outcome for r in streams.replay_enrolment_requests(spark, root).collect()}
     assert got == expected
+
+
+def test_join_small_side_salted_equals_broadcast(spark):
+    from campusflow.operators.joins import join_small_side
+
+    big = spark.createDataFrame([(f"S{i}", "01" if i % 3 else "02") for i in range(200)]
+                                + [("S-null", None)], "student_id string, dept_id string")
+    small = spark.createDataFrame([("C1", "01"), ("C2", "01"), ("C3", "02"), ("C4", None)],
+                                  "course_id string, dept_id string")
+    broadcast = sorted(map(tuple, join_small_side(big, small, ["dept_id"]).collect()))
+    salted = sorted(map(tuple, join_small_side(big, small, ["dept_id"], row_limit=0,
+                                               salts=7).collect()))
+    assert broadcast == salted
+    assert len(broadcast) == 133 * 2 + 67
