@@ -17,7 +17,7 @@ ID_RANGES = 1024
 def assign_ids(rows: DataFrame, order_col: str, base, id_col: str = "new_id",
                ranges: int = ID_RANGES, tiebreak: list[str] | None = None) -> DataFrame:
     """Give rows dense, increasing surrogate ids ``base + 1, base + 2, ...`` in ``order_col``
-    order (the ``AUTO_INCREMENT`` of the source application). ``order_col`` is numeric; rows
+    order (the ``AUTO_INCREMENT`` of the enrolment database). ``order_col`` is numeric; rows
     with equal values are ordered by the ``tiebreak`` columns, which must make the order
     total for the ids to be repeatable.
 
