@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from campusflow.operators.activity import event_time, utc_day, utc_hour
-from campusflow.streaming.sources import (REDELIVERY_DELAY, run_to_end, ship_by_value,
-                                          stream_table)
-
-ship_by_value(__name__)
+from campusflow.streaming.sources import REDELIVERY_DELAY, run_to_end, stream_table
 
 ACTIVITY_COLUMNS = ["log_id", "user_id", "action", "action_time", "ip_address"]
 
@@ -48,52 +43,52 @@ def activity_log_stream(spark: SparkSession, source_dir: str, login_info: DataFr
     return spark.read.parquet(f"{out}/activity").select(*ACTIVITY_COLUMNS)
 
 
-HOURLY_STATE = "events long, users array<long>, version long"
-HOURLY_OUT = "window_start timestamp, action string, events long, users long, version long"
-
+def _versioned_sink(frame: DataFrame, out: str, name: str):
+    """Write each micro-batch's updated windows to ``<out>/<name>/batch_id=<id>``; a batch
+    replayed after a restart overwrites only its own folder."""
 
-def _hourly_fold(key, batches, state):
-    """Keep one (hour, action) window's event count and distinct users; emit its new totals.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .parquet(f"{out}/{name}/batch_id={batch_id}"))
 
-    The user set is bounded by the accounts active in one hour, not by the volume of events.
-    """
-    if state.exists:
-        events, users, version = state.get
-        seen = set(users)
-    else:
-        events, seen, version = 0, set(), 0
-    for pdf in batches:
-        events += len(pdf)
-        seen.update(int(u) for u in pdf["user_id"])
-    version += 1
-    state.update((events, sorted(seen), version))
-    yield pd.DataFrame({"window_start": [key[0]], "action": [key[1]], "events": [events],
-                        "users": [len(seen)], "version": [version]})
+    return (frame.writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", f"{out}/_ck/{name}").trigger(availableNow=True)
+            .start())
 
 
 def activity_hourly_counts(spark: SparkSession, source_dir: str, out: str,
                            max_files: int | None = None) -> DataFrame:
-    """Hourly counts of actions (trimmed, lower-cased) by UTC hour of event time.
-
-    Late rows update their earlier window: each window's state lives as long as the query, so
-    no row is ever dropped for lateness; windows are few (hours x actions), so the state stays
-    small. Every micro-batch appends the new totals of the windows it touched with a version
-    number; the current answer per window is its latest version.
+    """Hourly counts of actions (trimmed, lower-cased) by UTC hour of event time: distinct
+    events and distinct users per window.
+
+    Two native streaming aggregations in update mode over the de-duplicated feed: one counts
+    events per window; the other first keeps each (window, action, user) once and then counts
+    users. Neither aggregation evicts windows, so a late row updates its window however late it
+    is; aggregation state is one row per window (hours x actions). Every micro-batch writes the
+    new totals of the windows it touched; the answer per window is its newest total.
     """
-    rows = (_deliveries(spark, source_dir, max_files)
-            .select(utc_hour(event_time()).alias("window_start"),
-                    F.lower(F.trim("action")).alias("action"), "user_id"))
-    totals = rows.groupBy("window_start", "action").applyInPandasWithState(
-        _hourly_fold, HOURLY_OUT, HOURLY_STATE, "append", GroupStateTimeout.NoTimeout)
-    query = (totals.writeStream.format("parquet").option("path", f"{out}/versions")
-             .option("checkpointLocation", f"{out}/_ck").trigger(availableNow=True).start())
-    run_to_end(query)
-    return current_hourly_counts(spark.read.parquet(f"{out}/versions"))
-
-
-def current_hourly_counts(versions: DataFrame) -> DataFrame:
-    """The latest totals per window from the appended versions."""
-    latest = F.max_by(F.struct("events", "users"), "version")
-    return (versions.groupBy("window_start", "action").agg(latest.alias("t"))
-            .select("window_start", "action", F.col("t.events").alias("events"),
-                    F.col("t.users").alias("users")))
+    def rows() -> DataFrame:
+        return (_deliveries(spark, source_dir, max_files)
+                .select(utc_hour(event_time()).alias("window_start"),
+                        F.lower(F.trim("action")).alias("action"), "user_id"))
+
+    events = rows().groupBy("window_start", "action").agg(F.count("*").alias("events"))
+    users = (rows().dropDuplicates(["window_start", "action", "user_id"])
+             .groupBy("window_start", "action").agg(F.count("*").alias("users")))
+    q1 = _versioned_sink(events, out, "events")
+    q2 = _versioned_sink(users, out, "users")
+    run_to_end(q1)
+    run_to_end(q2)
+    return current_hourly_counts(spark.read.parquet(f"{out}/events"),
+                                 spark.read.parquet(f"{out}/users"))
+
+
+def current_hourly_counts(events: DataFrame, users: DataFrame) -> DataFrame:
+    """The newest totals per window from the per-batch updates."""
+    def newest(df: DataFrame, column: str) -> DataFrame:
+        return (df.groupBy("window_start", "action")
+                .agg(F.max_by(column, "batch_id").alias(column)))
+
+    return (newest(events, "events").join(newest(users, "users"), ["window_start", "action"])
+            .select("window_start", "action", F.col("events").cast("bigint"),
+                    F.col("users").cast("bigint")))
