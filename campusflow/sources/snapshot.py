@@ -3,7 +3,8 @@
 Each extract is read with its declared schema; exact repeated rows collapse to one; a distinct
 row that misses a required value or holds an off-domain role, sex or status is quarantined with
 the rule it failed; the rest is written as the clean table (enrolment-side facts partitioned by
-semester). The same input always gives the same tables.
+semester, every table sorted within its files by its first column). The same input always gives
+the same tables.
 """
 
 from __future__ import annotations
@@ -45,6 +46,9 @@ def load_snapshot(spark: SparkSession, root: str, out: str,
             f"{out}/_staged/{name}")
         clean = staged.where(F.col("_rule").isNull()).drop("_rule")
         partition = ["semester"] if name in SEMESTER_PARTITIONED else None
+        # Sorting within files by the table's first key column keeps Parquet min/max statistics
+        # tight, so filters on that id skip most row groups.
+        clean = clean.sortWithinPartitions(*(partition or []), clean.columns[0])
         write_table(clean, f"{out}/clean/{name}", partition)
         write_table(staged.where(F.col("_rule").isNotNull())
                     .withColumnRenamed("_rule", "rule"), f"{out}/quarantine/{name}")
