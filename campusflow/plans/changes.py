@@ -26,6 +26,7 @@ FIELDS = ["student_id", "semester", "course_id", "staff_id"]
 
 def apply_enrolments(spark: SparkSession, root: str, start: datetime = ENROLMENT_START,
                      out: str | None = None) -> DataFrame:
+    """Decide enrolment requests; writes the new enrolment table."""
     t = Tables(spark, root)
     out = out or new_output_dir(spark, "apply_enrolments")
     requests = write_and_read(spark, with_fields(read_requests(spark, root, ["enrol"]), FIELDS),
@@ -44,6 +45,7 @@ def apply_enrolments(spark: SparkSession, root: str, start: datetime = ENROLMENT
 
 def apply_withdrawals(spark: SparkSession, root: str, start: datetime = ENROLMENT_START,
                       out: str | None = None) -> DataFrame:
+    """Decide withdrawal requests; writes the new enrolment table."""
     t = Tables(spark, root)
     out = out or new_output_dir(spark, "apply_withdrawals")
     requests = write_and_read(
@@ -58,6 +60,7 @@ def apply_withdrawals(spark: SparkSession, root: str, start: datetime = ENROLMEN
 
 def in_enrolment_window(spark: SparkSession, root: str,
                         start: datetime = ENROLMENT_START) -> DataFrame:
+    """Enrol and withdraw requests that arrived inside the window."""
     return enrolment.in_enrolment_window(read_requests(spark, root, ["enrol", "withdraw"]), start)
 
 
@@ -83,6 +86,7 @@ def _decide(spark: SparkSession, root: str, job: str, kind: str, out: str | None
 
 
 def assign_teaching(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decide teaching assignments; writes the new offering table."""
     t = Tables(spark, root)
     out, decisions = _decide(spark, root, "assign_teaching", "assign", out, lambda r: admin
                              .assign_teaching(r, t.class_offering, t.teacher, t.course,
@@ -93,6 +97,7 @@ def assign_teaching(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def remove_teaching(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decide offering removals; writes the new offering table."""
     t = Tables(spark, root)
     out, decisions = _decide(spark, root, "remove_teaching", "remove", out, lambda r: admin
                              .remove_teaching(r, t.class_offering, t.course_selection))
@@ -102,6 +107,7 @@ def remove_teaching(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def create_semesters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decide semester creation; writes the new semester table."""
     t = Tables(spark, root)
     out, decisions = _decide(spark, root, "create_semesters", "create_semester", out,
                              lambda r: admin.create_semesters(r, t.semester))
@@ -110,6 +116,7 @@ def create_semesters(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def add_courses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decide course additions; writes the new course table."""
     t = Tables(spark, root)
     out, decisions = _decide(spark, root, "add_courses", "add_course", out,
                              lambda r: admin.add_courses(r, t.course, t.department))
@@ -118,6 +125,7 @@ def add_courses(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 
 def delete_courses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decide course deletions; writes the new course table."""
     t = Tables(spark, root)
     out, decisions = _decide(spark, root, "delete_courses", "delete_course", out, lambda r: admin
                              .delete_courses(r, t.course, t.class_offering, t.course_selection,
@@ -127,6 +135,7 @@ def delete_courses(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def create_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decide account creation; writes accounts and profiles together."""
     t = Tables(spark, root)
     out, decisions = _decide(spark, root, "create_users", "create_user", out, lambda r: admin
                              .create_users(r, t.login_info, t.student, t.teacher,
@@ -140,6 +149,7 @@ def create_users(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 
 def delete_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decide account deletions; writes accounts and profiles."""
     t = Tables(spark, root)
     out, decisions = _decide(spark, root, "delete_users", "delete_user", out, lambda r: admin
                              .delete_users(r, t.login_info, t.student, t.teacher,

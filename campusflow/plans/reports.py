@@ -23,212 +23,255 @@ ENROLMENT_SEMESTER = "2026-2027-2"
 
 
 def course_list(spark: SparkSession, root: str) -> DataFrame:
+    """Every course with its department name, sorted by course id."""
     t = Tables(spark, root)
     return views.course_list(t.course, t.department)
 
 
 def teacher_list(spark: SparkSession, root: str) -> DataFrame:
+    """Every teacher with department name and rank, sorted by staff id."""
     t = Tables(spark, root)
     return views.teacher_list(t.teacher, t.department)
 
 
 def student_courses(spark: SparkSession, root: str) -> DataFrame:
+    """Every enrolment with course name, credit and teacher name."""
     t = Tables(spark, root)
     return views.student_courses(t.course_selection, t.course, t.teacher)
 
 
 def student_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every student's transcript; ungraded enrolments keep null scores."""
     t = Tables(spark, root)
     return views.student_scores(t.course_selection, t.course, t.score_record)
 
 
 def teacher_courses(spark: SparkSession, root: str) -> DataFrame:
+    """Every offering with course details and the course's department."""
     t = Tables(spark, root)
     return views.teacher_courses(t.class_offering, t.course, t.department)
 
 
 def teacher_semester_courses(spark: SparkSession, root: str,
                              semester: str = CURRENT_SEMESTER) -> DataFrame:
+    """The offerings of one semester with course details."""
     t = Tables(spark, root)
     return views.teacher_semester_courses(t.class_offering, t.course, t.department, semester)
 
 
 def teacher_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Each teacher's offerings with class times, newest semester first."""
     t = Tables(spark, root)
     return views.teacher_schedule(t.class_offering, t.course)
 
 
 def course_roster(spark: SparkSession, root: str) -> DataFrame:
+    """Every enrolled student of each course and semester, with scores."""
     t = Tables(spark, root)
     return views.course_roster(t.course_selection, t.student, t.score_record)
 
 
 def graded_roster(spark: SparkSession, root: str) -> DataFrame:
+    """The roster limited to enrolments that have a score row."""
     t = Tables(spark, root)
     return views.graded_roster(t.course_selection, t.student, t.score_record)
 
 
 def ungraded_students(spark: SparkSession, root: str) -> DataFrame:
+    """Enrolled students with neither a usual nor a final score."""
     t = Tables(spark, root)
     return views.ungraded_students(t.course_selection, t.student, t.score_record)
 
 
 def user_directory(spark: SparkSession, root: str) -> DataFrame:
+    """One row per account with display name and department."""
     t = Tables(spark, root)
     return views.user_directory(t.login_info, t.student, t.teacher, t.department)
 
 
 def resolve_identity(spark: SparkSession, root: str) -> DataFrame:
+    """Every account's role id and display name, defaults included."""
     t = Tables(spark, root)
     return views.resolve_identity(t.login_info, t.student, t.teacher)
 
 
 def course_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Courses with department and sorted distinct teacher names and ids."""
     t = Tables(spark, root)
     return catalog.course_catalog(t.course, t.department, t.class_offering, t.teacher)
 
 
 def search_courses(spark: SparkSession, root: str, **filters) -> DataFrame:
+    """Catalogue search; every given filter applies before grouping."""
     t = Tables(spark, root)
     return catalog.search_courses(t.course, t.department, t.class_offering, t.teacher, **filters)
 
 
 def filter_courses(spark: SparkSession, root: str, **filters) -> DataFrame:
+    """The course list filtered by literal substrings, department and credit."""
     return catalog.filter_courses(course_list(spark, root), **filters)
 
 
 def filter_users(spark: SparkSession, root: str, **filters) -> DataFrame:
+    """The user directory filtered by substrings, role and department."""
     return catalog.filter_users(user_directory(spark, root), **filters)
 
 
 def filter_student_courses(spark: SparkSession, root: str, **filters) -> DataFrame:
+    """Student courses filtered by semester and keyword."""
     return catalog.filter_student_courses(student_courses(spark, root), **filters)
 
 
 def filter_student_scores(spark: SparkSession, root: str, **filters) -> DataFrame:
+    """Transcripts filtered by semester and keyword."""
     return catalog.filter_student_scores(student_scores(spark, root), **filters)
 
 
 def course_teacher_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (course, teacher) pairs of the teaching history."""
     t = Tables(spark, root)
     return catalog.course_teacher_pairs(t.class_offering, t.teacher)
 
 
 def course_availability(spark: SparkSession, root: str, dept_id: str = "01",
                         semester: str = ENROLMENT_SEMESTER) -> DataFrame:
+    """Selected, selectable or no-teacher per cohort student and course."""
     t = Tables(spark, root)
     return catalog.course_availability(t.student, t.course, t.class_offering,
                                        t.course_selection, dept_id, semester)
 
 
 def semester_list(spark: SparkSession, root: str) -> DataFrame:
+    """All semesters with their flag and creation time, newest first."""
     return semesters.semester_list(Tables(spark, root).semester)
 
 
 def teacher_semesters(spark: SparkSession, root: str) -> DataFrame:
+    """Per teacher, the semesters with an offering, newest first."""
     t = Tables(spark, root)
     return semesters.teacher_semesters(t.class_offering, t.semester)
 
 
 def offered_semesters(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct semesters used by any offering, newest first."""
     return semesters.offered_semesters(Tables(spark, root).class_offering)
 
 
 def student_semesters(spark: SparkSession, root: str) -> DataFrame:
+    """Per student, the distinct semesters of their enrolments."""
     return semesters.student_semesters(Tables(spark, root).course_selection)
 
 
 def credit_options(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct course credits in ascending order."""
     return semesters.credit_options(Tables(spark, root).course)
 
 
 def latest_semester(spark: SparkSession, root: str) -> DataFrame:
+    """The newest semester overall and per teacher."""
     t = Tables(spark, root)
     return semesters.latest_semester(t.semester, t.class_offering)
 
 
 def unused_semesters(spark: SparkSession, root: str) -> DataFrame:
+    """Semester labels that no offering uses."""
     t = Tables(spark, root)
     candidates = t.semester.select(F.col("semester_id").alias("semester"))
     return semesters.unused_semesters(candidates, t.class_offering)
 
 
 def department_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Per department: distinct courses, students and teachers."""
     t = Tables(spark, root)
     return statistics.department_statistics(t.department, t.course, t.student, t.teacher)
 
 
 def course_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Per course: enrolments and the mean total (ungraded as 0)."""
     t = Tables(spark, root)
     return statistics.course_statistics(t.course, t.course_selection, t.score_record)
 
 
 def teacher_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Per offering: enrolment count and score averages, minimum, maximum."""
     t = Tables(spark, root)
     return statistics.teacher_statistics(t.class_offering, t.course, t.course_selection,
                                          t.score_record)
 
 
 def student_semester_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Per student and semester: courses, credits, mean, credits earned."""
     t = Tables(spark, root)
     return statistics.student_semester_statistics(t.course_selection, t.course, t.score_record)
 
 
 def student_gpa(spark: SparkSession, root: str) -> DataFrame:
+    """Per student: unweighted mean grade points, 0 when ungraded."""
     t = Tables(spark, root)
     return statistics.student_gpa(t.student, t.course_selection, t.score_record)
 
 
 def department_pass_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per course department and semester: graded, passed, pass rate."""
     t = Tables(spark, root)
     return statistics.department_pass_rates(t.course_selection, t.course, t.score_record)
 
 
 def teacher_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Per teacher and semester: courses, credit hours, students reached."""
     t = Tables(spark, root)
     return statistics.teacher_workload(t.class_offering, t.course, t.course_selection)
 
 
 def course_retakes(spark: SparkSession, root: str) -> DataFrame:
+    """Students who took a course in two or more semesters."""
     t = Tables(spark, root)
     return statistics.course_retakes(t.course_selection, t.score_record)
 
 
 def grade_band_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per course and semester: enrolments per grade band."""
     t = Tables(spark, root)
     return statistics.grade_band_distribution(t.course_selection, t.score_record)
 
 
 def score_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of totals."""
     t = Tables(spark, root)
     return statistics.score_percentiles_approx(t.course_selection, t.score_record)
 
 
 def offering_fill_rates(spark: SparkSession, root: str,
                         semester: str = ENROLMENT_SEMESTER) -> DataFrame:
+    """For one semester, each offered course's fill against capacity."""
     t = Tables(spark, root)
     return statistics.offering_fill_rates(t.class_offering, t.course_selection, semester)
 
 
 def grade_points(spark: SparkSession, root: str) -> DataFrame:
+    """Every score row's total with its grade points."""
     return grading.score_points(Tables(spark, root).score_record)
 
 
 def preview_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per enrolment: stored total, else the blend of both parts."""
     t = Tables(spark, root)
     return grading.preview_totals(t.course_selection, t.score_record)
 
 
 def stale_total_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Score rows whose total disagrees with its parts."""
     return grading.stale_total_audit(Tables(spark, root).score_record)
 
 
 def format_report(spark: SparkSession, root: str) -> DataFrame:
+    """Scores and semester averages as display text."""
     t = Tables(spark, root)
     return grading.format_report(t.course_selection, t.student, t.score_record, t.course)
 
 
 def semester_of(spark: SparkSession, root: str) -> DataFrame:
+    """Homework submissions labelled with the semester of their date."""
     return grading.homework_semesters(Tables(spark, root).homework_log)
 
 
@@ -238,14 +281,17 @@ def _tables(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataF
 
 
 def check_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Column rule violations of every table."""
     return quality.check_columns(_tables(spark, root, quality.COLUMN_CHECK_TABLES))
 
 
 def check_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Key values held by two or more distinct rows."""
     return quality.check_keys(_tables(spark, root, quality.KEY_CHECK_TABLES))
 
 
 def check_references(spark: SparkSession, root: str) -> DataFrame:
+    """Child rows whose foreign key has no parent."""
     return quality.check_references(_tables(spark, root, quality.KEY_CHECK_TABLES))
 
 
@@ -260,6 +306,7 @@ def data_quality_audit(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def load_registrar_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validate every extract, write clean tables and a quarantine; counts per table."""
     return load_snapshot(spark, root, out or new_output_dir(spark, "load_registrar_snapshot"))
 
 
@@ -271,11 +318,13 @@ def ingest_api_requests(spark: SparkSession, root: str, out: str | None = None)
 
 
 def flatten_grade_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """One row per submitted grade with its raw values."""
     return requests_source.flatten_grade_submissions(
         requests_source.read_requests(spark, root, ["grades"]))
 
 
 def clamp_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Submitted values cleaned leniently, as the grading screen does."""
     t = Tables(spark, root)
     return grading.clamp_scores(flatten_grade_submissions(spark, root), t.course_selection,
                                 t.score_record)
@@ -319,15 +368,18 @@ def export_student_reports(spark: SparkSession, root: str, out: str | None = Non
 
 def course_demand_topk(spark: SparkSession, root: str,
                        semester: str = ENROLMENT_SEMESTER) -> DataFrame:
+    """The most requested courses of the enrolment semester."""
     return demand.course_demand_topk(requests_source.read_requests(spark, root, ["enrol"]),
                                      semester)
 
 
 def active_users_daily_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: estimated distinct users and exact events."""
     return activity.active_users_daily_approx(Tables(spark, root).user_activity_log)
 
 
 def activity_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's sessions split at gaps over thirty minutes."""
     return activity.activity_sessions(Tables(spark, root).user_activity_log)
 
 
@@ -339,6 +391,7 @@ TERM_START = datetime(2026, 9, 1)
 
 def sample_offerings(spark: SparkSession, root: str, semester: str = ENROLMENT_SEMESTER,
                      seed: int = SEED) -> DataFrame:
+    """Repeatable sample of enrolments for active students."""
     t = Tables(spark, root)
     return derive.sample_offerings(t.student, t.class_offering, semester, seed)
 
@@ -367,6 +420,7 @@ def allocate_cohort(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def timetable_clashes(spark: SparkSession, root: str) -> DataFrame:
+    """Students with two courses at the same class time in a semester."""
     t = Tables(spark, root)
     return timetable.timetable_clashes(t.course_selection, t.class_offering)
 
@@ -386,5 +440,6 @@ def check_semester_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def teacher_grade_drift(spark: SparkSession, root: str) -> DataFrame:
+    """A teacher's mean total against the whole course's mean."""
     t = Tables(spark, root)
     return statistics.teacher_grade_drift(t.course_selection, t.score_record)

@@ -15,6 +15,7 @@ from campusflow.streaming import activity, enrolment, grades
 
 def activity_log_stream(spark: SparkSession, root: str, out: str | None = None,
                         max_files: int | None = None) -> DataFrame:
+    """Stream the activity feed into the day-partitioned activity table."""
     t = Tables(spark, root)
     return activity.activity_log_stream(spark, root, t.login_info,
                                         out or new_output_dir(spark, "activity_log_stream"),
@@ -23,12 +24,14 @@ def activity_log_stream(spark: SparkSession, root: str, out: str | None = None,
 
 def activity_hourly_counts(spark: SparkSession, root: str, out: str | None = None,
                            max_files: int | None = None) -> DataFrame:
+    """Stream hourly event and user counts per normalized action."""
     return activity.activity_hourly_counts(
         spark, root, out or new_output_dir(spark, "activity_hourly_counts"), max_files)
 
 
 def enrolment_stream(spark: SparkSession, root: str, start: datetime = ENROLMENT_START,
                      out: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Stream interleaved enrol and withdraw requests to their outcomes."""
     t = Tables(spark, root)
     return enrolment.enrolment_stream(
         spark, root, t.course_selection, t.score_record, t.homework_log, t.student, t.semester,
@@ -38,6 +41,7 @@ def enrolment_stream(spark: SparkSession, root: str, start: datetime = ENROLMENT
 
 def grade_stream(spark: SparkSession, root: str, out: str | None = None,
                  max_files: int | None = None) -> DataFrame:
+    """Stream grade submissions into the current score table."""
     t = Tables(spark, root)
     return grades.grade_stream(spark, root, t.course_selection, t.score_record,
                                out or new_output_dir(spark, "grade_stream"), max_files)
