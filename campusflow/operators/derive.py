@@ -71,7 +71,7 @@ def expand_assessments(course_selection: DataFrame, semester: str, start: dateti
     """Homework and quiz items for every enrolment of ``semester``: numbered 1..n, item i at
     ``start`` + step*(i-1) days plus 0..5 days of jitter, with a score in the kind's range (two
     decimals)."""
-    enr = enrolments(course_selection).where(F.col("semester") == F.lit(semester)) \
+    enr = enrolments(course_selection, ["semester"]).where(F.col("semester") == F.lit(semester)) \
         .select(F.col("id").alias("course_selection_id")).distinct()
     begin = F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     parts = []

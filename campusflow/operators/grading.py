@@ -21,7 +21,7 @@ def score_points(score_record: DataFrame) -> DataFrame:
 
 def preview_totals(course_selection: DataFrame, score_record: DataFrame) -> DataFrame:
     """Per enrolment: the stored total, else the 40/60 blend of both parts, else null."""
-    rows = with_scores(enrolments(course_selection), score_record)
+    rows = with_scores(enrolments(course_selection, []), score_record)
     return rows.select("id", F.coalesce("total_score", blend_total("usual_score", "final_score"))
                        .cast("decimal(5,2)").alias("preview_total"))
 
@@ -52,7 +52,8 @@ def recalculate_totals(score_record: DataFrame, course_selection: DataFrame,
     recomputed = blend_total("usual_score", "final_score")
     if (course_id is None or course_id == "") and (semester is None or semester == ""):
         return score_record.withColumn("total_score", recomputed)
-    scope = (filter_eq(enrolments(course_selection), course_id=course_id, semester=semester)
+    scope = (filter_eq(enrolments(course_selection, ["course_id", "semester"]),
+                       course_id=course_id, semester=semester)
              .select(F.col("id").alias("course_selection_id"))
              .withColumn("in_scope", F.lit(True)))
     return (score_record.join(scope, "course_selection_id", "left")
@@ -66,7 +67,8 @@ def recalculated_roster(new_scores: DataFrame, course_selection: DataFrame,
                         semester: str | None = None) -> DataFrame:
     """The graded roster in scope after recomputation: one row per score row whose enrolment
     and student exist."""
-    enr = filter_eq(enrolments(course_selection), course_id=course_id, semester=semester)
+    enr = filter_eq(enrolments(course_selection, ["course_id", "semester", "student_id"]),
+                    course_id=course_id, semester=semester)
     enr = enr.select(F.col("id").alias("course_selection_id"), "course_id", "semester",
                      "student_id")
     return (new_scores.join(enr, "course_selection_id")
@@ -83,7 +85,8 @@ def format_report(course_selection: DataFrame, student: DataFrame, score_record:
     non-null totals in that semester over course-matched enrolments, two decimals, '0.00' when
     there is none. The mean is an exact decimal quotient rounded once, straight to cents.
     """
-    rows = with_scores(enrolments(course_selection), score_record)
+    rows = with_scores(enrolments(course_selection, ["student_id", "semester", "course_id"]),
+                       score_record)
     averages = (rows.join(course.select("course_id"), "course_id")
                 .groupBy("student_id", "semester")
                 .agg((F.sum("total_score") / F.count("total_score")).alias("avg_total")))
@@ -112,7 +115,8 @@ def fill_scores(course_selection: DataFrame, score_record: DataFrame,
     With a and b the last digits of the student and course ids: usual = 70 + (a*b) mod 30,
     final = 65 + (a*b) mod 35, total = the 40/60 blend.
     """
-    ungraded = (enrolments(course_selection).where(F.col("semester") == F.lit(semester))
+    ungraded = (enrolments(course_selection, ["student_id", "course_id", "semester"])
+                .where(F.col("semester") == F.lit(semester))
                 .join(score_record.select(F.col("course_selection_id").alias("id")), "id",
                       "left_anti"))
     ab = _digit(F.col("student_id")) * _digit(F.col("course_id"))
@@ -138,7 +142,7 @@ def clamp_scores(grades: DataFrame, course_selection: DataFrame,
     keeps the previous value, from the score row of the matching enrolment (smallest enrolment id
     if several), or null.
     """
-    enr = (enrolments(course_selection)
+    enr = (enrolments(course_selection, ["student_id", "course_id", "semester"])
            .groupBy("student_id", "course_id", "semester")
            .agg(F.min("id").alias("enrolment_id")))
     previous = with_scores(enr.withColumnRenamed("enrolment_id", "id"), score_record).select(

@@ -17,14 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def enrolments(course_selection: DataFrame) -> DataFrame:
-    """One row per enrolment id.
+def enrolments(course_selection: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per enrolment id, with ``columns`` besides the id (all columns by default).
 
     Rows sharing an id are exact copies, so a whole-row ``distinct`` is exact. Hash-partitioning
     by id first lets the distinct run as a hash aggregate inside that one shuffle (id is part of
     its key), and leaves the enrolments partitioned by id, which is what the join to the score
     rows (keyed by enrolment id) needs: that join adds no second shuffle of the enrolment table.
+    Naming the columns a job needs keeps the others out of the scan; since copies agree on
+    every column, de-duplicating the projection is still exact.
     """
+    if columns is not None:
+        course_selection = course_selection.select("id", *[c for c in columns if c != "id"])
     return course_selection.repartition("id").distinct()
 
 

@@ -43,7 +43,7 @@ def department_statistics(department: DataFrame, course: DataFrame, student: Dat
 def course_statistics(course: DataFrame, course_selection: DataFrame,
                       score_record: DataFrame) -> DataFrame:
     """Per course: enrolments over all semesters and the mean total, ungraded counting as 0."""
-    scored = with_scores(enrolments(course_selection), score_record)
+    scored = with_scores(enrolments(course_selection, ["course_id"]), score_record)
     stats = scored.groupBy("course_id").agg(
         F.count("*").alias("student_count"),
         F.avg(F.coalesce("total_score", F.lit(ZERO_SCORE))).alias("avg_score"))
@@ -63,7 +63,7 @@ def teacher_statistics(class_offering: DataFrame, course: DataFrame,
     Enrolments are aggregated per (course, semester) map-side before meeting the offerings, so a
     campus-wide course never gathers its enrolment rows in one task.
     """
-    scored = with_scores(enrolments(course_selection), score_record)
+    scored = with_scores(enrolments(course_selection, ["course_id", "semester"]), score_record)
     stats = scored.groupBy("course_id", "semester").agg(
         F.count("*").alias("student_count"),
         F.avg(F.coalesce("usual_score", F.lit(ZERO_SCORE))).alias("avg_usual_score"),
@@ -88,8 +88,9 @@ def _course_enrolments(course_selection: DataFrame, course: DataFrame,
                        score_record: DataFrame, student_id: str | None = None) -> DataFrame:
     """Enrolments with their score row, then their course. Scores join first, on the id the
     enrolments are already partitioned by; the course table is the smaller side after."""
-    enr = with_scores(filter_eq(enrolments(course_selection), student_id=student_id),
-                      score_record)
+    enr = with_scores(filter_eq(enrolments(course_selection,
+                                           ["student_id", "semester", "course_id"]),
+                                student_id=student_id), score_record)
     return enr.join(course.select("course_id", "credit", F.col("dept_id").alias("course_dept")),
                     "course_id")
 
@@ -120,8 +121,8 @@ def _gpa(points_rows: DataFrame) -> DataFrame:
 def student_gpa(student: DataFrame, course_selection: DataFrame, score_record: DataFrame,
                 student_id: str | None = None) -> DataFrame:
     """Per student: unweighted mean grade points over enrolments with a score row, 0 if none."""
-    graded = with_scores(filter_eq(enrolments(course_selection), student_id=student_id),
-                         score_record, "inner")
+    graded = with_scores(filter_eq(enrolments(course_selection, ["student_id"]),
+                                   student_id=student_id), score_record, "inner")
     students = filter_eq(student.select("student_id"), student_id=student_id)
     return (students.join(_gpa(graded), "student_id", "left")
             .select("student_id",
@@ -188,7 +189,8 @@ def teacher_workload(class_offering: DataFrame, course: DataFrame,
 
 def course_retakes(course_selection: DataFrame, score_record: DataFrame) -> DataFrame:
     """Students who took a course in two or more distinct semesters, with the best total."""
-    rows = with_scores(enrolments(course_selection), score_record)
+    rows = with_scores(enrolments(course_selection, ["student_id", "course_id", "semester"]),
+                       score_record)
     out = rows.groupBy("student_id", "course_id").agg(
         F.count_distinct("semester").alias("attempts"),
         F.max("total_score").alias("best_total"),
@@ -198,7 +200,7 @@ def course_retakes(course_selection: DataFrame, score_record: DataFrame) -> Data
 
 def grade_band_distribution(course_selection: DataFrame, score_record: DataFrame) -> DataFrame:
     """Per course and semester, enrolments per grade band plus the ungraded ones."""
-    rows = with_scores(enrolments(course_selection), score_record)
+    rows = with_scores(enrolments(course_selection, ["course_id", "semester"]), score_record)
     t = F.col("total_score")
     bands = {
         "band_a": t >= 90,
@@ -220,7 +222,7 @@ def score_percentiles_approx(course_selection: DataFrame, score_record: DataFram
     tasks, so a huge course costs no more memory than a small one; its rank error is at most
     n / ``accuracy`` and the result is always one of the observed values.
     """
-    rows = (with_scores(enrolments(course_selection), score_record)
+    rows = (with_scores(enrolments(course_selection, ["course_id", "semester"]), score_record)
             .where(F.col("total_score").isNotNull()))
     return rows.groupBy("course_id", "semester").agg(
         F.count("*").alias("graded"),
@@ -235,7 +237,8 @@ def offering_fill_rates(class_offering: DataFrame, course_selection: DataFrame,
     """For one semester, each offered course's enrolments against its capacity."""
     offered = (class_offering.where(F.col("semester") == F.lit(semester))
                .groupBy("course_id").agg(F.count_distinct("staff_id").alias("teachers")))
-    enrolled = (enrolments(course_selection).where(F.col("semester") == F.lit(semester))
+    enrolled = (enrolments(course_selection, ["course_id", "semester"])
+                .where(F.col("semester") == F.lit(semester))
                 .groupBy("course_id").agg(F.count("*").alias("enrolled")))
     e = F.coalesce("enrolled", F.lit(0)).cast("bigint")
     return (offered.join(enrolled, "course_id", "left")
@@ -250,7 +253,8 @@ def teacher_grade_drift(course_selection: DataFrame, score_record: DataFrame) ->
     against the mean of every enrolment of the course and semester, over graded enrolments
     (non-null total), and the difference. Both means are aggregated map-side per key before
     they meet, so a campus-wide course costs one small row per teacher."""
-    rows = (with_scores(enrolments(course_selection), score_record)
+    rows = (with_scores(enrolments(course_selection, ["staff_id", "course_id", "semester"]),
+                        score_record)
             .where(F.col("total_score").isNotNull()))
     own = rows.groupBy("staff_id", "course_id", "semester").agg(
         F.count("*").alias("graded"), F.avg("total_score").cast(AVG_TYPE).alias("teacher_mean"))

@@ -75,8 +75,9 @@ def teacher_schedule(class_offering: DataFrame, course: DataFrame,
 
 def _roster(course_selection: DataFrame, student: DataFrame, score_record: DataFrame,
             how: str, course_id: str | None, semester: str | None) -> DataFrame:
-    enr = with_scores(filter_eq(enrolments(course_selection), course_id=course_id,
-                                semester=semester), score_record, how)
+    enr = with_scores(filter_eq(enrolments(course_selection,
+                                           ["course_id", "semester", "student_id"]),
+                                course_id=course_id, semester=semester), score_record, how)
     return enr.join(student.select("student_id", "name"), "student_id").select(
         "id", "course_id", "semester", "student_id", "name", *SCORES)
 
