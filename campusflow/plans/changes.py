@@ -72,8 +72,8 @@ def apply_grade_submissions(spark: SparkSession, root: str, out: str | None = No
     requests = write_and_read(spark, read_requests(spark, root, ["grades"]), f"{out}/requests")
     flat = write_and_read(spark, flatten_grade_submissions(requests), f"{out}/elements")
     voids = write_and_read(spark, grades.void_submissions(requests, flat), f"{out}/void")
-    writes = write_and_read(spark, grades.score_writes(flat, voids, t.course_selection),
-                            f"{out}/writes")
+    writes = write_and_read(spark, grades.score_writes(flat, voids, t.course_selection,
+                                                       requests), f"{out}/writes")
     new_scores = write_and_read(spark, grades.apply_score_writes(t.score_record, writes),
                                 f"{out}/score_record")
     return grades.touched_scores(new_scores, writes)

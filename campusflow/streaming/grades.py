@@ -54,10 +54,10 @@ def grade_stream(spark: SparkSession, source_dir: str, course_selection: DataFra
             .dropDuplicatesWithinWatermark(["seq"]))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        requests = batch.select("seq", "body")
+        requests = batch.select("seq", "received_at", "body")
         flat = flatten_grade_submissions(requests)
         voids = grades.void_submissions(requests, flat)
-        writes = grades.score_writes(flat, voids, course_selection)
+        writes = grades.score_writes(flat, voids, course_selection, requests)
         versions = _versions(spark, out, version_schema)
         state = current_scores(score_record, versions, batch_id)
         touched = writes.select("course_selection_id")

@@ -86,6 +86,9 @@ def test_grade_submissions(spark, scale):
            for r in changes.apply_grade_submissions(spark, root, out=out).collect()}
     assert got == expected
     assert {r.seq for r in spark.read.parquet(f"{out}/void").collect()} == void
+    stamps = [r.updated_at for r in spark.read.parquet(f"{out}/score_record").collect()
+              if r.course_selection_id in touched]
+    assert stamps and all(s is not None and s.year >= 2026 for s in stamps)
 
 
 @pytest.mark.parametrize("scale", SCALES)
