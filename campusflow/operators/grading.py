@@ -3,6 +3,8 @@ cleaning of submitted values."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,20 +110,40 @@ def _digit(c) -> F.Column:
     return F.when(last.rlike("^[0-9]$"), last.cast("int")).otherwise(F.lit(0))
 
 
-def fill_scores(course_selection: DataFrame, score_record: DataFrame,
-                semester: str) -> DataFrame:
+# Range of the seeded uniform score rule, in whole points (two decimals are drawn).
+UNIFORM_SCORES = (60, 95)
+
+
+def fill_scores(course_selection: DataFrame, score_record: DataFrame, semester: str,
+                rule: str = "digits", seed: int = 0,
+                uniform: tuple[int, int] = UNIFORM_SCORES) -> DataFrame:
     """A deterministic score row for each ungraded enrolment of ``semester``.
 
-    With a and b the last digits of the student and course ids: usual = 70 + (a*b) mod 30,
-    final = 65 + (a*b) mod 35, total = the 40/60 blend.
+    Rule ``digits``: with a and b the last digits of the student and course ids,
+    usual = 70 + (a*b) mod 30 and final = 65 + (a*b) mod 35. Rule ``uniform``: each part drawn
+    uniformly in ``uniform`` with two decimals, from a hash of the enrolment id and ``seed``,
+    so reruns give the same scores. The total is the 40/60 blend either way.
     """
     ungraded = (enrolments(course_selection, ["student_id", "course_id", "semester"])
                 .where(F.col("semester") == F.lit(semester))
                 .join(score_record.select(F.col("course_selection_id").alias("id")), "id",
                       "left_anti"))
-    ab = _digit(F.col("student_id")) * _digit(F.col("course_id"))
-    usual = (F.lit(70) + F.pmod(ab, F.lit(30))).cast("decimal(5,2)")
-    final = (F.lit(65) + F.pmod(ab, F.lit(35))).cast("decimal(5,2)")
+    if rule == "uniform":
+        lo, hi = uniform
+        span = (hi - lo) * 100 + 1
+
+        def part(name: str):
+            cents = F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.lit(name)), F.lit(span))
+            return ((F.lit(lo * 100) + cents).cast("decimal(7,0)")
+                    / F.lit(Decimal(100))).cast("decimal(5,2)")
+
+        usual, final = part("usual"), part("final")
+    elif rule == "digits":
+        ab = _digit(F.col("student_id")) * _digit(F.col("course_id"))
+        usual = (F.lit(70) + F.pmod(ab, F.lit(30))).cast("decimal(5,2)")
+        final = (F.lit(65) + F.pmod(ab, F.lit(35))).cast("decimal(5,2)")
+    else:
+        raise ValueError(f"unknown score rule: {rule}")
     return (ungraded.select(F.col("id").alias("course_selection_id"),
                             usual.alias("usual_score"), final.alias("final_score"))
             .withColumn("total_score", blend_total("usual_score", "final_score")))

@@ -125,3 +125,19 @@ def test_join_small_side_salted_equals_broadcast(spark):
                                                salts=7).collect()))
     assert broadcast == salted
     assert len(broadcast) == 133 * 2 + 67
+
+
+def test_fill_scores_uniform_rule(spark):
+    from campusflow.sources.tables import Tables
+
+    t = Tables(spark, data_dir("sf0.01"))
+    rows = grading.fill_scores(t.course_selection, t.score_record, "2026-2027-1",
+                               rule="uniform", seed=5).collect()
+    again = grading.fill_scores(t.course_selection.repartition(3), t.score_record,
+                                "2026-2027-1", rule="uniform", seed=5).collect()
+    assert rows and sorted(map(tuple, rows)) == sorted(map(tuple, again))
+    for r in rows:
+        assert D("60.00") <= r.usual_score <= D("95.00")
+        assert D("60.00") <= r.final_score <= D("95.00")
+        expected = (r.usual_score * D("0.4") + r.final_score * D("0.6")).quantize(D("0.01"))
+        assert abs(r.total_score - expected) <= D("0.01")
