@@ -9,7 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm import decontaminate, licenses, piece_tokenizer, quality
+from campusflow.llm import (decontaminate, licenses, near_duplicates, personal_data,
+                            piece_tokenizer, quality, repeats)
 
 TOKENIZER = "piece_bpe_32k.model"
 
@@ -65,3 +66,39 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return quality.judge(docs).select("doc_id", *[f"quality.{n}" for n in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "kept", "good")])
+
+
+def repeat_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how many words repeat passages of earlier documents, and a digest of the
+    rest."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select(
+        "doc_id", "repeats.n_words", "repeats.n_removed",
+        F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how many e-mail addresses, network addresses, card and phone numbers it
+    holds, and all spans of personal data in it."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    weights = personal_data.train(personal_data.training_texts(docs))
+    found = personal_data.find_personal_data(docs, weights)
+    spans = F.col("personal_data")
+    sure = F.filter(spans, lambda s: s["sure"])
+
+    def listed(some):
+        return F.array_join(F.transform(some, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter(sure, lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in personal_data.KINDS],
+                        F.sha2(listed(sure), 256).alias("base_sha256"),
+                        listed(spans).alias("spans"))
+
+
+def duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the class of near-duplicates it belongs to and how many texts it links
+    with."""
+    return near_duplicates.near_duplicates(spark.read.parquet(f"{root}/documents.parquet"))
