@@ -9,8 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm import (decontaminate, licenses, near_duplicates, personal_data,
-                            piece_tokenizer, quality, repeats)
+from campusflow.llm import (decontaminate, licenses, main_text, near_duplicates, personal_data,
+                            piece_tokenizer, quality, repeats, secret_scan)
 
 TOKENIZER = "piece_bpe_32k.model"
 
@@ -102,3 +102,20 @@ def duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the class of near-duplicates it belongs to and how many texts it links
     with."""
     return near_duplicates.near_duplicates(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Per web page, its main text and the text's length."""
+    pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """What looks like a secret in the documents, with the probability that it is one. Values
+    are shown by their digest."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "source")
+    forest = secret_scan.train_forest(secret_scan.made_findings(spark))
+    return secret_scan.scan_secrets(docs, forest).select(
+        "doc_id", "name", F.length("value").alias("length"),
+        F.sha2("value", 256).alias("value_sha256"), "probability", "is_secret")
