@@ -9,8 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm import (decontaminate, licenses, main_text, near_duplicates, personal_data,
-                            piece_tokenizer, quality, repeats, secret_scan)
+from campusflow.llm import (decontaminate, language_model, licenses, main_text, near_duplicates,
+                            personal_data, piece_tokenizer, quality, repeats, secret_scan)
 
 TOKENIZER = "piece_bpe_32k.model"
 
@@ -119,3 +119,8 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     return secret_scan.scan_secrets(docs, forest).select(
         "doc_id", "name", F.length("value").alias("length"),
         F.sha2("value", 256).alias("value_sha256"), "probability", "is_secret")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how well the rest of the corpus predicts its words."""
+    return language_model.score_documents(spark.read.parquet(f"{root}/documents.parquet"))
