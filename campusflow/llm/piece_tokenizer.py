@@ -24,7 +24,7 @@ from campusflow.llm.words import SLICE_BYTES, list_array, slices, text_bytes
 BLANK = "▁"
 NO_PAIR = np.int64(2**62)
 # Words remembered by a task; the memory is cleared when it is full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 
 _PARTS = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n")
 
@@ -289,7 +289,7 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", out: str = "ids")
         encoder = Encoder(Vocabulary(model))
         for texts in batches:
             parts = []
-            for start, end in slices(text_bytes(texts)[1], 4 * SLICE_BYTES):
+            for start, end in slices(text_bytes(texts)[1], SLICE_BYTES // 4):
                 ids, counts = encoder.encode(texts[start:end].fill_null(""))
                 parts.append(list_array(pa.array(ids, type=pa.int32()), counts))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
@@ -308,10 +308,10 @@ def decode(docs: DataFrame, model: bytes, ids: str = "ids", out: str = "decoded"
         vocab = Vocabulary(model)
         for lists in batches:
             texts: list[str] = []
-            # Rows are decoded in runs of about a million ids.
+            # Rows are decoded in runs of about 250,000 ids.
             sizes = np.array([0 if n is None else n for n in
                               lists.value_lengths().to_pylist()], dtype=np.int64)
-            for start, end in slices(np.append(0, np.cumsum(sizes)), 1 << 20):
+            for start, end in slices(np.append(0, np.cumsum(sizes)), 1 << 18):
                 part = lists[start:end].flatten().to_numpy(zero_copy_only=False)
                 texts += decode_ids(part.astype(np.int64), sizes[start:end], vocab)
             yield pa.array(texts, pa.string())
