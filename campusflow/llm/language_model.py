@@ -1,9 +1,8 @@
 """Stupid-backoff language-model scores of all documents against the corpus they belong to.
 
-Texts are dealt to blocks of bounded size. Each block counts its one- and two-word runs and
-sends the counts, cut by fingerprint range, to the tables of the whole corpus; each table adds
-them up and returns the totals to the blocks that asked, where they are joined to the runs of
-every document. A very common run is one entry per block, so no table has a hot key.
+Each block of texts counts its one- and two-word runs. Tables partitioned by the runs'
+fingerprints add up the counts of the whole corpus, and the totals are joined back to the runs
+of every document, whose scores are then summed.
 """
 
 from __future__ import annotations
@@ -15,12 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campusflow.llm.blocks import BLOCK_BYTES, answer, ask, deal, read_answers
 from campusflow.llm.storage import store
 from campusflow.llm.words import FOLDED_WORD, WordTable, mix, word_tables
 
 BACKOFF = 0.4
-# Text in a block, and in the share of the corpus whose runs one table counts.
-BLOCK_BYTES = 8 << 20
 
 
 def _runs(words: WordTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -30,58 +28,23 @@ def _runs(words: WordTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return mix(hashes, 1), first, pairs
 
 
-def _distinct_runs(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_runs(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct runs of a block in order, and how often each occurs."""
     found = [np.empty(0, dtype=np.uint64)]
-    for chunk in texts.chunks:
+    for chunk in block["text"].chunks:
         for words in word_tables(chunk, FOLDED_WORD, fold=True):
             single, _, pairs = _runs(words)
             found += [single, pairs]
     return np.unique(np.concatenate(found), return_counts=True)
 
 
-def _table_starts(tables: int) -> np.ndarray:
-    """The least fingerprint of each table."""
-    return np.array([-(-(t << 64) // tables) for t in range(tables)], dtype=np.uint64)
-
-
-def _count_block(tables: int):
-    """Cut the sorted counts of a block into one piece per table."""
-
-    def count(block: pa.Table) -> pa.Table:
-        runs, counts = _distinct_runs(block["text"])
-        cut = np.append(np.searchsorted(runs, _table_starts(tables)), len(runs))
-        some = np.flatnonzero(np.diff(cut))
-        return pa.table({
-            "table": pa.array(some, pa.int64()),
-            "block": pa.array([block["block"][0].as_py()] * len(some), pa.int64()),
-            "runs": pa.array([runs[cut[t]:cut[t + 1]].tobytes() for t in some], pa.binary()),
-            "counts": pa.array([counts[cut[t]:cut[t + 1]].astype(np.int32).tobytes()
-                                for t in some], pa.binary())})
-
-    return count
-
-
-def _add_up(pieces: pa.Table) -> pa.Table:
-    """Replace each block's counts by those of the whole corpus, in the same order."""
-    runs = np.frombuffer(b"".join(pieces["runs"].to_pylist()), dtype=np.uint64)
-    counts = np.frombuffer(b"".join(pieces["counts"].to_pylist()), dtype=np.int32)
-    _, number = np.unique(runs, return_inverse=True)
-    total = np.bincount(number, counts)[number].astype(np.int64)
-    ends = np.cumsum([len(r.as_py()) // 8 for r in pieces["runs"]])
-    return pa.table({"block": pieces["block"], "table": pieces["table"],
-                     "totals": pa.array([t.tobytes() for t in np.split(total, ends[:-1])],
-                                        pa.binary())})
-
-
 def _score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
     """Sum the scores of each text's words from the corpus totals of the block's runs.
 
     Each occurrence is scored as if it were not in the corpus: it takes one off the counts.
     """
-    runs, _ = _distinct_runs(block["text"])
-    answers = answers.sort_by("table")
-    totals = np.frombuffer(b"".join(answers["totals"].to_pylist()), dtype=np.int64)
+    runs, _ = _distinct_runs(block)
+    totals = read_answers(answers)
     sizes, sums, unseen = [], [], []
     for chunk in block["text"].chunks:
         for words in word_tables(chunk, FOLDED_WORD, fold=True):
@@ -114,14 +77,8 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     is nowhere else). Words are compared with A-Z lower-cased and without punctuation. A null,
     empty or wordless text has no score. ``doc_id`` is returned as a long.
     """
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    blocks = 1 + size // block_bytes
-    dealt = docs.select(F.pmod(F.xxhash64(doc_id, text), F.lit(blocks)).alias("block"),
-                        F.col(doc_id).cast("long").alias("doc_id"),
-                        F.coalesce(text, F.lit("")).alias("text"))
-    pieces = dealt.groupBy("block").applyInArrow(
-        _count_block(blocks), "table long, block long, runs binary, counts binary")
-    totals = pieces.groupBy("table").applyInArrow(_add_up, "block long, table long, totals binary")
+    dealt, blocks = deal(docs, doc_id, text, block_bytes)
+    totals = answer(ask(dealt, _distinct_runs, blocks), np.add)
     scored = store(dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
         _score_block, "doc_id long, n_words long, log_sum double, backed_off long"))
     words = scored.agg(F.sum("n_words")).first()[0] or 1

@@ -73,8 +73,7 @@ def repeat_removal(spark: SparkSession, root: str) -> DataFrame:
     rest."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     return repeats.remove_repeats(docs).select(
-        "doc_id", "repeats.n_words", "repeats.n_removed",
-        F.sha2("repeats.kept", 256).alias("kept_sha256"))
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
