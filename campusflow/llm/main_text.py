@@ -198,5 +198,6 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", ou
     kept = F.filter("_page.blocks",
                     lambda b: ~F.coalesce(F.array_contains("_frame", b["path"]), F.lit(False)))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")
-    return parsed.join(frame, "_key", "left").withColumn(out, text) \
-        .drop("_page", "_host", "_key", "_frame")
+    marked = parsed.where("_page.marked").withColumn("_frame", F.lit(None).cast("array<string>"))
+    rest = parsed.where("not _page.marked").join(frame, "_key", "left")
+    return marked.unionByName(rest).withColumn(out, text).drop("_page", "_host", "_key", "_frame")
