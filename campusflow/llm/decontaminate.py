@@ -87,18 +87,18 @@ def find_windows(words: WordTable, index: dict[int, Windows]
 
 
 def _scan_slice(words: WordTable, index: dict[int, Windows]) -> Iterator[dict]:
-    edge = np.zeros(len(words) + 1, dtype=np.int64)
+    # Each text has one place more than it has words, for windows that end with the text.
+    edge = np.zeros(len(words) + len(words.counts), dtype=np.int64)
     items: dict[int, set[str]] = {}
     for first, n, ids in find_windows(words, index):
-        edge[first] += 1
-        edge[first + n] -= 1
-        items.setdefault(int(np.searchsorted(words.bounds, first, side="right")) - 1,
-                         set()).update(ids)
+        text = int(np.searchsorted(words.bounds, first, side="right")) - 1
+        edge[first + text] += 1
+        edge[first + text + n] -= 1
+        items.setdefault(text, set()).update(ids)
     for i, count in enumerate(words.counts.tolist()):
         spans = []
         if i in items:
-            # Windows end within their text, so the sum starts anew with each text.
-            hit = np.cumsum(edge[words.bounds[i]:words.bounds[i + 1]]) > 0
+            hit = np.cumsum(edge[words.bounds[i] + i:words.bounds[i + 1] + i]) > 0
             change = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]])))
             spans = [{"start": s, "end": e} for s, e in change.reshape(-1, 2).tolist()]
         yield {"n_words": count, "spans": spans, "items": sorted(items.get(i, ()))}
