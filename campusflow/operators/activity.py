@@ -28,36 +28,25 @@ def utc_hour(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
 
-# Days whose sketch estimate is below this are counted exactly: the sketch has no sparse mode,
-# so a single register collision is already a large relative error on a quiet day.
-EXACT_BELOW = 1000
+# Buckets of a day's sketch, as a power of two; 2^14 give about 0.8% standard error.
+SKETCH_SIZE = 14
 
 
-def active_users_daily_approx(activity: DataFrame, relative_sd: float = 0.01,
-                              exact_below: int = EXACT_BELOW) -> DataFrame:
+def active_users_daily_approx(activity: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
     """Per UTC day: an estimate of distinct active users and the exact number of distinct log
     ids.
 
     Rows are first reduced to one per (day, log id), which also drops re-delivered copies, and
-    then sketched per day with HyperLogLog++ (about 1% standard error). Asking for the exact
-    distinct count and the sketch in one aggregate would make Spark keep a sketch for every
-    (day, log id) pair. Days estimated below ``exact_below`` users get an exact count instead;
-    that pass touches at most ``exact_below`` users per day.
+    then sketched per day. Asking for the exact distinct count and the sketch in one aggregate
+    would make Spark keep a sketch for every (day, log id) pair. The sketch lists the users of
+    a quiet day one by one, so small counts come out right.
     """
-    rows = (activity.select("log_id", "user_id", utc_day(event_time()).alias("day"))
-            .where(F.col("day").isNotNull()))
-    per_event = rows.groupBy("day", "log_id").agg(F.first("user_id").alias("user_id"))
-    sketched = per_event.groupBy("day").agg(
-        F.approx_count_distinct("user_id", relative_sd).cast("double").alias("_estimate"),
-        F.count("*").alias("events"))
-    quiet = sketched.where(F.col("_estimate") < exact_below).select("day")
-    # Copies of an event share its day and user, so distinct (day, user) pairs need no
-    # per-event step.
-    exact = (rows.join(quiet, "day", "left_semi").select("day", "user_id").distinct()
-             .groupBy("day").agg(F.count("*").cast("double").alias("_exact")))
-    return (sketched.join(exact, "day", "left")
-            .select("day", F.coalesce("_exact", "_estimate").alias("active_users_estimate"),
-                    "events"))
+    per_event = (activity.select("log_id", "user_id", utc_day(event_time()).alias("day"))
+                 .where(F.col("day").isNotNull())
+                 .groupBy("day", "log_id").agg(F.first("user_id").alias("user_id")))
+    return per_event.groupBy("day").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_size)).cast("double")
+        .alias("active_users_estimate"), F.count("*").alias("events"))
 
 
 def activity_sessions(activity: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,

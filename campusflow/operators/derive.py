@@ -111,18 +111,19 @@ NEW_STUDENT_BIRTH = date(2000, 1, 1)
 NEW_STUDENT_STATUS = "active"
 
 
-def allocate_cohort(login_info: DataFrame, student: DataFrame) -> DataFrame:
+def allocate_cohort(login_info: DataFrame, student: DataFrame, department: DataFrame
+                    ) -> DataFrame:
     """Profiles for student accounts without one: serial ids 'N' + 7 digits and names
     'Student ' + at least 3 digits in user-id order, departments dealt round-robin over the
-    departments that have students (sorted by id).
+    departments that have students (sorted by id). Ids that name no department are ignored.
 
     The department list has one entry per department, a short fixed list, so it is fetched once
     and inlined as a literal array.
     """
     accounts = (login_info.where(F.col("role") == "student").select("user_id").distinct()
                 .join(student.select("user_id"), "user_id", "left_anti"))
-    depts = sorted(r[0] for r in student.select("dept_id").distinct().collect()
-                   if r[0] is not None)
+    depts = sorted(r[0] for r in department.join(student, "dept_id", "left_semi")
+                   .select("dept_id").distinct().collect())
     numbered = assign_ids(accounts, "user_id", 0, "serial")
     if not depts:
         dept = F.lit(None).cast("string")

@@ -176,7 +176,7 @@ def clamp_scores(grades: DataFrame, course_selection: DataFrame,
         r = F.trim(F.col(raw))
         value = r.try_cast("double")
         return (F.when(F.col(raw).isNull() | (r == ""), F.lit(None).cast("double"))
-                .when(is_number_text(F.col(raw)),
+                .when(is_number_text(F.col(raw)) & (F.abs(value) < float("inf")),
                       F.least(F.lit(100.0), F.greatest(F.lit(0.0), value)))
                 .otherwise(F.col(prev).cast("double")))
 

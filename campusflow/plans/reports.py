@@ -412,7 +412,7 @@ def allocate_cohort(spark: SparkSession, root: str, out: str | None = None) -> D
     """Writes student with the new profiles appended; returns the new profiles."""
     t = Tables(spark, root)
     out = out or new_output_dir(spark, "allocate_cohort")
-    profiles = write_and_read(spark, derive.allocate_cohort(t.login_info, t.student),
+    profiles = write_and_read(spark, derive.allocate_cohort(t.login_info, t.student, t.department),
                               f"{out}/profiles")
     write_table(t.student.unionByName(profiles, allowMissingColumns=True)
                 .select(*t.student.columns), f"{out}/student")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.operators.activity import event_time, utc_day, utc_hour
-from campusflow.streaming.sources import REDELIVERY_DELAY, run_to_end, stream_table
+from campusflow.streaming.sources import run_to_end, stream_table
 
 ACTIVITY_COLUMNS = ["log_id", "user_id", "action", "action_time", "ip_address"]
 
@@ -14,8 +14,7 @@ ACTIVITY_COLUMNS = ["log_id", "user_id", "action", "action_time", "ip_address"]
 def _deliveries(spark: SparkSession, source_dir: str, max_files: int | None) -> DataFrame:
     """The feed with each re-delivered copy dropped (copies carry the same arrival time)."""
     return (stream_table(spark, source_dir, "user_activity_log", max_files)
-            .withWatermark("received_at", REDELIVERY_DELAY)
-            .dropDuplicatesWithinWatermark(["log_id"]))
+            .dropDuplicates(["log_id"]))
 
 
 def activity_log_stream(spark: SparkSession, source_dir: str, login_info: DataFrame, out: str,

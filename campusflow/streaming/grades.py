@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from campusflow.operators import grades
 from campusflow.sources.requests import flatten_grade_submissions, request_kind
-from campusflow.streaming.sources import (REDELIVERY_DELAY, run_to_end, snapshot_path,
+from campusflow.streaming.sources import (run_to_end, snapshot_path,
                                           stream_table)
 
 
@@ -50,8 +50,7 @@ def grade_stream(spark: SparkSession, source_dir: str, course_selection: DataFra
                                  StructField("batch_id", LongType(), True)])
     feed = (stream_table(spark, source_dir, "api_requests", max_files)
             .where(request_kind() == "grades")
-            .withWatermark("received_at", REDELIVERY_DELAY)
-            .dropDuplicatesWithinWatermark(["seq"]))
+            .dropDuplicates(["seq"]))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         requests = batch.select("seq", "received_at", "body")

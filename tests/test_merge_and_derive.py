@@ -102,7 +102,7 @@ def test_expand_assessments_laws(spark):
 def test_allocate_cohort(spark):
     root = data_dir("odd")
     t = Tables(spark, root)
-    profiles = derive.allocate_cohort(t.login_info, t.student).orderBy("user_id").collect()
+    profiles = derive.allocate_cohort(t.login_info, t.student, t.department).orderBy("user_id").collect()
     lacking = sorted(r.user_id for r in t.login_info.where("role = 'student'").collect()
                      if r.user_id not in {s.user_id for s in t.student.collect()})
     assert [p.user_id for p in profiles] == sorted(set(lacking))

@@ -17,6 +17,7 @@ from test_request_batches import ids, q, requests
 
 from campusflow.plans import streams
 from campusflow.plans.reference_sql import reference_sql
+from campusflow.sources.tables import Tables
 
 PARTS = 4
 
@@ -110,3 +111,21 @@ def test_activity_streams_restart(spark, scale):
     counts = run_in_two_starts(streams.activity_hourly_counts, spark, folder, files)
     sql = reference_sql()["activity_hourly_counts"]
     assert compare(counts, sql, root) == ""
+
+
+def test_activity_log_keeps_late_rows(spark, tmp_path):
+    """Files that arrive newest first lose nothing."""
+    from campusflow.streaming.activity import activity_log_stream
+
+    t = Tables(spark, data_dir("odd"))
+    log = t.user_activity_log
+    cuts = log.approxQuantile("log_id", [0.0, 0.5, 1.0], 0.01)
+    feed = tmp_path / "feed"
+    for part, rows in enumerate([log.where(log.log_id > cuts[1]), log.where(log.log_id <= cuts[1])]):
+        rows.coalesce(1).write.parquet(str(tmp_path / f"part{part}"))
+        source = next((tmp_path / f"part{part}").glob("part-*.parquet"))
+        feed.mkdir(exist_ok=True)
+        (feed / f"user_activity_log-{part}.parquet").write_bytes(source.read_bytes())
+    stored = activity_log_stream(spark, str(feed), t.login_info, str(tmp_path / "out"), 1)
+    expected = log.join(t.login_info, "user_id", "left_semi").select("log_id").distinct()
+    assert stored.count() == expected.count()
