@@ -1,84 +1,32 @@
-"""Grade submissions applied as a stream, keeping the score table current.
+"""Grade submissions arriving on a stream, ending where one batch of all of them ends.
 
-Each micro-batch is applied with the batch rules (``campusflow.operators.grades``) to the score
-rows as the earlier micro-batches left them. A micro-batch writes only the new versions of the
-score rows it touched, to a folder named by its batch id, overwriting that folder if the batch
-is replayed after a restart; the current table is the base table overlaid with the newest
-version of every changed row. Batches arrive in seq order, so the end state equals applying
-every submission in seq order.
+The stream only stores submissions, each file of the feed exactly once. After each run the score
+table is built from all stored submissions in seq order with the batch rules
+(``campusflow.operators.grades``), so files may arrive late or in any order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from campusflow.operators import grades
-from campusflow.sources.requests import flatten_grade_submissions, request_kind
-from campusflow.streaming.sources import (run_to_end, snapshot_path,
-                                          stream_table)
-
-
-def _versions(spark: SparkSession, out: str, schema) -> DataFrame:
-    path = f"{out}/changes"
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
-def current_scores(base: DataFrame, versions: DataFrame, before_batch: int | None = None
-                   ) -> DataFrame:
-    """The base score table overlaid with the newest changed version of each row (changes of
-    batches before ``before_batch`` only, when given)."""
-    if before_batch is not None:
-        versions = versions.where(F.col("batch_id") < F.lit(before_batch))
-    cols = base.columns
-    newest = (versions.groupBy("id").agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
-              .select(*[F.col(f"r.{c}").alias(c) for c in cols]))
-    return base.join(newest.select("id"), "id", "left_anti").unionByName(newest)
+from campusflow.sources.requests import flatten_grade_submissions
+from campusflow.sources.sinks import write_and_read
+from campusflow.streaming.sources import snapshot_path, store_requests
 
 
 def grade_stream(spark: SparkSession, source_dir: str, course_selection: DataFrame,
                  score_record: DataFrame, out: str, max_files: int | None = None) -> DataFrame:
     """Run the stream to the end of its input; writes the current score table below
-    ``<out>/score_record``
-    and returns one row per enrolment written to over the stream, from its greatest-id score
-    row: ``course_selection_id, usual_score, final_score, total_score``."""
-    version_schema = StructType([*score_record.schema.fields,
-                                 StructField("batch_id", LongType(), True)])
-    feed = (stream_table(spark, source_dir, "api_requests", max_files)
-            .where(request_kind() == "grades")
-            .dropDuplicates(["seq"]))
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        requests = batch.select("seq", "received_at", "body")
-        flat = flatten_grade_submissions(requests)
-        voids = grades.void_submissions(requests, flat)
-        writes = grades.score_writes(flat, voids, course_selection, requests)
-        versions = _versions(spark, out, version_schema)
-        state = current_scores(score_record, versions, batch_id)
-        touched = writes.select("course_selection_id")
-        # Only the score rows of enrolments written to in this batch are read and rewritten;
-        # new ids start above every id in the base table and in earlier batches.
-        id_base = (score_record.select("id")
-                   .unionByName(versions.where(F.col("batch_id") < batch_id).select("id"))
-                   .agg(F.max("id")).first()[0]) or 0
-        rows = state.join(touched, "course_selection_id", "left_semi")
-        changed = (grades.apply_score_writes(rows, writes, id_base=id_base)
-                   .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        (changed.write.mode("overwrite")
-         .parquet(f"{out}/changes/batch_id={batch_id}"))
-        voids.write.mode("overwrite").parquet(f"{out}/void/batch_id={batch_id}")
-
-    query = (feed.writeStream.foreachBatch(apply_batch)
-             .option("checkpointLocation", f"{out}/_ck").trigger(availableNow=True).start())
-    run_to_end(query)
-    versions = _versions(spark, out, version_schema)
-    final = current_scores(score_record, versions)
-    path = snapshot_path(out, "score_record")
-    final.write.parquet(path)
-    table = spark.read.schema(score_record.schema).parquet(path)
-    written = versions.select("course_selection_id").distinct()
-    return grades.touched_scores(table, written)
+    ``<out>/score_record`` and returns one row per enrolment written to over the stream, from its
+    greatest-id score row: ``course_selection_id, usual_score, final_score, total_score``."""
+    requests = store_requests(spark, source_dir, ["grades"], out, max_files)
+    flat = write_and_read(spark, flatten_grade_submissions(requests),
+                          snapshot_path(out, "elements"))
+    voids = write_and_read(spark, grades.void_submissions(requests, flat),
+                           snapshot_path(out, "void"))
+    writes = write_and_read(spark, grades.score_writes(flat, voids, course_selection, requests),
+                            snapshot_path(out, "writes"))
+    scores = write_and_read(spark, grades.apply_score_writes(score_record, writes),
+                            snapshot_path(out, "score_record"))
+    return grades.touched_scores(scores, writes)

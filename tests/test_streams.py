@@ -52,10 +52,11 @@ def run_in_two_starts(job, spark, folder, files):
     return job(spark, folder, out=out, max_files=1)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_enrolment_stream_restart(spark, scale):
+# Arrival orders: by seq, and newest first.
+@pytest.mark.parametrize("scale, order", [("sf0.001", "seq"), ("odd", "seq DESC")])
+def test_enrolment_stream_restart(spark, scale, order):
     root = data_dir(scale)
-    folder, files = split_feed(root, "api_requests", "seq")
+    folder, files = split_feed(root, "api_requests", order)
     result = run_in_two_starts(streams.enrolment_stream, spark, folder, files)
     enr = q(root, "SELECT DISTINCT id, student_id, semester, course_id FROM course_selection")
     refs = [ids(root, f"SELECT {c} FROM {t}") for c, t in [
@@ -76,10 +77,10 @@ def test_enrolment_stream_restart(spark, scale):
     assert {r.seq: r.outcome for r in rows} == expected
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_grade_stream_restart(spark, scale):
+@pytest.mark.parametrize("scale, order", [("sf0.001", "seq"), ("odd", "seq DESC")])
+def test_grade_stream_restart(spark, scale, order):
     root = data_dir(scale)
-    folder, files = split_feed(root, "api_requests", "seq")
+    folder, files = split_feed(root, "api_requests", order)
     result = run_in_two_starts(streams.grade_stream, spark, folder, files)
     subs = [(s, b) for s, _, b, _ in requests(root, "POST", "/api/teacher/grades")]
     enr = q(root, "SELECT DISTINCT id, student_id, course_id, semester FROM course_selection")
@@ -129,3 +130,18 @@ def test_activity_log_keeps_late_rows(spark, tmp_path):
     stored = activity_log_stream(spark, str(feed), t.login_info, str(tmp_path / "out"), 1)
     expected = log.join(t.login_info, "user_id", "left_semi").select("log_id").distinct()
     assert stored.count() == expected.count()
+
+
+def test_request_streams_accept_an_empty_feed(spark, tmp_path):
+    t = Tables(spark, data_dir("odd"))
+    from campusflow.plans.changes import ENROLMENT_START
+    from campusflow.streaming.enrolment import enrolment_stream
+    from campusflow.streaming.grades import grade_stream
+
+    (tmp_path / "feed").mkdir()
+    feed = str(tmp_path / "feed")
+    assert grade_stream(spark, feed, t.course_selection, t.score_record,
+                        str(tmp_path / "grades")).isEmpty()
+    assert enrolment_stream(spark, feed, t.course_selection, t.score_record, t.homework_log,
+                            t.student, t.semester, t.course, t.teacher, ENROLMENT_START,
+                            str(tmp_path / "enrolments")).isEmpty()
