@@ -43,8 +43,24 @@ def request_kind(method="method", path="path") -> Column:
 
 
 def body_ok(body="body") -> Column:
-    """True when the body parses as a JSON object."""
-    return F.json_object_keys(F.col(body) if isinstance(body, str) else body).isNotNull()
+    """True when the whole body is one JSON object. An object that repeats a key is ambiguous and
+    counts as unreadable.
+
+    The JSON parser ignores text after the first value, so the body is parsed as the first of two
+    array elements; the second, the body's hash, is only found when nothing else stands between.
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    mark = F.xxhash64(b)
+    pair = F.try_parse_json(F.concat(F.lit("["), b, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.coalesce(b.rlike(r"^[ \t\r\n]*\{")
+                      & (F.try_variant_get(pair, "$[1]", "long") == mark), F.lit(False))
+
+
+def grade_array(body="body") -> Column:
+    """The array ``grades`` of a usable body as JSON text; null when missing or not an array."""
+    b = F.col(body) if isinstance(body, str) else body
+    items = F.try_variant_get(F.try_parse_json(b), "$.grades", "array<variant>")
+    return F.when(body_ok(b) & items.isNotNull(), F.get_json_object(b, "$.grades"))
 
 
 def json_field(name: str, body="body") -> Column:
@@ -80,7 +96,8 @@ def with_fields(requests: DataFrame, names: list[str]) -> DataFrame:
     if "body_ok" in requests.columns and all(n in requests.columns for n in names):
         return requests
     out = requests.withColumn("body_ok", body_ok("body"))
-    return out.withColumns({n: json_field(n) for n in names})
+    return out.withColumns({n: F.when(F.col("body_ok"), F.get_json_object("body", f"$.{n}"))
+                            for n in names})
 
 
 def ingest_api_requests(requests: DataFrame) -> DataFrame:
@@ -91,7 +108,6 @@ def ingest_api_requests(requests: DataFrame) -> DataFrame:
     fields = with_fields(requests, ["student_id", "semester", "course_id", "staff_id"])
     course_from_path = F.regexp_extract("path", DELETE_COURSE_PATH, 1)
     user_from_path = F.regexp_extract("path", DELETE_USER_PATH, 1)
-    grades = F.get_json_object("body", "$.grades")
     return fields.select(
         "seq", "received_at", "kind", "body_ok", "student_id", "semester",
         F.when(F.col("kind") == "delete_course", course_from_path)
@@ -99,7 +115,7 @@ def ingest_api_requests(requests: DataFrame) -> DataFrame:
         "staff_id",
         F.when(F.col("kind") == "delete_user", user_from_path.try_cast("bigint"))
         .alias("target_user_id"),
-        F.when((F.col("kind") == "grades") & F.col("body_ok"), F.json_array_length(grades))
+        F.when(F.col("kind") == "grades", F.json_array_length(grade_array()))
         .cast("int").alias("grade_count"),
     )
 
@@ -111,13 +127,11 @@ def flatten_grade_submissions(requests: DataFrame) -> DataFrame:
     raw score texts and whether each score key was present. Elements that are not objects give
     null fields. Only bodies that are JSON objects with an array ``grades`` contribute.
     """
-    grades = F.get_json_object("body", "$.grades")
-    base = requests.where(body_ok("body")).select(
+    base = requests.select(
         "seq",
         F.get_json_object("body", "$.course_id").alias("course_id"),
         F.get_json_object("body", "$.semester").alias("semester"),
-        F.when(F.json_array_length(grades).isNotNull() & F.ltrim(grades).startswith("["),
-               F.from_json(grades, "array<string>")).alias("elements"),
+        F.from_json(grade_array(), "array<string>").alias("elements"),
     )
     flat = base.select("seq", "course_id", "semester",
                        F.posexplode("elements").alias("position", "element"))
