@@ -325,6 +325,7 @@ def delete_courses(requests, courses, offered, enrolled):
 
 
 def create_users(requests, max_user_id, usernames, role_ids, departments):
+    """role_ids: (role, student or staff id) of the existing profiles."""
     names = {u.lower() for u in usernames}
     ids = set(role_ids)
     out = {}
@@ -348,7 +349,7 @@ def create_users(requests, max_user_id, usernames, role_ids, departments):
         uname = _text(o["username"]).lower()
         if uname in names:
             out[seq] = ("duplicate_username", uid, rid)
-        elif rid is not None and rid in ids:
+        elif rid is not None and (role, rid) in ids:
             out[seq] = ("duplicate_key", uid, rid)
         elif role != "admin" and _text(o.get("dept_id")) not in departments:
             out[seq] = ("invalid_reference", uid, rid)
@@ -356,7 +357,7 @@ def create_users(requests, max_user_id, usernames, role_ids, departments):
             out[seq] = ("created", uid, rid)
             names.add(uname)
             if rid is not None:
-                ids.add(rid)
+                ids.add((role, rid))
     return out
 
 
@@ -381,7 +382,7 @@ def delete_users(requests, accounts, enrolled_students, offering_teachers, activ
             out[seq] = "has_offerings"
         elif role == "admin" and admins <= 1:
             out[seq] = "last_admin"
-        elif uid in active_users or (role == "teacher" and uid in named_teachers):
+        elif uid in active_users or uid in named_teachers:
             out[seq] = "has_dependents"
         else:
             out[seq] = "deleted"

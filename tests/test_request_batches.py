@@ -146,7 +146,8 @@ def test_account_requests(spark, scale):
     expected = M.create_users(
         create, q(root, "SELECT max(user_id) FROM login_info")[0][0],
         ids(root, "SELECT username FROM login_info"),
-        ids(root, "SELECT student_id FROM student UNION SELECT staff_id FROM teacher"),
+        set(q(root, "SELECT 'student', student_id FROM student "
+                    "UNION SELECT 'teacher', staff_id FROM teacher")),
         ids(root, "SELECT dept_id FROM department"))
     got = {r.seq: (r.outcome, r.user_id, r.role_id)
            for r in changes.create_users(spark, root, out=out_dir()).collect()}
