@@ -68,9 +68,8 @@ def _key_expr(part: str) -> tuple[Column, str]:
 def check_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Key values held by two or more distinct rows: ``table, key_columns, key_value, rows``.
 
-    A cheap map-side count per key value finds the candidates (values seen more than once,
-    exact copies included); only the rows of those values are then de-duplicated and counted.
-    Keys with a null part are not reported.
+    Only the key and two 64-bit hashes of the row are shuffled; copies of a row fall together
+    before that. Keys with a null part are not reported.
     """
     parts = []
     for name, df in tables.items():
@@ -78,14 +77,15 @@ def check_keys(tables: dict[str, DataFrame]) -> DataFrame:
             continue
         for key in KEYS.get(name, []):
             exprs = [_key_expr(p) for p in key]
+            # Hashes skip nulls, so where they stand is hashed too.
+            nulls = F.array(*[F.col(c).isNull() for c in df.columns])
             keyed = df.select(*[e.alias(f"_k{i}") for i, (e, _) in enumerate(exprs)],
-                              *df.columns)
+                              F.xxhash64(*df.columns, nulls).alias("_a"),
+                              F.xxhash64(nulls, *df.columns).alias("_b"))
             kcols = [f"_k{i}" for i in range(len(exprs))]
             non_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in kcols])
             keyed = keyed.where(non_null)
-            repeated = keyed.groupBy(*kcols).count().where(F.col("count") > 1).drop("count")
-            counted = (keyed.join(repeated, kcols, "left_semi").distinct()
-                       .groupBy(*kcols).agg(F.count("*").alias("rows"))
+            counted = (keyed.groupBy(*kcols).agg(F.count_distinct("_a", "_b").alias("rows"))
                        .where(F.col("rows") > 1))
             parts.append(counted.select(
                 F.lit(name).alias("table"),
@@ -102,9 +102,11 @@ def check_references(tables: dict[str, DataFrame]) -> DataFrame:
         if child not in tables or parent not in tables:
             continue
         df = tables[child]
-        parents = tables[parent].select(F.col(parent_column).alias(column)).distinct()
-        orphans = (df.where(F.col(column).isNotNull()).join(parents, column, "left_anti")
-                   .select(*df.columns).distinct())
+        parents = tables[parent].select(F.col(parent_column).alias(column))
+        # Only distinct values meet the parents; the few without one then find their rows.
+        missing = (df.select(column).where(F.col(column).isNotNull()).distinct()
+                   .join(parents, column, "left_anti"))
+        orphans = df.join(missing, column, "left_semi").select(*df.columns).distinct()
         parts.append(orphans.select(F.lit(child).alias("table"),
                                     F.col(df.columns[0]).cast("string").alias("row_key"),
                                     F.lit(column).alias("column"),

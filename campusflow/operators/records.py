@@ -35,15 +35,11 @@ def enrolments(course_selection: DataFrame, columns: list[str] | None = None) ->
 def latest_scores(score_record: DataFrame) -> DataFrame:
     """One row per ``course_selection_id``: the score row with the greatest id.
 
-    ``max_by`` aggregates map-side first, so repeated score rows never gather in one task.
+    One ``max_by`` per column keeps this a hash aggregate, which a struct of them would not.
     """
-    row = F.struct("id", "usual_score", "final_score", "total_score")
+    parts = ["usual_score", "final_score", "total_score"]
     return (score_record.groupBy("course_selection_id")
-            .agg(F.max_by(row, "id").alias("s"))
-            .select("course_selection_id", F.col("s.id").alias("score_id"),
-                    F.col("s.usual_score").alias("usual_score"),
-                    F.col("s.final_score").alias("final_score"),
-                    F.col("s.total_score").alias("total_score")))
+            .agg(F.max("id").alias("score_id"), *[F.max_by(p, "id").alias(p) for p in parts]))
 
 
 def with_scores(enrolment_rows: DataFrame, score_record: DataFrame,
