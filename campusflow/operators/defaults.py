@@ -13,7 +13,7 @@ def apply_defaults(table: str, rows: DataFrame, now, previous: DataFrame | None
                    key: list[str] | None = None) -> DataFrame:
     """Complete ``rows`` to the table's declared columns.
 
-    Omitted columns take the DDL default (or null); insert stamps get ``now`` when missing.
+    Omitted columns take the DDL default (or null), while given nulls stay; insert stamps get ``now`` when missing.
     With ``previous`` and ``key``, update stamps are set to ``now`` on rows that differ from
     their previous version (compared null-safely) and kept on rows that do not.
     """
@@ -24,8 +24,6 @@ def apply_defaults(table: str, rows: DataFrame, now, previous: DataFrame | None
     for field in schema.fields:
         if field.name in rows.columns:
             c = F.col(field.name)
-            if field.name in defaults:
-                c = F.coalesce(c, F.lit(defaults[field.name]).cast(field.dataType))
             if field.name in STAMPED_ON_INSERT.get(table, []):
                 c = F.coalesce(c, stamp)
         elif field.name in defaults:

@@ -64,7 +64,9 @@ def test_role_ids_and_defaults(spark):
                                  "student_id string, user_id long, name string, sex string, "
                                  "dept_id string")
     filled = defaults.apply_defaults("student", rows, now).collect()[0]
-    assert (filled.sex, filled.date_of_birth, filled.status) == ("M", date(2000, 1, 1), "active")
+    assert (filled.sex, filled.date_of_birth, filled.status) == (None, date(2000, 1, 1), "active")
+    filled = defaults.apply_defaults("student", rows.drop("sex"), now).collect()[0]
+    assert filled.sex == "M"
     old = spark.createDataFrame([(1, "a", "student", now, now)],
                                 "user_id long, username string, role string, "
                                 "created_at timestamp_ntz, updated_at timestamp_ntz")
