@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.operators.records import (departments, enrolments, filter_eq, with_scores)
+from campusflow.sources.requests import with_fields
 
 SCORES = ["usual_score", "final_score", "total_score"]
 
@@ -156,3 +157,22 @@ def resolve_identity(login_info: DataFrame, student: DataFrame, teacher: DataFra
             .when(role == "admin", F.lit("Administrator")))
     return joined.select("user_id", "username", "role", role_id.alias("role_id"),
                          name.alias("name"))
+
+
+def login_attempts(requests: DataFrame, login_info: DataFrame, student: DataFrame,
+                   teacher: DataFrame) -> DataFrame:
+    """Every login request with the identity of the account that it names.
+
+    ``outcome`` is bad_request (the body is not a JSON object), unknown_user or found. Usernames
+    compare ignoring case; of several such accounts the one with the smallest id counts.
+    """
+    owners = login_info.groupBy(F.lower("username").alias("_name")).agg(
+        F.min("user_id").alias("user_id"))
+    accounts = resolve_identity(login_info, student, teacher).drop("username").join(
+        owners, "user_id")
+    attempts = with_fields(requests.drop("user_id"), ["username"]).withColumn(
+        "_name", F.lower("username"))
+    outcome = (F.when(~F.col("body_ok"), "bad_request")
+               .when(F.col("user_id").isNull(), "unknown_user").otherwise("found"))
+    return attempts.join(accounts, "_name", "left").select(
+        "seq", "received_at", outcome.alias("outcome"), "user_id", "role", "role_id", "name")

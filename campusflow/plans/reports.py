@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.operators import (activity, catalog, demand, derive, grading, quality,
-                                  semesters, statistics, timetable, views)
+from campusflow.operators import (activity, catalog, demand, derive, grading, homework,
+                                  quality, semesters, statistics, timetable, views)
 from campusflow.operators.merge import assign_ids, max_value
 from campusflow.session import new_output_dir
 from campusflow.sources import requests as requests_source
@@ -443,3 +443,17 @@ def teacher_grade_drift(spark: SparkSession, root: str) -> DataFrame:
     """A teacher's mean total against the whole course's mean."""
     t = Tables(spark, root)
     return statistics.teacher_grade_drift(t.course_selection, t.score_record)
+
+
+def login_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Every login request with the account it names, or why it names none."""
+    t = Tables(spark, root)
+    return views.login_attempts(requests_source.read_requests(spark, root, ["login"]),
+                                t.login_info, t.student, t.teacher)
+
+
+def homework_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Per course and semester, the share of late homework and how totals differ with it."""
+    t = Tables(spark, root)
+    return homework.homework_lateness(t.homework_log, t.homework_deadline, t.course_selection,
+                                      t.score_record)

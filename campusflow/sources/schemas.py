@@ -41,6 +41,7 @@ SCHEMAS: dict[str, StructType] = {
     "homework_log": _schema(("id", L), ("course_selection_id", L), ("title", S),
                             ("description", S), ("submit_time", NTZ), ("score", SCORE),
                             ("attachment_url", S)),
+    "homework_deadline": _schema(("homework_id", L), ("due_time", NTZ)),
     "user_activity_log": _schema(("log_id", L), ("user_id", L), ("action", S),
                                  ("action_time", TS), ("ip_address", S), ("received_at", TS)),
     "api_requests": _schema(("seq", L), ("received_at", TS), ("user_id", L), ("method", S),
