@@ -1,11 +1,11 @@
-"""Homework hand-in times against their deadlines."""
+"""Homework and quiz results: hand-in times against deadlines, coursework against usual scores."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.operators.records import enrolments, with_scores
+from campusflow.operators.records import enrolments, latest_scores, with_scores
 
 
 def homework_lateness(homework_log: DataFrame, homework_deadline: DataFrame,
@@ -41,3 +41,27 @@ def homework_lateness(homework_log: DataFrame, homework_deadline: DataFrame,
                  mean(F.col("late") == 0).alias("avg_total_on_time"))
             .withColumn("total_effect", (F.col("avg_total_late") - F.col("avg_total_on_time"))
                         .cast("decimal(10,6)")))
+
+
+def coursework_results(homework_log: DataFrame, quiz_log: DataFrame, course_selection: DataFrame,
+                       score_record: DataFrame) -> DataFrame:
+    """Per enrolment with homework or quizzes: how many of each, their mean scores, and the usual
+    score that the teacher gave for coursework.
+
+    Each log is reduced to one row per enrolment before they meet, so neither multiplies the
+    other. Ungraded work counts but is left out of the mean; a mean of no scores is null.
+    """
+    def results(log: DataFrame, kind: str) -> DataFrame:
+        score = F.sum("score") / F.count("score")
+        return log.groupBy(F.col("course_selection_id").alias("id")).agg(
+            F.count("*").alias(f"{kind}_count"), score.cast("decimal(9,6)").alias(f"{kind}_avg"))
+
+    work = results(homework_log, "homework").join(results(quiz_log, "quiz"), "id", "full")
+    usual = latest_scores(score_record).select(F.col("course_selection_id").alias("id"),
+                                               "usual_score")
+    return (enrolments(course_selection, ["student_id", "semester", "course_id"])
+            .join(work, "id").join(usual, "id", "left")
+            .select(F.col("id").alias("course_selection_id"), "student_id", "semester",
+                    "course_id", F.coalesce("homework_count", F.lit(0)).alias("homework_count"),
+                    "homework_avg", F.coalesce("quiz_count", F.lit(0)).alias("quiz_count"),
+                    "quiz_avg", "usual_score"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campusflow.operators import admin, demand, enrolment, grades
 from campusflow.session import new_output_dir
@@ -79,6 +80,41 @@ def apply_grade_submissions(spark: SparkSession, root: str, out: str | None = No
     return grades.touched_scores(new_scores, writes)
 
 
+def apply_grade_recalculations(spark: SparkSession, root: str, out: str | None = None
+                               ) -> DataFrame:
+    """Apply grade submissions and recalculation requests together in seq order; writes the new
+    score table and returns one row per enrolment written to or recalculated.
+
+    A course's grades are applied in three steps: those submitted before its last recalculation,
+    the recalculation, and those after it.
+    """
+    t = Tables(spark, root)
+    out = out or new_output_dir(spark, "apply_grade_recalculations")
+    requests = write_and_read(spark, read_requests(spark, root, ["grades", "calculate"]),
+                              f"{out}/requests")
+    submissions = requests.where("kind = 'grades'")
+    flat = write_and_read(spark, flatten_grade_submissions(submissions), f"{out}/elements")
+    voids = write_and_read(spark, grades.void_submissions(submissions, flat), f"{out}/void")
+    last = write_and_read(spark, grades.recalculations(with_fields(
+        requests.where("kind = 'calculate'"), ["course_id", "semester"])), f"{out}/last")
+    timed = flat.join(last.drop("arrived"), ["course_id", "semester"], "left")
+    later = F.coalesce(F.col("seq") > F.col("recalculated"), F.lit(False))
+
+    def writes(some, name):
+        return write_and_read(spark, grades.score_writes(
+            some.drop("recalculated"), voids, t.course_selection, submissions), f"{out}/{name}")
+
+    before, after = writes(timed.where(~later), "before"), writes(timed.where(later), "after")
+    first = grades.apply_score_writes(t.score_record, before)
+    middle = write_and_read(spark, grades.recalculated_scores(first, t.course_selection, last),
+                            f"{out}/recalculated")
+    new_scores = write_and_read(spark, grades.apply_score_writes(middle.drop("covered"), after),
+                                f"{out}/score_record")
+    touched = [x.select("course_selection_id")
+               for x in (before, after, middle.where("covered"))]
+    return grades.touched_scores(new_scores, touched[0].union(touched[1]).union(touched[2]))
+
+
 def _decide(spark: SparkSession, root: str, job: str, kind: str, out: str | None, decide):
     out = out or new_output_dir(spark, job)
     requests = write_and_read(spark, read_requests(spark, root, [kind]), f"{out}/requests")

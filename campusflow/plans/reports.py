@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.operators import (activity, catalog, demand, derive, grading, homework,
+from campusflow.operators import (activity, catalog, cohorts, demand, derive, grading, homework,
                                   quality, semesters, statistics, timetable, views)
 from campusflow.operators.merge import assign_ids, max_value
 from campusflow.session import new_output_dir
@@ -457,3 +457,24 @@ def homework_lateness(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return homework.homework_lateness(t.homework_log, t.homework_deadline, t.course_selection,
                                       t.score_record)
+
+
+def coursework_results(spark: SparkSession, root: str) -> DataFrame:
+    """Every enrolment's homework and quiz results beside its usual score."""
+    t = Tables(spark, root)
+    return homework.coursework_results(t.homework_log, t.quiz_log, t.course_selection,
+                                       t.score_record)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per entry cohort and department, the students still enrolled in each later semester."""
+    t = Tables(spark, root)
+    return cohorts.cohort_retention(t.course_selection, t.student, t.semester)
+
+
+def course_recommendations(spark: SparkSession, root: str,
+                           semester: str = ENROLMENT_SEMESTER) -> DataFrame:
+    """Five courses of the coming semester for every active student, by what past takers share."""
+    t = Tables(spark, root)
+    return cohorts.course_recommendations(t.student, t.class_offering, t.course_selection,
+                                          semester)

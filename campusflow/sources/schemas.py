@@ -42,6 +42,8 @@ SCHEMAS: dict[str, StructType] = {
                             ("description", S), ("submit_time", NTZ), ("score", SCORE),
                             ("attachment_url", S)),
     "homework_deadline": _schema(("homework_id", L), ("due_time", NTZ)),
+    "quiz_log": _schema(("id", L), ("course_selection_id", L), ("quiz_name", S),
+                        ("quiz_date", NTZ), ("score", SCORE)),
     "user_activity_log": _schema(("log_id", L), ("user_id", L), ("action", S),
                                  ("action_time", TS), ("ip_address", S), ("received_at", TS)),
     "api_requests": _schema(("seq", L), ("received_at", TS), ("user_id", L), ("method", S),

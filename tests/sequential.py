@@ -125,8 +125,8 @@ def _blend(u, f):
                                                              rounding=ROUND_HALF_UP)
 
 
-def apply_grades(submissions, enrolments, scores):
-    """submissions: list of (seq, body); enrolments: list of (id, student_id, course_id,
+def apply_grades(submissions, enrolments, scores, recalculations=()):
+    """submissions and recalculations: lists of (seq, body); enrolments: list of (id, student_id, course_id,
     semester); scores: dict score_id -> [course_selection_id, usual, final, total] (Decimals).
     Applies in seq order; returns (scores, touched course_selection_ids, void seqs)."""
     target = {}
@@ -138,13 +138,23 @@ def apply_grades(submissions, enrolments, scores):
         rows_of.setdefault(row[0], []).append(sid)
     next_id = max(scores, default=0)
     touched, void = set(), set()
-    for seq, body in sorted(submissions):
+    course_of = {eid: (co, se) for eid, _, co, se in enrolments}
+    recalculating = {seq for seq, _ in recalculations}
+    for seq, body in sorted([*submissions, *recalculations]):
         try:
             obj = json.loads(body) if body is not None else None
         except (ValueError, TypeError):
             obj = None
         def text(v):
             return v if (v is None or isinstance(v, str)) else json.dumps(v)
+        if seq in recalculating:
+            asked = (text(obj.get("course_id")), text(obj.get("semester"))) \
+                if isinstance(obj, dict) else (None, None)
+            for row in scores.values():
+                if None not in asked and course_of.get(row[0]) == asked:
+                    row[3] = _blend(row[1], row[2])
+                    touched.add(row[0])
+            continue
         if (not isinstance(obj, dict) or obj.get("course_id") is None
                 or obj.get("semester") is None or not isinstance(obj.get("grades"), list)):
             void.add(seq)

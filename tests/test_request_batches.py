@@ -91,6 +91,40 @@ def test_grade_submissions(spark, scale):
     assert stamps and all(s is not None and s.year >= 2026 for s in stamps)
 
 
+@pytest.mark.parametrize("scale", [*SCALES, "made"])
+def test_grade_recalculations(spark, scale, tmp_path):
+    root = data_dir("odd" if scale == "made" else scale)
+    if scale == "made":
+        root = made_recalculations(root, str(tmp_path))
+    subs, calculations = ([(s, b) for s, _, b, _ in requests(root, "POST", f"/api/teacher/{p}")]
+                          for p in ("grades", "calculate-grades"))
+    enr = q(root, "SELECT DISTINCT id, student_id, course_id, semester FROM course_selection")
+    scores = {r[0]: list(r[1:]) for r in q(root, "SELECT id, course_selection_id, usual_score, "
+                                                 "final_score, total_score FROM score_record")}
+    scores, touched, _ = M.apply_grades(subs, enr, scores, calculations)
+    expected = {r[0]: tuple(r[1:]) for _, r in sorted(scores.items()) if r[0] in touched}
+    got = changes.apply_grade_recalculations(spark, root, out=out_dir()).collect()
+    assert len(got) == len(expected)
+    assert {r[0]: tuple(r)[1:] for r in got} == expected
+
+
+def made_recalculations(root, folder):
+    """The tables of ``root`` with made-up recalculations between its grade submissions: two of
+    each graded course, and some whose body is unusable."""
+    for name in ("course_selection", "score_record"):
+        os.symlink(f"{root}/{name}.parquet", f"{folder}/{name}.parquet")
+    con = duckdb.connect()
+    con.execute(f"""COPY (
+        WITH log AS (SELECT * REPLACE (seq * 3 AS seq) FROM '{root}/api_requests.parquet'),
+        graded AS (SELECT * FROM log WHERE path = '/api/teacher/grades')
+        SELECT * FROM log UNION ALL
+        SELECT DISTINCT seq + k, received_at, user_id, method, '/api/teacher/calculate-grades',
+               CASE WHEN seq % 7 = 0 THEN '[' || body || ']' ELSE body END
+        FROM graded, (VALUES (-1), (-401)) AS shift(k) WHERE seq % 2 = 0
+        ) TO '{folder}/api_requests.parquet'""")
+    return folder
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_teaching_requests(spark, scale):
     root = data_dir(scale)
