@@ -12,6 +12,30 @@ from pyspark.sql import functions as F
 # Number of order-key ranges ``assign_ids`` numbers independently. The offsets table has one
 # row per range, so it stays this small whatever the data volume.
 ID_RANGES = 1024
+# Rows worth a range of their own; fewer rows take fewer ranges.
+RANGE_ROWS = 100_000
+
+
+def range_bounds(rows: DataFrame, column: str, ranges: int = ID_RANGES,
+                 range_rows: int = RANGE_ROWS) -> list | None:
+    """The upper bounds, but for the last, of ranges of ``column`` that hold about equally many
+    rows, however its values are spread; None if there are no values."""
+    shares = [i / ranges for i in range(1, ranges)]
+    n, cuts = rows.agg(F.count(column), F.percentile_approx(column, shares or [0.5],
+                                                            10 * ranges)).first()
+    if not n:
+        return None
+    used = min(ranges, -(-n // range_rows))
+    return sorted({cuts[i * ranges // used - 1] for i in range(1, used)})
+
+
+def range_of(column: Column, bounds: list, first: int = 0) -> Column:
+    """The number of the range that a value falls in, by halving the bounds."""
+    if not bounds:
+        return F.lit(first)
+    middle = len(bounds) // 2
+    return F.when(column <= bounds[middle], range_of(column, bounds[:middle], first)) \
+        .otherwise(range_of(column, bounds[middle + 1:], first + middle + 1))
 
 
 def assign_ids(rows: DataFrame, order_col: str, base, id_col: str = "new_id",
@@ -21,22 +45,20 @@ def assign_ids(rows: DataFrame, order_col: str, base, id_col: str = "new_id",
     with equal values are ordered by the ``tiebreak`` columns, which must make the order
     total for the ids to be repeatable.
 
-    No global window over the rows: the key span (its minimum and maximum, fetched as two
-    values) is cut into at most ``ranges`` equal ranges, each range is numbered on its own with
+    No global window over the rows: they are cut into at most ``ranges`` key ranges of about
+    equally many rows (see ``range_bounds``), each range is numbered on its own with
     ``row_number`` and shifted by the number of rows in the ranges before it. Only the
     per-range counts (at most ``ranges`` rows) meet in one task and are broadcast. ``base`` is
     a number or a one-row, one-column DataFrame (such as ``max_value``), whose value is
     fetched.
     """
-    lo, hi = rows.agg(F.min(order_col), F.max(order_col)).first()
+    bounds = range_bounds(rows, order_col, ranges)
     if isinstance(base, DataFrame):
         base = base.first()[0]
     base = int(base or 0)
-    if lo is None:
+    if bounds is None:
         return rows.withColumn(id_col, F.lit(None).cast("bigint"))
-    width = max(1, (int(hi) - int(lo)) // ranges + 1)
-    bucket = F.floor((F.col(order_col) - F.lit(int(lo))) / F.lit(width))
-    keyed = rows.withColumn("_bucket", bucket)
+    keyed = rows.withColumn("_bucket", range_of(F.col(order_col), bounds))
     counts = keyed.groupBy("_bucket").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0))

@@ -32,10 +32,12 @@ def apply_enrolments(spark: SparkSession, root: str, start: datetime = ENROLMENT
     out = out or new_output_dir(spark, "apply_enrolments")
     requests = write_and_read(spark, with_fields(read_requests(spark, root, ["enrol"]), FIELDS),
                               f"{out}/requests")
+    enrolled = write_and_read(spark, enrolment.requested(
+        t.course_selection, requests, enrolment.GROUP), f"{out}/enrolled")
     labelled = write_and_read(spark, enrolment.label_enrolment_requests(
-        requests, t.course_selection, t.student, t.semester, t.course, t.teacher, start),
+        requests, enrolled, t.student, t.semester, t.course, t.teacher, start),
         f"{out}/labelled")
-    decisions = write_and_read(spark, enrolment.decide_enrolments(labelled, t.course_selection),
+    decisions = write_and_read(spark, enrolment.decide_enrolments(labelled, enrolled),
                                f"{out}/decided")
     stored = write_and_read(spark, enrolment.number_enrolments(decisions, t.course_selection),
                             f"{out}/decisions")
