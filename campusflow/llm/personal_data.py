@@ -244,16 +244,22 @@ def find_spans(text: str, weights: Weights) -> list[dict]:
 
 
 def training_texts(docs: DataFrame, text: str = "text", rows: int = SAMPLE_ROWS) -> list[str]:
-    """The lines with digits or at signs of at most ``rows`` texts, picked by fingerprint.
+    """The lines with digits or at signs of at most ``rows`` different texts: those with the least
+    fingerprints.
 
     Of each text up to 20 lines are taken, and of each line 2,000 characters.
     """
     clue = "[0-9]{3}|@"
-    lines = F.slice(F.filter(F.split(text, "\n"), lambda x: x.rlike(clue)), 1, 20)
-    picked = docs.where(F.col(text).rlike(clue)).select(
-        F.xxhash64(text).alias("_order"),
-        F.array_join(F.transform(lines, lambda x: F.substring(x, 1, 2000)), "\n").alias("_text")
-    ).orderBy("_order", "_text").limit(rows)
+    lines = F.slice(F.filter(F.split("_text", "\n"), lambda x: x.rlike(clue)), 1, 20)
+    keyed = docs.where(F.col(text).rlike(clue)).select(
+        F.xxhash64(text).alias("_order"), F.col(text).alias("_text"))
+    # Fingerprints spread evenly, so a share of their range holds about twice the texts needed
+    # and only these are gathered, however large the corpus.
+    texts = keyed.agg(F.approx_count_distinct("_order")).first()[0]
+    last = 2**64 // max(1, texts // (2 * rows)) - 2**63 - 1
+    picked = keyed.where(F.col("_order") <= last).select(
+        "_order", F.array_join(F.transform(lines, lambda x: F.substring(x, 1, 2000)), "\n")
+        .alias("_text")).dropDuplicates(["_order"]).orderBy("_order").limit(rows)
     return [r["_text"] for r in picked.collect()]
 
 
