@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.llm.storage import store
@@ -160,12 +160,25 @@ def _entropy(values: DataFrame) -> DataFrame:
         .otherwise(1.0).alias("entropy"))
 
 
+def _different_pages(parsed: DataFrame) -> DataFrame:
+    """(host, blocks, layouts) of each different content of a host, texts as fingerprints.
+
+    Copies of a page repeat its own text and do not show that it belongs to the frame.
+    """
+    def nodes(items: str, value: str) -> Column:
+        return F.transform(f"page.{items}", lambda n: F.struct(
+            n["path"].alias("path"), F.xxhash64(n[value]).alias("value"))).alias(items)
+
+    return parsed.select("host", F.xxhash64("page").alias("content"), nodes("blocks", "text"),
+                         nodes("layouts", "children")) \
+        .dropDuplicates(["host", "content"]).drop("content")
+
+
 def site_style_tree(parsed: DataFrame) -> DataFrame:
-    """(host, path, importance) of the nodes with text, over all pages of each host."""
-    blocks = parsed.select("host", F.inline("page.blocks")).select(
-        "host", "path", F.xxhash64("text").alias("value"))
-    layouts = parsed.select("host", F.inline("page.layouts")).select(
-        "host", "path", F.xxhash64("children").alias("value"))
+    """(host, path, importance) of the nodes with text, over all different pages of each host."""
+    pages = _different_pages(parsed)
+    blocks = pages.select("host", F.inline("blocks"))
+    layouts = pages.select("host", F.inline("layouts"))
     parent = F.regexp_replace("path", "/[^/]*$", "")
     return _entropy(blocks).withColumn("parent", parent).join(
         _entropy(layouts).select("host", F.col("path").alias("parent"),
