@@ -17,10 +17,12 @@ MIN_LENGTH = 16
 TRAINING_ROWS = 20_000
 TREES, TREE_DEPTH = 20, 6
 
-_CHAR = "[A-Za-z0-9+/_=-]"
-_VALUE = f"(?<!{_CHAR})(?=[A-Za-z+/_=-]*[0-9]){_CHAR}{{{MIN_LENGTH},}}+"
+_CHAR = "[A-Za-z0-9+/_-]"
+# "=" only pads the end of a value; elsewhere it stands between a name and its value.
+_VALUE = (f"(?<!{_CHAR})(?=[A-Za-z+/_-]*[0-9]){_CHAR}{{{MIN_LENGTH},}}+"
+          "(?:={1,2}+(?![A-Za-z0-9+/_=-]))?")
 # A candidate with the word before it, what joins them, and the word after it.
-_FINDING = (rf"""[^\s"'=:]{{0,30}}[\s"'=:]{{0,6}}{_VALUE}"""
+_FINDING = (rf"""[^\s"'=:?&]{{0,30}}[\s"'=:]{{0,6}}{_VALUE}"""
             rf"""(?:[\s"',;]{{1,3}}[A-Za-z]{{1,12}}(?!{_CHAR}|[\s"']{{0,3}}[=:]))?""")
 
 # Common words whose presence speaks against a random value.
@@ -57,7 +59,7 @@ def candidates(docs: DataFrame, doc_id: str, text: str, path: str | None) -> Dat
     value = F.regexp_extract("found", _VALUE, 0)
     return found.select(
         "doc_id", "text_key", F.coalesce("path", F.lit("")).alias("path"), value.alias("value"),
-        F.lower(F.regexp_extract("found", r"""^([^\s"'=:]*)""", 1)).alias("before"),
+        F.lower(F.regexp_extract("found", r"""^([^\s"'=:?&]*)""", 1)).alias("before"),
         F.regexp_extract("found", rf"""([\s"'=:]*){_VALUE}""", 1).alias("between"),
         F.lower(F.regexp_extract("found", r"([A-Za-z]+)$", 1)).alias("after"))
 
