@@ -3,8 +3,9 @@
 The pages of one host are merged into a tree of element paths. A node whose content or layout
 differs from page to page carries the pages' own text; one that is alike everywhere is part of
 the site's frame. The entropy over the host's pages measures that, and branches of low
-importance are removed. Elements that say what they are come first: menus, forms, scripts,
-adverts and comments never count, and where a page marks its article, that is its main text.
+importance are removed, and so are texts that most pages of the host repeat. Elements that say
+what they are come first: menus, forms, scripts, adverts and comments do not count, and where a
+page marks its article, the main text is in there.
 """
 
 from __future__ import annotations
@@ -18,11 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.llm.storage import store
+from campusflow.operators.joins import join_small_side
 
 # Branches below this importance (0 alike on all pages, 1 different on each) are removed.
 MIN_IMPORTANCE = 0.5
 # How much of a node's importance its content has; the layout of its parent has the rest.
 CONTENT_SHARE = 0.8
+# A text in the same place on more than this share of a host's pages, and on so many at least, is
+# part of the frame even if its neighbours are not.
+REPEATED_SHARE, REPEATED_PAGES = 0.5, 3
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp "
@@ -169,14 +174,14 @@ def _different_pages(parsed: DataFrame) -> DataFrame:
         return F.transform(f"page.{items}", lambda n: F.struct(
             n["path"].alias("path"), F.xxhash64(n[value]).alias("value"))).alias(items)
 
-    return parsed.select("host", F.xxhash64("page").alias("content"), nodes("blocks", "text"),
+    return parsed.select("host", F.xxhash64("page").alias("content"),
+                         F.array_distinct(nodes("blocks", "text")).alias("blocks"),
                          nodes("layouts", "children")) \
         .dropDuplicates(["host", "content"]).drop("content")
 
 
-def site_style_tree(parsed: DataFrame) -> DataFrame:
+def site_style_tree(pages: DataFrame) -> DataFrame:
     """(host, path, importance) of the nodes with text, over all different pages of each host."""
-    pages = _different_pages(parsed)
     blocks = pages.select("host", F.inline("blocks"))
     layouts = pages.select("host", F.inline("layouts"))
     parent = F.regexp_replace("path", "/[^/]*$", "")
@@ -188,6 +193,23 @@ def site_style_tree(parsed: DataFrame) -> DataFrame:
                          * F.coalesce("layout", "entropy")).alias("importance"))
 
 
+def site_frames(parsed: DataFrame, min_importance: float) -> DataFrame:
+    """(host, frame): fingerprints of the paths, and of texts at a path, that are its frame.
+
+    The title of an article belongs to it, even if several articles share it.
+    """
+    pages = _different_pages(parsed)
+    title = F.col("path").rlike(r"/(?:article|main)(?:[./].*)?/h1(?:\.[^/]*)?$")
+    paths = site_style_tree(pages).where((F.col("importance") < min_importance) & ~title)
+    texts = pages.select("host", F.inline("blocks")).where(~title).groupBy("host", "path", "value").agg(
+        F.count("*").alias("n")).where(F.col("n") >= REPEATED_PAGES).join(
+        pages.groupBy("host").agg(F.count("*").alias("n_pages")), "host").where(
+        F.col("n") > REPEATED_SHARE * F.col("n_pages"))
+    return paths.select("host", F.xxhash64("path").alias("node")).unionByName(
+        texts.select("host", F.xxhash64("path", "value").alias("node"))) \
+        .groupBy("host").agg(F.collect_set("node").alias("frame"))
+
+
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", out: str = "text",
                       min_importance: float = MIN_IMPORTANCE) -> DataFrame:
     """Replace ``html`` by ``out``, the page's main text; other columns stay.
@@ -198,19 +220,23 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", ou
     """
     host = F.coalesce(F.regexp_extract(F.lower(url), r"^[a-z]+://(?:[^/@]*@)?([^/:?#]*)", 1),
                       F.lit(""))
-    parsed = store(pages.withColumns({"_page": F.arrow_udf(_parse, PAGE)(html), "_host": host,
-                                      "_key": F.xxhash64(url, html)}).drop(html))
-    tree = site_style_tree(parsed.select(F.col("_host").alias("host"),
-                                         F.col("_page").alias("page")))
-    # Only pages that mark no article need the tree.
-    unmarked = parsed.where("not _page.marked").select(
-        "_key", F.col("_host").alias("host"), F.explode("_page.blocks.path").alias("path"))
-    frame = unmarked.distinct().join(tree.where(F.col("importance") < min_importance),
-                                     ["host", "path"]) \
-        .groupBy("_key").agg(F.collect_set("path").alias("_frame"))
-    kept = F.filter("_page.blocks",
-                    lambda b: ~F.coalesce(F.array_contains("_frame", b["path"]), F.lit(False)))
-    text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")
-    marked = parsed.where("_page.marked").withColumn("_frame", F.lit(None).cast("array<string>"))
-    rest = parsed.where("not _page.marked").join(frame, "_key", "left")
-    return marked.unionByName(rest).withColumn(out, text).drop("_page", "_host", "_key", "_frame")
+    parsed = store(pages.withColumns({"_page": F.arrow_udf(_parse, PAGE)(html), "_host": host})
+                   .drop(html))
+    frames = store(site_frames(parsed.select(F.col("_host").alias("host"),
+                                             F.col("_page").alias("page")), min_importance)
+                   .select(F.col("host").alias("_host"), F.col("frame").alias("_frame")))
+
+    def in_frame(block: Column) -> Column:
+        return (F.array_contains("_frame", F.xxhash64(block["path"]))
+                | F.array_contains("_frame", F.xxhash64(block["path"], F.xxhash64(block["text"]))))
+
+    def joined(blocks: Column) -> Column:
+        return F.array_join(F.transform(blocks, lambda b: b["text"]), "\n\n")
+
+    whole = joined(F.col("_page.blocks"))
+    own = joined(F.filter("_page.blocks", lambda b: ~in_frame(b)))
+    # Where most of a marked article seems to be frame, its host has edited copies of it.
+    copied = F.col("_page.marked") & (2 * F.length(own) < F.length(whole))
+    text = F.when(F.col("_frame").isNull() | copied, whole).otherwise(own)
+    return join_small_side(parsed, frames, ["_host"], "left").withColumn(out, text) \
+        .drop("_page", "_host", "_frame")
