@@ -11,6 +11,7 @@ page marks its article, the main text is in there.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -33,15 +34,22 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp "
              "small span strike strong sub sup time tt u var wbr td th img".split())
 # Elements that never hold main text.
-FRAME = set("head script style noscript template nav footer aside form button select textarea "
+FRAME = set("head script style noscript template nav footer aside button select textarea "
             "iframe object svg canvas dialog menu".split())
 ARTICLE = {"article", "main"}
 FRAME_ROLE = set("navigation banner contentinfo complementary search dialog alert menu "
                  "form".split())
-_FRAME_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|"
-    r"breadcrumbs?|sidebar|footer|header|masthead|cookies?|consent|gdpr|notice|popup|modal|"
-    r"newsletter|subscribe|related|share|sharing|social|comments?|disqus)(?:$|[\s_-])")
+_FRAME_WORD = (r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|"
+               r"breadcrumbs?|sidebar|footer|header|masthead|cookies?|consent|gdpr|notice|popup|"
+               r"modal|newsletter|subscribe|related|share|sharing|social|comments?|disqus)")
+_PART_WORD = (r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|mobile|bar|box|"
+              r"block|body|list|item|links?|icons?|buttons?|form|section|area|widget|wrapper|"
+              r"container|inner|slot|unit|signup|overlay|text|posts?|articles?|\d+)")
+# A class name counts as a whole: "site-footer" is a frame, "has-sidebar" and "entry-header" not.
+_FRAME_NAME = re.compile(rf"(?:^|\s)(?:{_PART_WORD}[_-]+)*{_FRAME_WORD}"
+                         rf"(?:[_-]+(?:{_FRAME_WORD}|{_PART_WORD}))*(?:$|\s)")
+# Lists of other texts, which can be longer than the page's own.
+_OTHER_TEXTS = re.compile(r"(?:^|[\s_-])(?:related|comments?|disqus)(?:$|[\s_-])")
 # An open element of the first set ends where one of the second starts.
 _ENDED_BY = {"p": set("address article aside blockquote details div dl fieldset footer form h1 "
                       "h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()),
@@ -59,14 +67,22 @@ _PAGE = pa.struct([
 
 
 class PageParser(HTMLParser):
-    """Reads one page into text blocks with their element paths, leaving out its frame."""
+    """Reads one page into text blocks with their element paths, leaving out its frame.
+
+    A form, or an element named like a frame, is a wrapper of the page and not its frame if it
+    holds the ``main`` element or most of the page's text.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # Open elements: tag, path, whether in the frame, whether in an article, child tags.
-        self.open: list[tuple[str, str, bool, bool, list[str]]] = [("", "", False, False, [])]
-        self.blocks: list[tuple[str, str, bool]] = []
-        self.layouts: list[tuple[str, str]] = []
+        # Open elements: tag, path, whether in the frame, whether in an article, child tags, and
+        # the numbers of the possible frames around the content.
+        self.open: list[tuple[str, str, bool, bool, list[str], tuple[int, ...]]] = [
+            ("", "", False, False, [], ())]
+        self.blocks: list[tuple[str, str, bool, tuple[int, ...]]] = []
+        self.layouts: list[tuple[str, str, tuple[int, ...]]] = []
+        self.n_possible = 0
+        self.wrappers: set[int] = set()
         self.text: list[str] = []
 
     def updatepos(self, i: int, j: int) -> int:
@@ -78,15 +94,15 @@ class PageParser(HTMLParser):
         self.text = []
         if words:
             holder = next(x for x in reversed(self.open) if x[0] not in INLINE)
-            self.blocks.append((holder[1], " ".join(words), holder[3]))
+            self.blocks.append((holder[1], " ".join(words), holder[3], holder[5]))
 
     def _close(self, depth: int) -> None:
         """Close the elements from the given depth on."""
         if any(x[0] not in INLINE for x in self.open[depth:]):
             self._end_block()
-        for tag, path, frame, _, children in self.open[depth:]:
+        for tag, path, frame, _, children, possible in self.open[depth:]:
             if not frame and children and tag not in INLINE:
-                self.layouts.append((path, " ".join(children)))
+                self.layouts.append((path, " ".join(children), possible))
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -103,18 +119,25 @@ class PageParser(HTMLParser):
             if tag == "hr":
                 self._end_block()
             return
-        _, path, frame, article, children = self.open[-1]
+        _, path, frame, article, children, possible = self.open[-1]
         if tag not in INLINE:
             self._end_block()
             if children[-1:] != [tag]:
                 children.append(tag)
-        named = {k: v or "" for k, v in attrs}
-        label = f"{named.get('class', '')} {named.get('id', '')}".strip().lower()
-        frame = (frame or tag in FRAME or (tag == "header" and not article)
-                 or named.get("role", "").lower() in FRAME_ROLE or "hidden" in named
+        given = {k: v or "" for k, v in attrs}
+        label = f"{given.get('class', '')} {given.get('id', '')}".strip().lower()
+        named = (given.get("role", "").lower() in FRAME_ROLE
                  or tag not in ("html", "body") and bool(_FRAME_NAME.search(label)))
+        may_wrap = tag not in INLINE and not article and not _OTHER_TEXTS.search(label)
+        frame = (frame or tag in FRAME or (tag == "header" and not article)
+                 or "hidden" in given or named and not may_wrap)
+        if not frame and tag == "main":
+            self.wrappers.update(possible)
+        if not frame and (named or tag == "form"):
+            self.n_possible += 1
+            possible = (*possible, self.n_possible)
         self.open.append((tag, f"{path}/{tag}{'.' + label if label else ''}", frame,
-                          article or tag in ARTICLE, []))
+                          article or tag in ARTICLE, [], possible))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "p" and not any(x[0] == "p" for x in self.open):
@@ -134,11 +157,18 @@ class PageParser(HTMLParser):
         self.close()
         self._close(1)
         self._end_block()
-        marked = any(article for _, _, article in self.blocks)
+        inside: Counter[int] = Counter()
+        for _, text, _, possible in self.blocks:
+            inside.update(dict.fromkeys(possible, len(text)))
+        half = sum(len(text) for _, text, _, _ in self.blocks) / 2
+        wrappers = self.wrappers | {k for k, n in inside.items() if n > half}
+        blocks = [b for b in self.blocks if wrappers.issuperset(b[3])]
+        marked = any(article for _, _, article, _ in blocks)
         return {"marked": marked,
-                "blocks": [{"path": p, "text": t} for p, t, article in self.blocks
+                "blocks": [{"path": p, "text": t} for p, t, article, _ in blocks
                            if article or not marked],
-                "layouts": [{"path": p, "children": c} for p, c in self.layouts]}
+                "layouts": [{"path": p, "children": c} for p, c, possible in self.layouts
+                            if wrappers.issuperset(possible)]}
 
 
 def parse_page(html: str) -> dict:
