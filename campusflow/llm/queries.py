@@ -9,10 +9,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm import (decontaminate, language_model, licenses, main_text, near_duplicates,
-                            personal_data, piece_tokenizer, quality, repeats, secret_scan)
+from campusflow.llm import (byte_tokenizer, decontaminate, language_model, licenses, main_text,
+                            near_duplicates, personal_data, phrases, piece_tokenizer, quality,
+                            repeats, secret_scan, target_sampling)
 
 TOKENIZER = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_multi_50k.tiktoken"
 
 
 def tokenizer_model(folder: str | None = None) -> bytes:
@@ -123,3 +125,26 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how well the rest of the corpus predicts its words."""
     return language_model.score_documents(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def byte_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, digests of its byte-level token ids and of the bytes they decode to."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER), "rb") as file:
+        ranks = file.read()
+    coded = byte_tokenizer.encode(docs, ranks)
+    coded = byte_tokenizer.pack(byte_tokenizer.decode(coded, ranks))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2("packed", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def target_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how much it looks like the benchmark, and its rank if it is drawn."""
+    return target_sampling.resample(spark.read.parquet(f"{root}/documents.parquet"),
+                                    spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Per language, the two- and three-word phrases whose words belong together most."""
+    return phrases.collocations(spark.read.parquet(f"{root}/documents.parquet"))
