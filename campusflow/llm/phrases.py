@@ -22,8 +22,13 @@ from campusflow.llm.words import WordTable, byte_class, word_tables
 # Marks that end a piece of text; no phrase crosses them.
 ENDS = byte_class(b".,;:!?\n\x0b\x0c\r")
 PHRASE_WORD = ~(ENDS | byte_class(b" \t"))
-# Text whose runs of words are counted in one filter.
-BLOCK_BYTES = 12 << 20
+# Text whose runs of words are counted in one filter, and the most ranges a filter is cut into at
+# once.
+BLOCK_BYTES = 6 << 20
+FAN = 8192
+# Frequent words are marked in this many bits, whatever their number.
+MARK_BITS = 27
+MARKS_PER_ROW = 1 << 19
 NO_LANGUAGE = "und"
 
 
@@ -88,29 +93,58 @@ def vocabulary(docs: DataFrame) -> tuple[DataFrame, int]:
         seed += 2
 
 
-def count_runs(docs: DataFrame, seed: int, longest: int, least: int,
-               block_bytes: int = BLOCK_BYTES, fan: int = 1024) -> DataFrame:
-    """(ids, n) of all runs of 2 to ``longest`` words found ``least`` times or more."""
+def _place(ids: np.ndarray) -> np.ndarray:
+    return (ids.view(np.uint64) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+
+
+def mark_words(words: DataFrame) -> np.ndarray:
+    """A bit map of 16 MB in which the place of every word's id is marked."""
+
+    def run(group: pa.Table) -> pa.Table:
+        marks = np.zeros(MARKS_PER_ROW, dtype=bool)
+        marks[_place(group["id"].to_numpy()) % MARKS_PER_ROW] = True
+        return pa.table({"row": group["row"][:1], "marks": [np.packbits(marks).tobytes()]})
+
+    row = F.shiftrightunsigned("id", 64 - MARK_BITS + MARKS_PER_ROW.bit_length() - 1)
+    marks = np.zeros((1 << MARK_BITS) // 8, dtype=np.uint8).reshape(-1, MARKS_PER_ROW // 8)
+    for number, some in words.select("id", row.alias("row")).groupBy("row") \
+            .applyInArrow(run, "row long, marks binary").collect():
+        marks[number] = np.frombuffer(some, dtype=np.uint8)
+    return marks.ravel()
+
+
+def count_runs(docs: DataFrame, frequent: DataFrame, seed: int, longest: int, least: int,
+               block_bytes: int = BLOCK_BYTES, fan: int = FAN) -> DataFrame:
+    """(ids, n) of all runs of 2 to ``longest`` words found ``least`` times or more.
+
+    Runs with a word that is not among the ``frequent`` ones can't be, so most of them are left
+    out from the start; a rare word that shares its mark with a frequent one only costs work.
+    """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     plan = Plan(1 + size // block_bytes, fan)
+    marks = docs.sparkSession.sparkContext.broadcast(mark_words(frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         held = number = 0
 
         def filters() -> Iterator[pa.RecordBatch]:
             for n in range(2, longest + 1):
                 runs = []
-                for ids, piece in waiting:
-                    first = np.flatnonzero(piece[:len(ids) - n + 1] == piece[n - 1:]) \
-                        if len(ids) >= n else np.empty(0, dtype=np.int64)
+                for ids, piece, rare in waiting:
+                    ends = max(len(ids) - n + 1, 0)
+                    first = np.flatnonzero((piece[:ends] == piece[n - 1:])
+                                           & (rare[:ends] == rare[n:]))
                     runs.append(np.stack([ids[first + k] for k in range(n)]))
                 yield plan.filters(np.concatenate(runs, axis=1), number)
 
         for table, _, _, ids, _, _ in _texts(batches, seed):
             ended = np.append(0, np.cumsum(ENDS[table.data], dtype=np.int64))
             # Two words lie in one piece if neither a text nor a mark ends between them.
-            waiting.append((ids, ended[table.starts] + table.owner()))
+            place = _place(ids)
+            marked = marks.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1
+            waiting.append((ids, ended[table.starts] + table.owner(),
+                            np.append(0, np.cumsum(marked == 0))))
             held += len(table.data)
             if held >= block_bytes:
                 yield from filters()
@@ -149,7 +183,7 @@ def _covered(runs: DataFrame) -> DataFrame:
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered_percent: int = 50,
                  top: int = 2000, text: str = "text", lang: str = "lang",
-                 block_bytes: int = BLOCK_BYTES, fan: int = 1024) -> DataFrame:
+                 block_bytes: int = BLOCK_BYTES, fan: int = FAN) -> DataFrame:
     """The ``top`` phrases of each language by how strongly their words belong together.
 
     Returns (lang, rank, phrase, a, l, r, n, score): ``a`` counts the phrase, ``l`` and ``r`` its
@@ -162,8 +196,8 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered_per
     docs = docs.select(F.col(text).alias("text"),
                        F.coalesce(F.col(lang), F.lit(NO_LANGUAGE)).alias("lang"))
     words, seed = vocabulary(docs)
-    runs = store(count_runs(docs, seed, longest, least, block_bytes, fan))
     frequent = words.where(F.col("n") >= least)
+    runs = store(count_runs(docs, frequent, seed, longest, least, block_bytes, fan))
     counts = frequent.select(F.array("id").alias("ids"), "n").unionByName(runs)
     kept = _scored(runs, counts).join(_covered(runs), "ids", "left") \
         .where(F.col("longer").isNull() | (100 * F.col("longer") < covered_percent * F.col("a")))
