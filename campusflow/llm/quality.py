@@ -77,10 +77,11 @@ def measure_texts(texts: pa.Array) -> pa.StructArray:
             "n_closing": _per_text(closing, words.bounds),
         }.items():
             columns[name].append(values)
-    lines = [[x for x in (t.as_py() or "").split("\n") if x.strip(" \t\x0b\x0c\r")]
-             for t in texts]
-    columns["n_lines"] = [np.array([len(x) for x in lines], dtype=np.int64)]
-    columns["n_dup_lines"] = [np.array([len(x) - len(set(x)) for x in lines], dtype=np.int64)]
+    lines = np.zeros((2, len(texts)), dtype=np.int64)
+    for i, text in enumerate(texts):
+        found = [x for x in (text.as_py() or "").split("\n") if x.strip(" \t\x0b\x0c\r")]
+        lines[:, i] = len(found), len(found) - len(set(found))
+    columns["n_lines"], columns["n_dup_lines"] = [lines[0]], [lines[1]]
     return pa.StructArray.from_arrays(
         [pa.array(np.concatenate(columns[n]) if columns[n] else [], pa.int64())
          for n in _COUNTS], names=_COUNTS)
@@ -93,7 +94,9 @@ def measure(docs: DataFrame, text: str = "text", out: str = "quality") -> DataFr
         for texts in batches:
             yield measure_texts(texts)
 
-    return docs.withColumn(out, F.arrow_udf(run, RESULT)(F.col(text)))
+    # Left as it is, a filter on the counts would be moved below them and count a second time, in
+    # Python workers of its own.
+    return docs.withColumn(out, F.arrow_udf(run, RESULT).asNondeterministic()(F.col(text)))
 
 
 def base_failed(stats: Column) -> Column:
