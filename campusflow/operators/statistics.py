@@ -98,9 +98,9 @@ def _course_enrolments(course_selection: DataFrame, course: DataFrame,
 def _semester_aggregates() -> list:
     passed = F.col("total_score") >= F.lit(PASS_MARK)
     return [F.count("*").alias("course_count"),
-            F.coalesce(F.sum("credit"), F.lit(0)).cast("bigint").alias("total_credits"),
+            F.sum("credit").cast("bigint").alias("total_credits"),
             F.avg("total_score").cast(AVG_TYPE).alias("avg_score"),
-            F.coalesce(F.sum(F.when(passed, F.col("credit")).otherwise(F.lit(0))), F.lit(0))
+            F.sum(F.when(passed, F.col("credit")).otherwise(F.lit(0)))
             .cast("bigint").alias("earned_credits")]
 
 
@@ -108,7 +108,8 @@ def student_semester_statistics(course_selection: DataFrame, course: DataFrame,
                                 score_record: DataFrame,
                                 student_id: str | None = None) -> DataFrame:
     """Per student and semester: courses, credits attempted, mean of non-null totals, and credits
-    earned with a total of at least 60. Retakes count each time."""
+    earned with a total of at least 60. Retakes count each time. Credits are null where no
+    course that counts has any."""
     rows = _course_enrolments(course_selection, course, score_record, student_id)
     return rows.groupBy("student_id", "semester").agg(*_semester_aggregates())
 
@@ -135,7 +136,8 @@ def student_reports(student: DataFrame, course_selection: DataFrame, course: Dat
     """One nested report per student: per-semester statistics (sorted by semester, empty when
     none) and the unweighted GPA over course-matched enrolments with a score row."""
     rows = _course_enrolments(course_selection, course, score_record, student_id)
-    per_semester = rows.groupBy("student_id", "semester").agg(*_semester_aggregates())
+    per_semester = rows.groupBy("student_id", "semester").agg(*_semester_aggregates()) \
+        .fillna(0, ["total_credits", "earned_credits"])
     nested = per_semester.groupBy("student_id").agg(
         F.array_sort(F.collect_list(F.struct("semester", "course_count", "total_credits",
                                              "avg_score", "earned_credits")))

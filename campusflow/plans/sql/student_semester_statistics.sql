@@ -2,10 +2,10 @@ WITH enr AS (SELECT DISTINCT * FROM course_selection),
 sc AS (SELECT * FROM score_record
        QUALIFY row_number() OVER (PARTITION BY course_selection_id ORDER BY id DESC) = 1),
 agg AS (SELECT e.student_id, e.semester, count(*) AS course_count,
-               COALESCE(sum(c.credit), 0) AS total_credits,
+               sum(c.credit) AS total_credits,
                count(s.total_score) AS n,
                sum(CAST(s.total_score * 100 AS BIGINT)) AS cents,
-               COALESCE(sum(CASE WHEN s.total_score >= 60 THEN c.credit ELSE 0 END), 0) AS earned
+               sum(CASE WHEN s.total_score >= 60 THEN c.credit ELSE 0 END) AS earned
         FROM enr e JOIN course c ON e.course_id = c.course_id
         LEFT JOIN sc s ON s.course_selection_id = e.id
         GROUP BY e.student_id, e.semester)
