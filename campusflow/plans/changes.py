@@ -12,12 +12,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.operators import admin, demand, enrolment, grades
+from campusflow.operators import admin, demand, enrolment, grades, replay
+from campusflow.operators.merge import last_per_key
 from campusflow.session import new_output_dir
 from campusflow.sources.requests import (DELETE_COURSE_PATH, DELETE_USER_PATH,
                                          flatten_grade_submissions, read_requests, with_fields)
 from campusflow.sources.sinks import write_and_read, write_table
 from campusflow.sources.tables import Tables
+from campusflow.streaming.enrolment import enrolled_after_stream
 
 # Opening of the enrolment window for the term being enrolled for.
 ENROLMENT_START = datetime(2026, 11, 1, tzinfo=timezone.utc)
@@ -99,16 +101,24 @@ def apply_grade_recalculations(spark: SparkSession, root: str, out: str | None =
     voids = write_and_read(spark, grades.void_submissions(submissions, flat), f"{out}/void")
     last = write_and_read(spark, grades.recalculations(with_fields(
         requests.where("kind = 'calculate'"), ["course_id", "semester"])), f"{out}/last")
+    return _graded(t.score_record, t.course_selection, submissions, flat, voids, last, out)
+
+
+def _graded(score_record: DataFrame, course_selection: DataFrame, submissions: DataFrame,
+            flat: DataFrame, voids: DataFrame, last: DataFrame, out: str) -> DataFrame:
+    """Write the score table after grade submissions and the last recalculation of each course;
+    returns one row per enrolment written to or recalculated."""
+    spark = score_record.sparkSession
     timed = flat.join(last.drop("arrived"), ["course_id", "semester"], "left")
     later = F.coalesce(F.col("seq") > F.col("recalculated"), F.lit(False))
 
     def writes(some, name):
         return write_and_read(spark, grades.score_writes(
-            some.drop("recalculated"), voids, t.course_selection, submissions), f"{out}/{name}")
+            some.drop("recalculated"), voids, course_selection, submissions), f"{out}/{name}")
 
     before, after = writes(timed.where(~later), "before"), writes(timed.where(later), "after")
-    first = grades.apply_score_writes(t.score_record, before)
-    middle = write_and_read(spark, grades.recalculated_scores(first, t.course_selection, last),
+    first = grades.apply_score_writes(score_record, before)
+    middle = write_and_read(spark, grades.recalculated_scores(first, course_selection, last),
                             f"{out}/recalculated")
     new_scores = write_and_read(spark, grades.apply_score_writes(middle.drop("covered"), after),
                                 f"{out}/score_record")
@@ -216,3 +226,82 @@ def enrolment_funnel(spark: SparkSession, root: str, start: datetime = ENROLMENT
     out = new_output_dir(spark, "enrolment_funnel")
     apply_enrolments(spark, root, start, out=out)
     return demand.enrolment_funnel(spark.read.parquet(f"{out}/decisions"))
+
+
+def replay_request_log(spark: SparkSession, root: str, start: datetime = ENROLMENT_START,
+                       out: str | None = None) -> DataFrame:
+    """Apply the complete write log, all kinds of request interleaved in arrival order.
+
+    Writes the new semester, login_info, student, teacher, course, class_offering,
+    course_selection and score_record tables; returns ``seq, kind, outcome`` per request.
+    """
+    t = Tables(spark, root)
+    out = out or new_output_dir(spark, "replay_request_log")
+
+    def store(table: DataFrame, name: str) -> DataFrame:
+        return write_and_read(spark, table, f"{out}/steps/{name}")
+
+    requests = store(read_requests(spark, root, replay.KINDS), "requests")
+    submissions = requests.where("kind = 'grades'")
+    elements = store(flatten_grade_submissions(submissions), "elements")
+    voids = store(grades.void_submissions(submissions, elements), "void")
+    accounts = store(admin.new_accounts(requests.where("kind = 'create_user'"), t.login_info),
+                     "accounts")
+    labelled = store(replay.label(requests, elements, voids, accounts, t, start,
+                                  enrolment.WINDOW_DAYS), "labelled")
+    decided = store(replay.decide_log(labelled, t, store), "decided")
+    _write_replayed(t, requests, elements, voids, accounts, decided, out)
+    return decided.where("kind <> 'element'").select("seq", "kind", "outcome")
+
+
+def _write_replayed(t: Tables, requests: DataFrame, elements: DataFrame, voids: DataFrame,
+                    accounts: DataFrame, decided: DataFrame, out: str) -> None:
+    """Write the eight tables that the decided log leaves behind."""
+    def done(kind: str, fields: list[str]) -> DataFrame:
+        return with_fields(requests.where(F.col("kind") == kind), fields) \
+            .join(decided.select("seq", "outcome", "part").where("part = 0"), "seq")
+
+    created = admin.semesters_after_create(t.semester, done("create_semester", ["semester"])
+                                           .withColumn("created_at", admin.utc_wall_clock(
+                                               "received_at")))
+    write_table(admin.semesters_after_set_current(created, done("set_current", ["semester"])),
+                f"{out}/semester")
+
+    made = accounts.join(decided.where("kind = 'create_user'").select("seq", "outcome"), "seq") \
+        .withColumn("created_at", admin.utc_wall_clock("received_at"))
+    gone = done("delete_user", []).withColumn(
+        "user_id", F.regexp_extract("path", DELETE_USER_PATH, 1).try_cast("bigint"))
+    people = admin.accounts_after_delete(*admin.accounts_after_create(
+        t.login_info, t.student, t.teacher, made), gone)
+    for name, table in zip(["login_info", "student", "teacher"], people, strict=True):
+        write_table(table, f"{out}/{name}")
+
+    def lasting(table: DataFrame, new: DataFrame, removals: DataFrame, key: list[str]) -> DataFrame:
+        rows = table.withColumn("seq", F.lit(-1).cast("long")).unionByName(
+            new.select("seq", *table.columns))
+        return replay.lasting(rows, removals, key)
+
+    added = admin.new_courses(done("add_course", [])).where("outcome = 'added'") \
+        .withColumns({"credit": F.col("new_credit"), "credit_hours": F.col("new_hours")})
+    deleted = done("delete_course", []).where("outcome = 'deleted'").withColumn(
+        "course_id", F.regexp_extract("path", DELETE_COURSE_PATH, 1))
+    write_table(lasting(t.course, added, deleted, ["course_id"]).select(*t.course.columns),
+                f"{out}/course")
+
+    key = admin.OFFERING_KEY
+    assigned = done("assign", [*key, "class_time"]).where("outcome in ('inserted', 'updated')") \
+        .withColumn("class_time", admin.class_time("class_time"))
+    removed = done("remove", key).where("outcome = 'removed'")
+    offerings = last_per_key(lasting(t.class_offering, assigned, removed, key), key, "seq")
+    write_table(offerings.select(*t.class_offering.columns), f"{out}/class_offering", ["semester"])
+
+    changes = done("enrol", FIELDS).select("seq", "outcome", *FIELDS).unionByName(
+        done("withdraw", FIELDS).select("seq", "outcome", *FIELDS))
+    selection = write_and_read(t.spark, enrolled_after_stream(t.course_selection, changes),
+                               f"{out}/course_selection", ["semester"])
+    # A graded enrolment is never withdrawn, so all that grades were stored for are still there.
+    landed = decided.where("outcome = 'landed'").select("seq", (F.col("part") - 1)
+                                                        .alias("position"))
+    last = grades.recalculations(done("calculate", ["course_id", "semester"]))
+    _graded(t.score_record, selection, requests.where("kind = 'grades'"),
+            elements.join(landed, ["seq", "position"], "left_semi"), voids, last, out)
