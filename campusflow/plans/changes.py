@@ -229,7 +229,7 @@ def enrolment_funnel(spark: SparkSession, root: str, start: datetime = ENROLMENT
 
 
 def replay_request_log(spark: SparkSession, root: str, start: datetime = ENROLMENT_START,
-                       out: str | None = None) -> DataFrame:
+                       capacity: int = enrolment.CAPACITY, out: str | None = None) -> DataFrame:
     """Apply the complete write log, all kinds of request interleaved in arrival order.
 
     Writes the new semester, login_info, student, teacher, course, class_offering,
@@ -249,7 +249,7 @@ def replay_request_log(spark: SparkSession, root: str, start: datetime = ENROLME
                      "accounts")
     labelled = store(replay.label(requests, elements, voids, accounts, t, start,
                                   enrolment.WINDOW_DAYS), "labelled")
-    decided = store(replay.decide_log(labelled, t, store), "decided")
+    decided = store(replay.decide_log(labelled, t, store, capacity), "decided")
     _write_replayed(t, requests, elements, voids, accounts, decided, out)
     return decided.where("kind <> 'element'").select("seq", "kind", "outcome")
 

@@ -398,3 +398,170 @@ def delete_users(requests, accounts, enrolled_students, offering_teachers, activ
             out[seq] = "deleted"
             del present[uid]
     return out
+
+
+def replay(requests, tables, capacity=50):
+    """All kinds of request, one at a time. requests: (seq, received_at, method, path, body), each
+    seq once; tables: lists of dicts by table name. Returns ({seq: outcome}, the new tables)."""
+    import copy
+    import re
+    db = copy.deepcopy(tables)
+    selection = {r["id"]: r for r in db["course_selection"]}
+    next_user = max((r["user_id"] for r in db["login_info"]), default=0)
+    next_enrolment = max(selection, default=0)
+    next_score = max((r["id"] for r in db["score_record"]), default=0)
+    worked = {r["course_selection_id"] for r in db["homework_log"]}
+    active = {r["user_id"] for r in db["user_activity_log"]}
+    out = {}
+
+    def has(table, **values):
+        return any(all(r[c] == v for c, v in values.items()) for r in db[table])
+
+    def drop(table, **values):
+        db[table] = [r for r in db[table] if not all(r[c] == v for c, v in values.items())]
+
+    def enrolled(st, se, co):
+        return [r for r in selection.values()
+                if (r["student_id"], r["semester"], r["course_id"]) == (st, se, co)]
+
+    def decide(received, method, path, body):
+        nonlocal next_user, next_enrolment, next_score
+        o = _obj(body)
+
+        def get(*names):
+            return [_text(o.get(n)) for n in names]
+
+        route = (method, path)
+        if route == ("POST", "/api/course-selection") or route == ("DELETE",
+                                                                    "/api/course-withdrawal"):
+            if o is None:
+                return "bad_request"
+            if not in_window(received):
+                return "window_closed"
+            st, se, co, sta = get("student_id", "semester", "course_id", "staff_id")
+            rows = enrolled(st, se, co)
+            if method == "POST":
+                if rows:
+                    return "already_selected"
+                if sum((r["course_id"], r["semester"]) == (co, se)
+                       for r in selection.values()) >= capacity:
+                    return "course_full"
+                if not (has("student", student_id=st) and has("semester", semester_id=se)
+                        and has("course", course_id=co) and has("teacher", staff_id=sta)):
+                    return "invalid_reference"
+                next_enrolment += 1
+                selection[next_enrolment] = {"id": next_enrolment, "student_id": st,
+                                             "semester": se, "course_id": co, "staff_id": sta}
+                return "accepted"
+            if not rows:
+                return "not_found"
+            if any(has("score_record", course_selection_id=r["id"]) for r in rows):
+                return "has_grades"
+            if any(r["id"] in worked for r in rows):
+                return "has_dependents"
+            for r in rows:
+                del selection[r["id"]]
+            return "withdrawn"
+        if path in ("/api/teacher/grades", "/api/teacher/calculate-grades"):
+            scores = {r["id"]: [r["course_selection_id"], r["usual_score"], r["final_score"],
+                                r["total_score"]] for r in db["score_record"]}
+            enr = [(r["id"], r["student_id"], r["course_id"], r["semester"])
+                   for r in selection.values()]
+            one = [(0, body)]
+            after, _, void = apply_grades(*((one, enr, scores) if path.endswith("/grades")
+                                            else ([], enr, scores, one)))
+            db["score_record"] = [
+                {"id": i, "course_selection_id": v[0], "usual_score": v[1], "final_score": v[2],
+                 "total_score": v[3]} for i, v in after.items()]
+            if path.endswith("/grades"):
+                return "void" if void else "stored"
+            return "bad_request" if o is None else "recalculated"
+        if path in ("/api/admin/assign-course", "/api/admin/remove-course"):
+            if o is None:
+                return "bad_request"
+            se, co, sta, ct = get("semester", "course_id", "staff_id", "class_time")
+            offering = {"semester": se, "course_id": co, "staff_id": sta}
+            if method == "DELETE":
+                if any(_empty(v) for v in (se, co, sta)):
+                    return "missing_field"
+                if any(all(r[c] == v for c, v in offering.items()) for r in selection.values()):
+                    return "has_enrolments"
+                if not has("class_offering", **offering):
+                    return "not_found"
+                drop("class_offering", **offering)
+                return "removed"
+            outcome = assign_teaching(
+                [(0, body)], {(r["semester"], r["course_id"], r["staff_id"])
+                              for r in db["class_offering"]},
+                {r["staff_id"] for r in db["teacher"]}, {r["course_id"] for r in db["course"]},
+                {r["semester_id"] for r in db["semester"]})[0]
+            if outcome in ("inserted", "updated"):
+                drop("class_offering", **offering)
+                db["class_offering"].append({**offering,
+                                             "class_time": datetime.fromisoformat(ct)})
+            return outcome
+        if path == "/api/admin/semesters":
+            outcome = create_semesters([(0, body)], {r["semester_id"] for r in db["semester"]})[0]
+            if outcome == "created":
+                db["semester"].append({"semester_id": get("semester")[0], "is_current": False})
+            return outcome
+        if path == "/api/admin/semesters/current":
+            if o is None:
+                return "bad_request"
+            se = get("semester")[0]
+            if _empty(se):
+                return "missing_field"
+            if not has("semester", semester_id=se):
+                return "unknown"
+            for r in db["semester"]:
+                r["is_current"] = r["semester_id"] == se
+            return "applied"
+        if path == "/api/admin/courses":
+            outcome, credit, hours = add_courses(
+                [(0, body)], {r["course_id"] for r in db["course"]},
+                {r["dept_id"] for r in db["department"]})[0]
+            if outcome == "added":
+                co, name, dept = get("course_id", "course_name", "dept_id")
+                db["course"].append({"course_id": co, "course_name": name, "credit": credit,
+                                     "credit_hours": hours, "dept_id": dept})
+            return outcome
+        if path.startswith("/api/admin/courses/"):
+            outcome = delete_courses([(0, path)], {r["course_id"] for r in db["course"]},
+                                     {r["course_id"] for r in db["class_offering"]},
+                                     {r["course_id"] for r in selection.values()})[0]
+            if outcome == "deleted":
+                drop("course", course_id=path[len("/api/admin/courses/"):])
+            return outcome
+        if path == "/api/admin/users":
+            outcome, uid, rid = create_users(
+                [(0, body)], next_user, {r["username"] for r in db["login_info"]},
+                {("student", r["student_id"]) for r in db["student"]}
+                | {("teacher", r["staff_id"]) for r in db["teacher"]},
+                {r["dept_id"] for r in db["department"]})[0]
+            next_user = uid or next_user
+            if outcome == "created":
+                username, role = get("username", "role")
+                db["login_info"].append({"user_id": uid, "username": username, "role": role})
+                if role != "admin":
+                    db[role].append({"user_id": uid,
+                                     "student_id" if role == "student" else "staff_id": rid})
+            return outcome
+        if not re.fullmatch(r"/api/admin/users/\d+", path):
+            return "not_found"
+        uid = int(path.rsplit("/", 1)[1])
+        students = {r["student_id"] for r in db["student"] if r["user_id"] == uid}
+        staff = {r["staff_id"] for r in db["teacher"] if r["user_id"] == uid}
+        outcome = delete_users(
+            [(0, path)], {r["user_id"]: r["role"] for r in db["login_info"]},
+            {uid} if any(r["student_id"] in students for r in selection.values()) else set(),
+            {uid} if any(r["staff_id"] in staff for r in db["class_offering"]) else set(), active,
+            {uid} if any(r["staff_id"] in staff for r in selection.values()) else set())[0]
+        if outcome == "deleted":
+            for table in ("login_info", "student", "teacher"):
+                drop(table, user_id=uid)
+        return outcome
+
+    for seq, *request in sorted(requests):
+        out[seq] = decide(*request)
+    db["course_selection"] = list(selection.values())
+    return out, db
