@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.llm.words import SLICE_BYTES, list_array, slices, text_bytes
+from campusflow.llm.words import SLICE_BYTES, list_array, release_memory, slices, text_bytes
 
 BLANK = "▁"
 NO_PAIR = np.int64(2**62)
@@ -286,6 +286,7 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", out: str = "ids")
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         encoder = Encoder(Vocabulary(model))
         for texts in batches:
             parts = []
@@ -293,6 +294,8 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", out: str = "ids")
                 ids, counts = encoder.encode(texts[start:end].fill_null(""))
                 parts.append(list_array(pa.array(ids, type=pa.int32()), counts))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            del parts
+            release_memory()
 
     return docs.withColumn(out, F.arrow_udf(run, "array<int>")(F.col(text)))
 
@@ -315,5 +318,7 @@ def decode(docs: DataFrame, model: bytes, ids: str = "ids", out: str = "decoded"
                 part = lists[start:end].flatten().to_numpy(zero_copy_only=False)
                 texts += decode_ids(part.astype(np.int64), sizes[start:end], vocab)
             yield pa.array(texts, pa.string())
+            del texts
+            release_memory()
 
     return docs.withColumn(out, F.arrow_udf(run, "string")(F.col(ids)))

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.llm.words import PLAIN_WORD, WordTable, byte_class, mix, word_tables
+from campusflow.llm.words import (PLAIN_WORD, SLICE_BYTES, WordTable, byte_class, mix,
+                                   release_memory, word_tables)
 
 MIN_WORDS = 50
 # Words that make the window in which repetition is counted.
@@ -60,7 +61,7 @@ def _per_text(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def measure_texts(texts: pa.Array) -> pa.StructArray:
     """The counts that the rules look at, for each text; a null text has none of anything."""
     columns: dict[str, list[np.ndarray]] = {name: [] for name in _COUNTS}
-    for words in word_tables(texts):
+    for words in word_tables(texts, limit=SLICE_BYTES // 4):
         data = words.data
         at = words.offsets
         speaking = np.zeros(len(data) + 1, dtype=np.int64)
@@ -91,8 +92,10 @@ def measure(docs: DataFrame, text: str = "text", out: str = "quality") -> DataFr
     """Add the struct ``out`` with the counts of each text that the rules look at."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         for texts in batches:
             yield measure_texts(texts)
+            release_memory()
 
     # Left as it is, a filter on the counts would be moved below them and count a second time, in
     # Python workers of its own.

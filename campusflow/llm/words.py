@@ -7,6 +7,7 @@ characters can be tested byte by byte.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -143,11 +144,20 @@ def word_table(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Wo
     return WordTable(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
-def word_tables(texts: pa.Array, is_word: np.ndarray = PLAIN_WORD,
-                fold: bool = False) -> Iterator[WordTable]:
+def release_memory() -> None:
+    """Return freed memory to the system. Python workers serve one stage after another and would
+    keep what the largest batch of any of them took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
+def word_tables(texts: pa.Array, is_word: np.ndarray = PLAIN_WORD, fold: bool = False,
+                limit: int = SLICE_BYTES) -> Iterator[WordTable]:
     """Word tables of a text column, slice by slice; ``fold`` lower-cases A-Z first."""
     data, offsets = text_bytes(texts)
-    for start, end in slices(offsets):
+    for start, end in slices(offsets, limit):
         part = data[offsets[start]:offsets[end]]
         yield word_table(LOWER[part] if fold else part,
                          offsets[start:end + 1] - offsets[start], is_word)
