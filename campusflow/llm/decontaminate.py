@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.llm.words import FOLDED_WORD, WordTable, text_bytes, word_tables
+from campusflow.llm.words import (FOLDED_WORD, WordTable, release_memory, text_bytes,
+                                   word_tables)
 
 # Words of a window. A shorter item is one window.
 WINDOW = 10
@@ -106,9 +107,11 @@ def _scan_slice(words: WordTable, index: dict[int, Windows]) -> Iterator[dict]:
 
 def _scanner(index: dict[int, Windows]):
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         for texts in batches:
             yield pa.array([row for words in word_tables(texts, FOLDED_WORD, fold=True)
                             for row in _scan_slice(words, index)], type=_KIND)
+            release_memory()
 
     return F.arrow_udf(scan, RESULT)
 
