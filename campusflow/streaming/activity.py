@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.operators.activity import event_time, utc_day, utc_hour
-from campusflow.streaming.sources import run_to_end, stream_table
+from campusflow.streaming.sources import read_stored, run_to_end, stream_table
 
 ACTIVITY_COLUMNS = ["log_id", "user_id", "action", "action_time", "ip_address"]
+STORED = ("log_id long, user_id long, action string, action_time timestamp, ip_address string, "
+          "received_at timestamp, day date, batch_id long")
+# Rows of one day that a task writes.
+DAY_ROWS = 1_000_000
 
 
 def _deliveries(spark: SparkSession, source_dir: str, max_files: int | None) -> DataFrame:
@@ -21,25 +25,39 @@ def activity_log_stream(spark: SparkSession, source_dir: str, login_info: DataFr
                         max_files: int | None = None) -> DataFrame:
     """Append the feed to the activity table (partitioned by UTC day of the action time).
 
-    Known users only, each log id once, a missing action time defaulted to the arrival time,
-    no row dropped for lateness. Rows of unknown users go to ``<out>/unknown_users`` instead of
-    failing the job. Two exactly-once file sinks, each with its own checkpoint; returns the
-    activity table.
+    Known users only, each log id once, a missing action time defaulted to the arrival time, no row
+    dropped for lateness. Rows of unknown users go to ``<out>/unknown_users`` instead of failing the
+    job. Copies of a row share its day, so new rows are compared with what is stored of their own
+    days; the stream itself keeps no ids. Returns the activity table.
     """
-    known = login_info.select("user_id").distinct()
-    rows = (_deliveries(spark, source_dir, max_files)
-            .withColumn("action_time", event_time())
-            .withColumn("day", utc_day(F.col("action_time"))))
-    accepted = rows.join(known, "user_id", "left_semi").select(*ACTIVITY_COLUMNS, "day")
-    rejected = rows.join(known, "user_id", "left_anti").select(*ACTIVITY_COLUMNS, "received_at")
-    q1 = (accepted.repartition("day").writeStream.format("parquet").partitionBy("day")
-          .option("path", f"{out}/activity").option("checkpointLocation", f"{out}/_ck/activity")
-          .trigger(availableNow=True).start())
-    q2 = (rejected.writeStream.format("parquet").option("path", f"{out}/unknown_users")
-          .option("checkpointLocation", f"{out}/_ck/unknown").trigger(availableNow=True).start())
-    run_to_end(q1)
-    run_to_end(q2)
-    return spark.read.parquet(f"{out}/activity").select(*ACTIVITY_COLUMNS)
+    known = login_info.select("user_id").distinct().withColumn("known", F.lit(True))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = (batch.withColumn("action_time", event_time())
+                .withColumn("day", utc_day(F.col("action_time")))
+                .dropDuplicates(["log_id"]).join(known, "user_id", "left").persist())
+        sizes = rows.groupBy("day").count()
+        days = [r.day for r in sizes.select("day").collect()]
+        for name, wanted in (("activity", F.col("known").isNotNull()),
+                             ("unknown_users", F.col("known").isNull())):
+            # A batch that is repeated after a stop finds its own rows and writes them again.
+            stored = read_stored(spark, f"{out}/{name}", STORED) \
+                .where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+            new = rows.where(wanted).join(stored.select("day", "log_id"), ["day", "log_id"],
+                                          "left_anti")
+            # A day of many rows is written by several tasks.
+            share = F.pmod(F.xxhash64("log_id"), F.ceil(F.col("count") / DAY_ROWS))
+            (new.join(F.broadcast(sizes), "day").repartition("day", share)
+             .select(*ACTIVITY_COLUMNS, "received_at", "day",
+                     F.lit(batch_id).cast("long").alias("batch_id"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("day", "batch_id").parquet(f"{out}/{name}"))
+        rows.unpersist()
+
+    run_to_end(stream_table(spark, source_dir, "user_activity_log", max_files).writeStream
+               .foreachBatch(append).option("checkpointLocation", f"{out}/_ck/activity")
+               .trigger(availableNow=True).start())
+    return read_stored(spark, f"{out}/activity", STORED).select(*ACTIVITY_COLUMNS)
 
 
 def _versioned_sink(frame: DataFrame, out: str, name: str):

@@ -145,3 +145,51 @@ def test_request_streams_accept_an_empty_feed(spark, tmp_path):
     assert enrolment_stream(spark, feed, t.course_selection, t.score_record, t.homework_log,
                             t.student, t.semester, t.course, t.teacher, ENROLMENT_START,
                             str(tmp_path / "enrolments")).isEmpty()
+
+
+def test_later_runs_decide_only_the_courses_they_name(spark, monkeypatch):
+    from campusflow.streaming import enrolment
+
+    root = data_dir("odd")
+    folder, files = split_feed(root, "api_requests", "seq DESC")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    decided = []
+    fold = enrolment.replay_requests
+    monkeypatch.setattr(enrolment, "replay_requests", lambda labelled, capacity: decided.append(
+        labelled.select("course_id", "semester").distinct().count()) or fold(labelled, capacity))
+    for file in files:
+        shutil.copy(file, folder)
+        found = streams.enrolment_stream(spark, folder, out=out)
+    once = streams.enrolment_stream(spark, folder)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, once.collect()))
+    everything = decided.pop()
+    assert decided[-1] < everything
+    again = streams.enrolment_stream(spark, folder, out=out)
+    assert decided[-1] == 0 and again.count() == once.count()
+
+
+def test_copies_that_arrive_later_are_known(spark, tmp_path, monkeypatch):
+    """Made-up actions: a copy in a later file, and a day that several tasks write."""
+    from campusflow.streaming import activity
+
+    monkeypatch.setattr(activity, "DAY_ROWS", 10)
+    # Tasks this small would be merged.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    users = spark.createDataFrame([(1,), (2,)], "user_id long")
+    for part in range(3):
+        rows = spark.range(40 * part, 40 * part + 60).selectExpr(
+            "id log_id", "id % 3 user_id", "'look' action",
+            "timestamp'2026-01-05 10:00:00' action_time", "cast(null as string) ip_address",
+            "timestamp'2026-01-05 10:00:01' received_at")
+        rows.coalesce(1).write.parquet(str(tmp_path / f"part{part}"))
+        source = next((tmp_path / f"part{part}").glob("part-*.parquet"))
+        (feed / f"user_activity_log-{part}.parquet").write_bytes(source.read_bytes())
+        found = activity.activity_log_stream(spark, str(feed), users, str(tmp_path / "out"), 1)
+    assert sorted(r.log_id for r in found.collect()) == [i for i in range(140) if i % 3]
+    unknown = spark.read.parquet(str(tmp_path / "out" / "unknown_users"))
+    assert sorted(r.log_id for r in unknown.collect()) == list(range(0, 140, 3))
+    written = list((tmp_path / "out" / "activity").glob("day=*/batch_id=0/part-*"))
+    assert len(written) > 1
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
