@@ -30,7 +30,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
+_LOCAL = re.compile(r"[A-Za-z0-9._%+-]*")
 _WORD = re.compile(r"[^\s|]+")
 # What starts a region to look at, and what a span must have: an at sign or seven digits.
 _CLUE = re.compile(r"[0-9]{2}|@")
@@ -57,18 +57,18 @@ def _emails(text: str) -> Iterator[Span]:
     done = at = 0
     while (at := text.find("@", at)) >= 0:
         domain = _DOMAIN.match(text, at)
-        # The name before the sign: as far back as its characters go, in growing steps.
-        width, name = 64, None
+        # The name before the sign is read backwards, as far as its characters go, in growing steps.
+        width, name = 64, 0
         while domain:
             low = max(done, at - width)
-            name = _LOCAL.search(text[low:at])
-            if low == done or not name or name.start() > 0:
+            name = _LOCAL.match(text[low:at][::-1]).end()
+            if low == done or name < at - low:
                 break
             width *= 4
-        if domain and name:
-            yield "email", low + name.start(), domain.end()
+        if name:
+            yield "email", at - name, domain.end()
             done = domain.end()
-        at = domain.end() if domain and name else at + 1
+        at = done if name else at + 1
 
 
 def pattern_spans(text: str) -> list[Span]:
