@@ -45,6 +45,9 @@ UNKNOWN = 3
 
 _TAG_VALUE = re.compile(r"spdx-license-identifier:[ \t]*([^\n]*)", re.IGNORECASE)
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+|[^\sA-Za-z0-9]")
+# What the name of a licence looks like: a known family, a number or hyphen in it, or capitals.
+_KNOWN = re.compile(rf"(?:{'|'.join(RESTRICTION)})(?![a-z])", re.IGNORECASE)
+_IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z.+:]*[0-9-]|[A-Z]{2}[A-Z.+]*$")
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 # The scan table: word characters lower-cased, all others blank.
 _WORDS_ONLY = bytes(int(LOWER[b]) if FOLDED_WORD[LOWER[b]] else 32 for b in range(256))
@@ -71,7 +74,8 @@ def evaluate(expression: str) -> tuple[set[str], int | None]:
 
     ``or`` lets the user choose, so the lesser restriction holds; under ``and`` the greater
     one does; ``with`` names an exception that takes one level off. Text after a complete
-    expression is ignored. A malformed expression has labels but no restriction (null).
+    expression is ignored, also if it begins with one of these words ("MIT and the rest of the
+    file"). A malformed expression has labels but no restriction (null).
     """
     labels: set[str] = set()
     values: list[int] = []
@@ -90,6 +94,12 @@ def evaluate(expression: str) -> tuple[set[str], int | None]:
                 operators.append(token)
             elif word in _PRECEDENCE or not token[0].isalnum():
                 return labels, None
+            elif operators[-1:] and operators[-1] != "(" and not (
+                    _KNOWN.match(token) or _IDENTIFIER.match(token)):
+                # The operator was a word of the text that follows.
+                operators.pop()
+                operand_next = False
+                break
             else:
                 if not exception:
                     labels.add(label_of(token))
