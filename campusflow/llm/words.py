@@ -18,11 +18,7 @@ import pyarrow as pa
 # a longer text is a slice of its own.
 SLICE_BYTES = 2 << 20
 
-_random = np.random.default_rng(20240607)
-_BYTE_VALUE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_STEP_BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
-_powers: dict[int, np.ndarray] = {}
 
 
 def byte_class(members: bytes) -> np.ndarray:
@@ -40,23 +36,14 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def _power(base: np.uint64, n: int) -> np.ndarray:
-    known = _powers.get(int(base))
-    if known is None or len(known) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
-        steps[0] = 1
-        known = np.cumprod(steps, dtype=np.uint64)
-        if n <= 4 * SLICE_BYTES:
-            _powers[int(base)] = known
-    return known[:n]
-
-
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scatter 64-bit values; different seeds give independent fingerprints."""
     x = values + np.uint64((seed * 0xD1342543DE82EF95 + 0x632BE59BD9B4E019) % 2**64)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x ^= x >> np.uint64(shift)
+        x *= np.uint64(factor)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 @dataclass
@@ -85,11 +72,21 @@ class WordTable:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit fingerprint of each word's bytes."""
+        """A 64-bit fingerprint of each word's bytes.
+
+        Each byte is scattered together with its place in the word before they are added up, so
+        no pattern of letters cancels out, however long the word.
+        """
+        values = np.arange(len(self.data), dtype=np.uint64)
+        if len(self):
+            lengths = np.diff(self.starts, append=len(self.data))
+            values[self.starts[0]:] -= np.repeat(self.starts.astype(np.uint64), lengths)
+        values *= np.uint64(256)
+        values += self.data
+        values = mix(values)
         sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUE[self.data] * _power(_STEP, len(self.data)), out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) *
-                   _power(_STEP_BACK, len(self.data) + 1)[self.starts])
+        np.cumsum(values, out=sums[1:])
+        return mix(sums[self.ends] - sums[self.starts])
 
     def windows(self, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The first words and fingerprints of all runs of ``n`` words within one text."""
