@@ -10,6 +10,7 @@ page marks its article, the main text is in there.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -66,6 +67,11 @@ _PAGE = pa.struct([
     ("layouts", pa.list_(pa.struct([("path", pa.string()), ("children", pa.string())])))])
 
 
+def fingerprint(path: str) -> str:
+    """A short name for the place of an element, however deep it stands."""
+    return hashlib.blake2b(path.encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
 class PageParser(HTMLParser):
     """Reads one page into text blocks with their element paths, leaving out its frame.
 
@@ -75,8 +81,9 @@ class PageParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # Open elements: tag, path, whether in the frame, whether in an article, child tags, and
-        # the numbers of the possible frames around the content.
+        # Open elements: tag, path (the parent's fingerprint and the element's own name), whether in
+        # the frame, whether in an article, child tags, and the numbers of the possible frames
+        # around the content.
         self.open: list[tuple[str, str, bool, bool, list[str], tuple[int, ...]]] = [
             ("", "", False, False, [], ())]
         self.blocks: list[tuple[str, str, bool, tuple[int, ...]]] = []
@@ -102,7 +109,7 @@ class PageParser(HTMLParser):
             self._end_block()
         for tag, path, frame, _, children, possible in self.open[depth:]:
             if not frame and children and tag not in INLINE:
-                self.layouts.append((path, " ".join(children), possible))
+                self.layouts.append((fingerprint(path), " ".join(children), possible))
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -136,8 +143,9 @@ class PageParser(HTMLParser):
         if not frame and (named or tag == "form"):
             self.n_possible += 1
             possible = (*possible, self.n_possible)
-        self.open.append((tag, f"{path}/{tag}{'.' + label if label else ''}", frame,
-                          article or tag in ARTICLE, [], possible))
+        name = f"{tag}.{label.replace('/', '-')}" if label else tag
+        self.open.append((tag, f"{fingerprint(path)}/{name}", frame, article or tag in ARTICLE, [],
+                          possible))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "p" and not any(x[0] == "p" for x in self.open):
@@ -195,24 +203,31 @@ def _entropy(values: DataFrame) -> DataFrame:
         .otherwise(1.0).alias("entropy"))
 
 
+def _heading(path: Column, levels: str = "1-6") -> Column:
+    return path.rlike(rf"/h[{levels}](?:\.[^/]*)?$")
+
+
 def _different_pages(parsed: DataFrame) -> DataFrame:
     """(host, blocks, layouts) of each different content of a host, texts as fingerprints.
 
-    Copies of a page repeat its own text and do not show that it belongs to the frame.
+    Copies of a page repeat its own text and do not show that it belongs to the frame. The title of
+    an article belongs to it, even if several articles share it, and is left out here.
     """
-    def nodes(items: str, value: str) -> Column:
-        return F.transform(f"page.{items}", lambda n: F.struct(
-            n["path"].alias("path"), F.xxhash64(n[value]).alias("value"))).alias(items)
+    def nodes(items: Column, value: str) -> Column:
+        return F.transform(items, lambda n: F.struct(
+            n["path"].alias("path"), F.xxhash64(n[value]).alias("value")))
 
+    texts = F.filter("page.blocks", lambda b: ~(F.col("page.marked") & _heading(b["path"], "1")))
     return parsed.select("host", F.xxhash64("page").alias("content"),
-                         F.array_distinct(nodes("blocks", "text")).alias("blocks"),
-                         nodes("layouts", "children")) \
+                         F.array_distinct(nodes(texts, "text")).alias("blocks"),
+                         nodes(F.col("page.layouts"), "children").alias("layouts")) \
         .dropDuplicates(["host", "content"]).drop("content")
 
 
 def site_style_tree(pages: DataFrame) -> DataFrame:
     """(host, path, importance) of the nodes with text, over all different pages of each host."""
     blocks = pages.select("host", F.inline("blocks"))
+    # The path of a block begins with the fingerprint of its parent.
     layouts = pages.select("host", F.inline("layouts"))
     parent = F.regexp_replace("path", "/[^/]*$", "")
     return _entropy(blocks).withColumn("parent", parent).join(
@@ -224,14 +239,10 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
 
 
 def site_frames(parsed: DataFrame, min_importance: float) -> DataFrame:
-    """(host, frame): fingerprints of the paths, and of texts at a path, that are its frame.
-
-    The title of an article belongs to it, even if several articles share it.
-    """
+    """(host, frame): fingerprints of the paths, and of texts at a path, that are its frame."""
     pages = _different_pages(parsed)
-    title = F.col("path").rlike(r"/(?:article|main)(?:[./].*)?/h1(?:\.[^/]*)?$")
-    paths = site_style_tree(pages).where((F.col("importance") < min_importance) & ~title)
-    texts = pages.select("host", F.inline("blocks")).where(~title).groupBy("host", "path", "value").agg(
+    paths = site_style_tree(pages).where(F.col("importance") < min_importance)
+    texts = pages.select("host", F.inline("blocks")).groupBy("host", "path", "value").agg(
         F.count("*").alias("n")).where(F.col("n") >= REPEATED_PAGES).join(
         pages.groupBy("host").agg(F.count("*").alias("n_pages")), "host").where(
         F.col("n") > REPEATED_SHARE * F.col("n_pages"))
@@ -264,7 +275,18 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", ou
         return F.array_join(F.transform(blocks, lambda b: b["text"]), "\n\n")
 
     whole = joined(F.col("_page.blocks"))
-    own = joined(F.filter("_page.blocks", lambda b: ~in_frame(b)))
+    # Inside an article repetition alone does not make a frame: what stands between its own texts
+    # stays, and so do headings with a text of its own below them.
+    blocks = F.col("_page.blocks")
+    repeated = F.transform(blocks, lambda b: in_frame(b) | _heading(b["path"]))
+    first = F.array_position(repeated, False).cast("int")
+    last = (F.size(blocks) + 1 - F.array_position(F.reverse(repeated), False)).cast("int")
+    article = F.concat(
+        F.filter(F.slice(blocks, 1, first - 1), lambda b: ~in_frame(b) | _heading(b["path"])),
+        F.slice(blocks, first, last - first + 1),
+        F.filter(F.slice(blocks, last + 1, F.size(blocks)), lambda b: ~in_frame(b)))
+    own = joined(F.when(F.col("_page.marked") & (first > 0), article)
+                 .otherwise(F.filter(blocks, lambda b: ~in_frame(b))))
     # Where most of a marked article seems to be frame, its host has edited copies of it.
     copied = F.col("_page.marked") & (2 * F.length(own) < F.length(whole))
     text = F.when(F.col("_frame").isNull() | copied, whole).otherwise(own)
