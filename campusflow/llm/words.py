@@ -18,6 +18,9 @@ import pyarrow as pa
 # a longer text is a slice of its own.
 SLICE_BYTES = 2 << 20
 
+# Places of a word that have values of their own for each byte.
+PLACES = 16
+_LETTER_VALUE = np.random.default_rng(20240607).integers(0, 2**64, PLACES * 256, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -74,16 +77,20 @@ class WordTable:
     def hashes(self) -> np.ndarray:
         """A 64-bit fingerprint of each word's bytes.
 
-        Each byte is scattered together with its place in the word before they are added up, so
-        no pattern of letters cancels out, however long the word.
+        Each letter has a random value for each of the first places, and further ones have it times
+        a random factor, so no pattern of letters cancels out in the sum, however long the word.
         """
-        values = np.arange(len(self.data), dtype=np.uint64)
+        place = np.arange(len(self.data), dtype=np.int32)
         if len(self):
             lengths = np.diff(self.starts, append=len(self.data))
-            values[self.starts[0]:] -= np.repeat(self.starts.astype(np.uint64), lengths)
-        values *= np.uint64(256)
-        values += self.data
-        values = mix(values)
+            place[self.starts[0]:] -= np.repeat(self.starts.astype(np.int32), lengths)
+        far = np.flatnonzero(place >= PLACES)
+        factors = mix(place[far].astype(np.uint64) // np.uint64(PLACES)) | np.uint64(1)
+        place &= PLACES - 1
+        place <<= 8
+        place |= self.data
+        values = _LETTER_VALUE[place]
+        values[far] *= factors
         sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
         np.cumsum(values, out=sums[1:])
         return mix(sums[self.ends] - sums[self.starts])
