@@ -27,7 +27,8 @@ def backfill_semester(class_offering: DataFrame, course_selection: DataFrame,
     class_time). ``enrolment_batch``: student_id, semester, course_id, staff_id; a batch row
     whose (student, semester, course) already exists is skipped, the others get new ids above
     every existing id (one per key). ``score_batch``: student_id, semester, course_id,
-    usual_score, final_score; a score row is added only for an enrolment inserted now, with the
+    usual_score, final_score (of several rows for one enrolment, that with the highest usual score,
+    then final score); a score row is added only for an enrolment inserted now, with the
     stored 40/60 total. Existing score rows are never touched, so running the same batch again
     inserts and updates nothing.
 
@@ -50,8 +51,8 @@ def backfill_semester(class_offering: DataFrame, course_selection: DataFrame,
     scored = (score_batch.join(inserted.select(F.col("id").alias("course_selection_id"),
                                                *ENROLMENT_KEY), ENROLMENT_KEY)
               .groupBy("course_selection_id")
-              .agg(F.first("usual_score").alias("usual_score"),
-                   F.first("final_score").alias("final_score")))
+              .agg(F.max(F.struct("usual_score", "final_score")).alias("best"))
+              .select("course_selection_id", "best.*"))
     new_scores = assign_ids(scored, "course_selection_id", max_value(score_record, "id"), "id")
     new_scores = new_scores.select(
         "id", "course_selection_id", F.col("usual_score").cast("decimal(5,2)"),

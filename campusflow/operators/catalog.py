@@ -141,6 +141,19 @@ def course_teacher_pairs(class_offering: DataFrame, teacher: DataFrame) -> DataF
             .select("course_id", "staff_id", F.coalesce("name", F.lit("")).alias("name")))
 
 
+def _cohort(student: DataFrame, dept_id: str) -> DataFrame:
+    """The active students of a department."""
+    return student.where((F.col("dept_id") == F.lit(dept_id)) & (F.col("status") == F.lit("active")))
+
+
+def _catalogue(course: DataFrame, class_offering: DataFrame, dept_id: str) -> DataFrame:
+    """The courses of a department, each with the smallest staff id that ever offered it."""
+    offered = (class_offering.groupBy("course_id")
+               .agg(F.min("staff_id").alias("default_staff_id")))
+    return (course.where(F.col("dept_id") == F.lit(dept_id))
+            .select("course_id", "dept_id").distinct().join(offered, "course_id", "left"))
+
+
 def course_availability(student: DataFrame, course: DataFrame, class_offering: DataFrame,
                         course_selection: DataFrame, dept_id: str,
                         semester: str) -> DataFrame:
@@ -152,14 +165,8 @@ def course_availability(student: DataFrame, course: DataFrame, class_offering: D
     student-by-course product, which is built by ``join_small_side`` so one department key never
     lands in one task.
     """
-    cohort = (student.where((F.col("dept_id") == F.lit(dept_id))
-                            & (F.col("status") == F.lit("active")))
-              .select("student_id", "dept_id").distinct())
-    offered = (class_offering.groupBy("course_id")
-               .agg(F.min("staff_id").alias("default_staff_id")))
-    catalogue = (course.where(F.col("dept_id") == F.lit(dept_id))
-                 .select("course_id", "dept_id").distinct()
-                 .join(offered, "course_id", "left"))
+    cohort = _cohort(student, dept_id).select("student_id", "dept_id").distinct()
+    catalogue = _catalogue(course, class_offering, dept_id)
     chosen = (course_selection.where(F.col("semester") == F.lit(semester))
               .select("student_id", "course_id").distinct()
               .withColumn("selected", F.lit(True)))
@@ -169,3 +176,34 @@ def course_availability(student: DataFrame, course: DataFrame, class_offering: D
               .otherwise(F.lit("selectable")))
     return (pairs.join(chosen, ["student_id", "course_id"], "left")
             .select("student_id", "course_id", status.alias("status"), "default_staff_id"))
+
+
+def course_availability_sets(student: DataFrame, course: DataFrame, class_offering: DataFrame,
+                             course_selection: DataFrame, dept_id: str,
+                             semester: str) -> DataFrame:
+    """The facts of ``course_availability`` with one row per course instead of one per student and
+    course: ``course_id, default_staff_id, n_selected, selected, n_others, others``.
+
+    ``selected`` is the set of the department's active students who are enrolled in ``semester``,
+    as bitmaps over their account numbers: bit ``p`` of the bitmap with number ``block`` stands for
+    account ``(block - 1) * 32768 + p + 1``. All ``n_others`` other active students have the status
+    ``others`` (selectable or no_teacher), so they are not listed.
+    """
+    cohort = _cohort(student, dept_id).groupBy("student_id").agg(F.min("user_id").alias("user_id"))
+    catalogue = _catalogue(course, class_offering, dept_id).drop("dept_id")
+    chosen = (course_selection.where(F.col("semester") == F.lit(semester))
+              .select("student_id", "course_id").distinct()
+              .join(catalogue.select("course_id"), "course_id", "left_semi")
+              .join(cohort, "student_id"))
+    blocks = chosen.groupBy("course_id", F.bitmap_bucket_number("user_id").alias("block")).agg(
+        F.count("*").alias("n"),
+        F.bitmap_construct_agg(F.bitmap_bit_position("user_id")).alias("bits"))
+    sets = blocks.groupBy("course_id").agg(
+        F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct("block", "bits"))).alias("set"))
+    n_selected = F.coalesce("n", F.lit(0)).cast("bigint")
+    return catalogue.join(sets, "course_id", "left").select(
+        "course_id", "default_staff_id", n_selected.alias("n_selected"),
+        F.coalesce("set", F.array().cast("array<struct<block: bigint, bits: binary>>"))
+        .alias("selected"), (F.lit(cohort.count()) - n_selected).alias("n_others"),
+        F.when(F.col("default_staff_id").isNull(), "no_teacher").otherwise("selectable")
+        .alias("others"))

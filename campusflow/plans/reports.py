@@ -141,6 +141,14 @@ def course_availability(spark: SparkSession, root: str, dept_id: str = "01",
                                        t.course_selection, dept_id, semester)
 
 
+def course_availability_sets(spark: SparkSession, root: str, dept_id: str = "01",
+                             semester: str = ENROLMENT_SEMESTER) -> DataFrame:
+    """Per course, the cohort's students who selected it as a set, and the status of the others."""
+    t = Tables(spark, root)
+    return catalog.course_availability_sets(t.student, t.course, t.class_offering,
+                                            t.course_selection, dept_id, semester)
+
+
 def semester_list(spark: SparkSession, root: str) -> DataFrame:
     """All semesters with their flag and creation time, newest first."""
     return semesters.semester_list(Tables(spark, root).semester)

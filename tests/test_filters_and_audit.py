@@ -1,10 +1,16 @@
-"""Filters of the screens and the combined audit, on rows made up for the test."""
+"""Filters of the screens and the combined audit, on rows made up for the test, and course
+availability in both of its forms."""
 
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
+from conftest import data_dir
+
 from campusflow.operators import catalog, merge, quality
+from campusflow.plans import reports
 from campusflow.sources.schemas import SCHEMAS
+from campusflow.sources.tables import Tables
 
 
 def test_user_filters(spark):
@@ -88,3 +94,19 @@ def test_id_ranges_hold_equally_many_rows(spark):
     assert len(sizes) == 11 and max(sizes) < 1200
     numbered = merge.assign_ids(rows, "id", 5)
     assert numbered.where("new_id <> least(id, 10000) + 6").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_availability_sets_hold_the_same_facts(spark, scale):
+    root = data_dir(scale)
+    accounts = {}
+    for r in Tables(spark, root).student.where("dept_id = '01' and status = 'active'").collect():
+        accounts[r.student_id] = min(r.user_id, accounts.get(r.student_id, r.user_id))
+    found = set()
+    for r in reports.course_availability_sets(spark, root).collect():
+        chosen = {(s.block - 1) * 32768 + p + 1 for s in r.selected for p in range(32768)
+                  if s.bits[p // 8] >> p % 8 & 1}
+        assert (len(chosen), len(accounts) - len(chosen)) == (r.n_selected, r.n_others)
+        found |= {(student, r.course_id, "selected" if account in chosen else r.others,
+                   r.default_staff_id) for student, account in accounts.items()}
+    assert found == {tuple(r) for r in reports.course_availability(spark, root).collect()}

@@ -193,3 +193,48 @@ def test_copies_that_arrive_later_are_known(spark, tmp_path, monkeypatch):
     written = list((tmp_path / "out" / "activity").glob("day=*/batch_id=0/part-*"))
     assert len(written) > 1
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_score_log_holds_only_what_was_written(spark, tmp_path):
+    """Made-up submissions: the second file holds an older one, a copy and an unknown student."""
+    from decimal import Decimal
+
+    from campusflow.sources.schemas import SCHEMAS
+    from campusflow.streaming.grades import ScoreStore, grade_stream
+
+    selection = spark.range(100).selectExpr(
+        "id", "concat('S', id) student_id", "'2026-2027-1' semester", "'C1' course_id",
+        "'T1' staff_id")
+    scores = spark.range(50).selectExpr(
+        "id + 1000 id", "id course_selection_id", "cast(50 as decimal(5,2)) usual_score",
+        "cast(50 as decimal(5,2)) final_score", "cast(50 as decimal(5,2)) total_score",
+        "cast(null as timestamp_ntz) updated_at")
+    (tmp_path / "feed").mkdir()
+
+    def submit(part, *rows):
+        bodies = [(seq, f'{{"course_id": "C1", "semester": "2026-2027-1", "grades": [{{'
+                        f'"student_id": "{who}", "usual_score": {usual}, "final_score": {final}}}]}}')
+                  for seq, who, usual, final in rows]
+        spark.createDataFrame(bodies, "seq long, body string").selectExpr(
+            "seq", "timestamp'2026-12-01 10:00:00' received_at", "1L user_id", "'POST' method",
+            "'/api/teacher/grades' path", "body").select(*SCHEMAS["api_requests"].fieldNames()) \
+            .coalesce(1).write.parquet(str(tmp_path / part))
+        source = next((tmp_path / part).glob("part-*.parquet"))
+        (tmp_path / "feed" / f"api_requests-{part}.parquet").write_bytes(source.read_bytes())
+
+    def run(out, share):
+        rows = grade_stream(spark, str(tmp_path / "feed"), selection, scores, str(tmp_path / out),
+                            merge_share=share).collect()
+        return {r[0]: tuple(None if x is None else int(x) for x in r[1:]) for r in rows}
+
+    submit("a", (5, "S1", 90, "null"), (6, "S70", 80, 80))
+    for out, share in (("log", 1), ("merged", 0)):
+        assert run(out, share) == {1: (90, None, 50), 70: (80, 80, 80)}
+    submit("b", (2, "S1", 60, 70), (6, "S70", 80, 80), (7, "nobody", 1, 1), (8, "S71", 10, 20))
+    for out, share in (("log", 1), ("merged", 0)):
+        assert run(out, share) == {1: (90, None, 66), 70: (80, 80, 80), 71: (10, 20, 16)}
+        table = ScoreStore(spark, scores, str(tmp_path / out)).rows().collect()
+        assert sorted(r.id for r in table) == list(range(1000, 1052))
+        assert sum(r.total_score != Decimal(50) for r in table) == 3
+    log = spark.read.parquet(str(tmp_path / "log" / "score_log"))
+    assert log.count() == 5 and not (tmp_path / "log" / "score_record").exists()
