@@ -27,6 +27,8 @@ ROUTES = [
     ("POST", "/api/admin/courses", "add_course"),
     ("POST", "/api/admin/users", "create_user"),
 ]
+# Only standard JSON counts.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 DELETE_COURSE_PATH = r"^/api/admin/courses/(.+)$"
 DELETE_USER_PATH = r"^/api/admin/users/(.+)$"
 
@@ -43,30 +45,29 @@ def request_kind(method="method", path="path") -> Column:
 
 
 def body_ok(body="body") -> Column:
-    """True when the whole body is one JSON object. An object that repeats a key is ambiguous and
-    counts as unreadable.
+    """True when the whole body is one JSON object.
 
     The JSON parser ignores text after the first value, so the body is parsed as the first of two
     array elements; the second, the body's hash, is only found when nothing else stands between.
     """
     b = F.col(body) if isinstance(body, str) else body
-    mark = F.xxhash64(b)
-    pair = F.try_parse_json(F.concat(F.lit("["), b, F.lit(","), mark.cast("string"), F.lit("]")))
-    return F.coalesce(b.rlike(r"^[ \t\r\n]*\{")
-                      & (F.try_variant_get(pair, "$[1]", "long") == mark), F.lit(False))
+    mark = F.xxhash64(b).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), b, F.lit(","), mark, F.lit("]")), "array<string>",
+                       STRICT)
+    return F.coalesce(b.rlike(r"^[ \t\r\n]*\{") & (F.size(pair) == 2) & (F.get(pair, F.lit(1)) == mark),
+                      F.lit(False))
 
 
-def grade_array(body="body") -> Column:
-    """The array ``grades`` of a usable body as JSON text; null when missing or not an array."""
-    b = F.col(body) if isinstance(body, str) else body
-    items = F.try_variant_get(F.try_parse_json(b), "$.grades", "array<variant>")
-    return F.when(body_ok(b) & items.isNotNull(), F.get_json_object(b, "$.grades"))
+def json_field(name: str, body="body", kind: str = "string") -> Column:
+    """One top-level field of a JSON object text by the field rule; the last one if the object
+    repeats the key. Null if the value is not of the asked ``kind``."""
+    return F.from_json(body, f"{name} {kind}", STRICT)[name]
 
 
-def json_field(name: str, body="body") -> Column:
-    """One top-level field of a JSON object body by the field rule (null for unusable bodies)."""
-    b = F.col(body) if isinstance(body, str) else body
-    return F.when(body_ok(b), F.get_json_object(b, f"$.{name}"))
+def grade_array(body="body") -> Column:
+    """The elements of the array ``grades`` of a usable body as JSON texts; null when missing or not
+    an array."""
+    return F.when(body_ok(body), json_field("grades", body, "array<string>"))
 
 
 def has_key(name: str, obj) -> Column:
@@ -96,8 +97,8 @@ def with_fields(requests: DataFrame, names: list[str]) -> DataFrame:
     if "body_ok" in requests.columns and all(n in requests.columns for n in names):
         return requests
     out = requests.withColumn("body_ok", body_ok("body"))
-    return out.withColumns({n: F.when(F.col("body_ok"), F.get_json_object("body", f"$.{n}"))
-                            for n in names})
+    fields = F.from_json("body", ", ".join(f"{n} string" for n in names), STRICT)
+    return out.withColumns({n: F.when(F.col("body_ok"), fields[n]) for n in names})
 
 
 def ingest_api_requests(requests: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def ingest_api_requests(requests: DataFrame) -> DataFrame:
         "staff_id",
         F.when(F.col("kind") == "delete_user", user_from_path.try_cast("bigint"))
         .alias("target_user_id"),
-        F.when(F.col("kind") == "grades", F.json_array_length(grade_array()))
+        F.when(F.col("kind") == "grades", F.array_size(grade_array()))
         .cast("int").alias("grade_count"),
     )
 
@@ -129,18 +130,18 @@ def flatten_grade_submissions(requests: DataFrame) -> DataFrame:
     """
     base = requests.select(
         "seq",
-        F.get_json_object("body", "$.course_id").alias("course_id"),
-        F.get_json_object("body", "$.semester").alias("semester"),
-        F.from_json(grade_array(), "array<string>").alias("elements"),
+        json_field("course_id").alias("course_id"),
+        json_field("semester").alias("semester"),
+        grade_array().alias("elements"),
     )
     flat = base.select("seq", "course_id", "semester",
                        F.posexplode("elements").alias("position", "element"))
     obj = body_ok("element")
     return flat.select(
         "seq", F.col("position").cast("int").alias("position"), "course_id", "semester",
-        F.when(obj, F.get_json_object("element", "$.student_id")).alias("student_id"),
-        F.when(obj, F.get_json_object("element", "$.usual_score")).alias("usual_score_raw"),
-        F.when(obj, F.get_json_object("element", "$.final_score")).alias("final_score_raw"),
+        F.when(obj, json_field("student_id", "element")).alias("student_id"),
+        F.when(obj, json_field("usual_score", "element")).alias("usual_score_raw"),
+        F.when(obj, json_field("final_score", "element")).alias("final_score_raw"),
         (obj & has_key("usual_score", "element")).alias("usual_present"),
         (obj & has_key("final_score", "element")).alias("final_present"),
     )

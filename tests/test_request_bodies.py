@@ -9,7 +9,7 @@ from campusflow.sources import requests
 @pytest.mark.parametrize("body, usable", [
     ('{"a": 1}', True), (' {"a": {"b": [1, 2]}}\n', True), ("{}", True), ('{"a":1} junk', False),
     ("{'a':1}", False), ('{"a":1}{"b":2}', False), ('{"a":1}, 1] x', False), ("[1]", False),
-    ("3", False), ("", False), (None, False), ('{"a": 1, "a": 2}', False), ('{"a": "tru', False)])
+    ("3", False), ("", False), (None, False), ('{"a": 1, "a": 2}', True), ('{"a": "tru', False)])
 def test_body_is_one_json_object(spark, body, usable):
     row = spark.createDataFrame([(body,)], "body string").select(requests.body_ok()).first()
     assert row[0] is usable
@@ -19,7 +19,18 @@ def test_grades_must_be_an_array(spark):
     bodies = ['{"grades": [{"student_id": "S1"}]}', '{"grades": "[{}]"}', '{"grades": {}}', "{}"]
     rows = spark.createDataFrame([(b,) for b in bodies], "body string")
     assert [r[0] for r in rows.select(requests.grade_array()).collect()] == [
-        '[{"student_id":"S1"}]', None, None, None]
+        ['{"student_id":"S1"}'], None, None, None]
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    body = ('{"course_id": "C0", "course_id": "C1", "semester": "A", "grades": 3, "grades": '
+            '[{"student_id": "S1", "usual_score": 1, "usual_score": 2, "final_score": 3, '
+            '"final_score": null}]}')
+    rows = spark.createDataFrame([(1, body)], "seq long, body string")
+    assert requests.with_fields(rows, ["course_id"]).first().course_id == "C1"
+    found = requests.flatten_grade_submissions(rows).first()
+    assert (found.course_id, found.student_id, found.usual_score_raw, found.final_score_raw) == (
+        "C1", "S1", "2", None)
 
 
 def test_course_filters(spark):
