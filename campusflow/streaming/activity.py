@@ -96,8 +96,10 @@ def activity_hourly_counts(spark: SparkSession, source_dir: str, out: str,
     q2 = _versioned_sink(users, out, "users")
     run_to_end(q1)
     run_to_end(q2)
-    return current_hourly_counts(spark.read.parquet(f"{out}/events"),
-                                 spark.read.parquet(f"{out}/users"))
+    # A feed without files has written nothing.
+    window = "window_start timestamp, action string, batch_id long"
+    return current_hourly_counts(read_stored(spark, f"{out}/events/*", f"{window}, events long"),
+                                 read_stored(spark, f"{out}/users/*", f"{window}, users long"))
 
 
 def current_hourly_counts(events: DataFrame, users: DataFrame) -> DataFrame:

@@ -114,6 +114,19 @@ def test_activity_streams_restart(spark, scale):
     assert compare(counts, sql, root) == ""
 
 
+def test_feeds_stored_as_folders(spark, tmp_path):
+    """A table of several files is a folder named like a table of one file."""
+    root = data_dir("sf0.001")
+    spark.read.parquet(f"{root}/user_activity_log.parquet").repartition(3).write.parquet(
+        str(tmp_path / "user_activity_log.parquet"))
+    counts = streams.activity_hourly_counts(spark, str(tmp_path))
+    assert compare(counts, reference_sql()["activity_hourly_counts"], root) == ""
+
+
+def test_hourly_counts_of_an_empty_feed(spark, tmp_path):
+    assert streams.activity_hourly_counts(spark, str(tmp_path)).isEmpty()
+
+
 def test_activity_log_keeps_late_rows(spark, tmp_path):
     """Files that arrive newest first lose nothing."""
     from campusflow.streaming.activity import activity_log_stream
