@@ -5,8 +5,9 @@ hashes of the set, so two signatures agree in a place as often as the sets are s
 of the join splits the texts on the value in one or two randomly chosen places and splits large
 buckets again in places of their own; two similar texts stay together with a known probability,
 and the runs repeat until the target recall. Small buckets are compared pair by pair; in a
-large one every text is compared with one member of it. The texts so linked form loose groups,
-within which all similarities are then computed exactly, in blocks of bounded size.
+large one every text is compared with one member of it, and after the last split the texts unlike
+that member are compared with all others, in blocks of bounded size. The texts so linked form loose
+groups, within which all similarities are then computed exactly, in blocks too.
 """
 
 from __future__ import annotations
@@ -137,6 +138,12 @@ def _labels(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
         label = least
 
 
+def _connect(ids: np.ndarray, signatures: list[bytes]) -> np.ndarray:
+    """The least id that each id is connected with by signatures that agree well enough."""
+    sign = np.frombuffer(b"".join(signatures), dtype=np.uint16).reshape(-1, PLACES)
+    return _labels(ids, _agreement(sign[:, None], sign[None, :]) >= SIMILARITY - SLACK)
+
+
 def _links(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Links that connect the texts of each small bucket whose signatures agree well enough."""
     kind = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
@@ -144,10 +151,7 @@ def _links(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         rows = []
         for members in buckets:
             ids = members.values.field("id").to_numpy(zero_copy_only=False)
-            sign = np.frombuffer(b"".join(members.values.field("signature").to_pylist()),
-                                 dtype=np.uint16).reshape(-1, PLACES)
-            linked = _agreement(sign[:, None], sign[None, :]) >= SIMILARITY - SLACK
-            label = _labels(ids, linked)
+            label = _connect(ids, members.values.field("signature").to_pylist())
             rows.append([{"a": a, "b": b} for a, b in zip(label.tolist(), ids.tolist(),
                                                           strict=True) if a != b])
         yield pa.array(rows, type=kind)
@@ -160,6 +164,33 @@ def _agree(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield pa.array(_agreement(left, right))
 
 
+def _link_block(block: pd.DataFrame) -> pd.DataFrame:
+    """Links that connect the texts of two blocks of a large bucket."""
+    block = block.drop_duplicates("id")
+    ids = block["id"].to_numpy()
+    links = pd.DataFrame({"a": _connect(ids, block["signature"].tolist()), "b": ids})
+    return links[links["a"] != links["b"]]
+
+
+def _links_of_rest(buckets: DataFrame) -> DataFrame:
+    """Links of the texts that are not ``near`` the first of their bucket with all others in it.
+
+    Texts near the first are connected already, so a bucket of copies of one text costs nothing.
+    """
+    half = BLOCK // 2
+    rest = buckets.where("not near")
+    parts = rest.groupBy("node").agg(F.ceil(F.count("*") / half).alias("parts"))
+    columns = ["node", "x", "y", "id", "signature"]
+    sides = F.ceil(F.col("n") / half)
+    # Every block of the rest meets every block of the bucket.
+    asking = rest.join(parts, "node").withColumn("x", F.pmod(F.xxhash64("id"), "parts")) \
+        .withColumn("y", F.explode(F.sequence(F.lit(0).cast("long"), sides - 1)))
+    asked = buckets.join(parts, "node").withColumn("y", F.pmod(F.xxhash64("id"), sides)) \
+        .withColumn("x", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    return asking.select(columns).unionByName(asked.select(columns)) \
+        .groupBy("node", "x", "y").applyInPandas(_link_block, "a long, b long")
+
+
 def loose_links(texts: DataFrame) -> DataFrame:
     """Links (a, b) that connect probably similar texts, from (id, signature) with unique ids."""
     split = _splitter()
@@ -179,9 +210,12 @@ def loose_links(texts: DataFrame) -> DataFrame:
             break
         # A large bucket mostly holds copies of one text: each is compared with one of them.
         first = nodes.where("id = first").select("node", F.col("signature").alias("other"))
-        found.append(nodes.where("id <> first").join(first, "node").where(
-            F.arrow_udf(_agree, "double")("signature", "other") >= SIMILARITY - SLACK)
-            .select(F.col("first").alias("a"), F.col("id").alias("b")))
+        compared = nodes.join(first, "node").withColumn(
+            "near", F.arrow_udf(_agree, "double")("signature", "other") >= SIMILARITY - SLACK)
+        found.append(compared.where("near and id <> first").select(
+            F.col("first").alias("a"), F.col("id").alias("b")))
+    else:
+        found.append(_links_of_rest(compared))
     return reduce(DataFrame.unionByName, found)
 
 

@@ -405,3 +405,19 @@ def test_headings_that_articles_share(spark):
 def test_wrappers_of_a_page_are_no_frame(page, story):
     blocks = main_text.parse_page(page.format(story))["blocks"]
     assert [b["text"] for b in blocks] == ["The story of the page"]
+
+
+def test_texts_unlike_the_first_of_a_large_bucket_are_linked(spark, monkeypatch):
+    """Made-up signatures of pairs that agree within a pair; all share 58 places, too few to
+    be like each other, but enough to stay in one bucket."""
+    monkeypatch.setattr(near_duplicates, "DEPTH", 1)
+    monkeypatch.setattr(near_duplicates, "runs_needed", lambda: 1)
+    pairs = 300
+    for start in range(0, 96, 24):
+        values = np.random.default_rng(start).integers(0, 1 << 16, (pairs, 96), dtype=np.uint16)
+        values[:, (start + np.arange(58)) % 96] = 7
+        texts = spark.createDataFrame([(2 * i + k, bytearray(values[i].tobytes()))
+                                       for i in range(pairs) for k in range(2)],
+                                      "id long, signature binary")
+        links = near_duplicates.loose_links(texts).collect()
+        assert {(r.a, r.b) for r in links} == {(2 * i, 2 * i + 1) for i in range(pairs)}
