@@ -19,6 +19,8 @@ from campusflow.sources.schemas import (DOMAINS, KEYS, LENGTHS, REFERENCES, REQU
 COLUMN_CHECK_TABLES = ["login_info", "student", "teacher", "course", "class_offering",
                        "course_selection", "score_record", "homework_log", "user_activity_log"]
 KEY_CHECK_TABLES = ["department", "semester", *COLUMN_CHECK_TABLES]
+# Rows whose keys a task compares.
+KEY_ROWS = 500_000
 
 
 def column_rules(table: str, columns: list[str]) -> list[tuple[str, str, Column]]:
@@ -68,13 +70,15 @@ def _key_expr(part: str) -> tuple[Column, str]:
 def check_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Key values held by two or more distinct rows: ``table, key_columns, key_value, rows``.
 
-    Only the key and two 64-bit hashes of the row are shuffled; copies of a row fall together
-    before that. Keys with a null part are not reported.
+    Only the key and two 64-bit hashes of the row are shuffled. Almost every key is held by one
+    row, so nothing is counted before that, and a larger table is dealt to more tasks, not to
+    larger ones. Keys with a null part are not reported.
     """
     parts = []
     for name, df in tables.items():
         if name not in KEY_CHECK_TABLES:
             continue
+        tasks = 1 + df.count() // KEY_ROWS
         for key in KEYS.get(name, []):
             exprs = [_key_expr(p) for p in key]
             # Hashes skip nulls, so where they stand is hashed too.
@@ -84,7 +88,7 @@ def check_keys(tables: dict[str, DataFrame]) -> DataFrame:
                               F.xxhash64(nulls, *df.columns).alias("_b"))
             kcols = [f"_k{i}" for i in range(len(exprs))]
             non_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in kcols])
-            keyed = keyed.where(non_null)
+            keyed = keyed.where(non_null).repartition(tasks, *kcols)
             counted = (keyed.groupBy(*kcols).agg(F.count_distinct("_a", "_b").alias("rows"))
                        .where(F.col("rows") > 1))
             parts.append(counted.select(

@@ -225,3 +225,11 @@ def test_export_student_reports_round_trip(spark):
             key = (d["student_id"], s["semester"])
             if key in stats:
                 assert stats[key][0] == s["course_count"]
+
+
+def test_keys_of_larger_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "KEY_ROWS", 10)
+    rows = spark.range(205).selectExpr("cast(id % 200 as string) AS course_id", "id AS credit")
+    found = quality.check_keys({"course": rows})
+    assert found.rdd.getNumPartitions() == 21
+    assert sorted((r.key_value, r.rows) for r in found.collect()) == [(str(i), 2) for i in range(5)]
