@@ -78,7 +78,8 @@ def check_keys(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         if name not in KEY_CHECK_TABLES:
             continue
-        tasks = 1 + df.count() // KEY_ROWS
+        # Tables of one task each would all be united in a single one.
+        tasks = max(2, 1 + df.count() // KEY_ROWS)
         for key in KEYS.get(name, []):
             exprs = [_key_expr(p) for p in key]
             # Hashes skip nulls, so where they stand is hashed too.

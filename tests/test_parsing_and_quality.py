@@ -233,3 +233,11 @@ def test_keys_of_larger_tables_are_dealt_to_more_tasks(spark, monkeypatch):
     found = quality.check_keys({"course": rows})
     assert found.rdd.getNumPartitions() == 21
     assert sorted((r.key_value, r.rows) for r in found.collect()) == [(str(i), 2) for i in range(5)]
+
+
+def test_keys_of_small_tables_are_not_compared_in_one_task(spark):
+    rows = spark.range(5).selectExpr("cast(id % 4 as string) AS course_id", "id AS credit")
+    semesters = spark.range(3).selectExpr("cast(id as string) AS semester_id")
+    found = quality.check_keys({"course": rows, "semester": semesters})
+    assert found.rdd.getNumPartitions() == 4
+    assert [(r.table, r.key_value, r.rows) for r in found.collect()] == [("course", "0", 2)]
