@@ -7,7 +7,9 @@ buckets again in places of their own; two similar texts stay together with a kno
 and the runs repeat until the target recall. Small buckets are compared pair by pair; in a
 large one every text is compared with one member of it, and after the last split the texts unlike
 that member are compared with all others, in blocks of bounded size. The texts so linked form loose
-groups, within which all similarities are then computed exactly, in blocks too.
+groups. What the random splits missed is found by an exact rule: of all runs in one fixed order, two
+similar texts share one of their first. Groups with such texts are joined, and within each all
+similarities are then computed exactly, in blocks too.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.llm.components import connected_components
@@ -34,11 +36,19 @@ RECALL = 0.99
 # deviations of the agreement of two sets at the threshold.
 PLACES = 96
 SLACK = 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / PLACES)
+# The same where no pair may be lost: eight deviations, which one pair in 10^10 exceeds.
+WIDE_SLACK = 2 * SLACK
 # Texts in a bucket that is compared pair by pair; how often a larger one is split again.
 BUCKET = 64
 DEPTH = 4
 # Texts in a block of the exact comparison.
 BLOCK = 512
+# Different texts that make a run of words a common one, among texts with about COUNTED runs, and
+# how many common runs are told apart from rare ones. They decide how much is compared, not what is
+# found.
+COMMON = 8
+COUNTED = 1 << 21
+COMMON_RUNS = 1 << 16
 # Tasks that share the copies of one text when their class is looked up.
 SHARES = 64
 LAST_ID = 2**63 - 1
@@ -219,6 +229,117 @@ def loose_links(texts: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
+def _sorted_sets(texts: pa.Array, common: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's different runs in one order for all texts, ``common`` ones last, and the place
+    of each run's text in the column."""
+    done = 0
+    for words in word_tables(texts, limit=SLICE_BYTES // 4):
+        keys, counts = shingles(words)
+        owner = np.repeat(np.arange(len(counts)), counts)
+        order = np.lexsort((keys, np.isin(keys, common), owner))
+        keys, owner = keys[order], owner[order]
+        new = np.ones(len(keys), dtype=bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
+        yield keys[new], owner[new] + done
+        done += len(counts)
+
+
+def _common_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs that many different texts of one part of the input have, and how many."""
+
+    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
+        runs, n = np.unique(np.concatenate(parts), return_counts=True)
+        often = n >= COMMON
+        return pa.RecordBatch.from_arrays(
+            [pa.array(runs[often].view(np.int64)), pa.array(n[often])], ["run", "n"])
+
+    for batch in batches:
+        parts, size = [], 0
+        for keys, _ in _sorted_sets(batch.column("text").unique(), np.empty(0, dtype=np.uint64)):
+            parts.append(keys)
+            size += len(keys)
+            if size >= COUNTED:
+                yield counted(parts)
+                parts, size = [], 0
+        if parts:
+            yield counted(parts)
+        del parts
+        release_memory()
+
+
+def _rare_runs(common: np.ndarray):
+    """The first runs of each text's set, so many that two similar texts share one of them.
+
+    Similar texts lack at most a known part of each other's sets. If none of their first runs were
+    the same, they would lack more, whatever the order is.
+    """
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            ids = batch.column("id").to_numpy()
+            # Copies of a text add nothing.
+            fresh = []
+            for i, h in enumerate(ids.tolist()):
+                if h not in seen:
+                    seen.add(h)
+                    fresh.append(i)
+            ids = ids[fresh]
+            for keys, owner in _sorted_sets(batch.column("text").take(pa.array(fresh, pa.int64())),
+                                            common):
+                size = np.bincount(owner, minlength=len(ids))
+                place = np.arange(len(keys)) - (np.cumsum(size) - size)[owner]
+                first = place <= size[owner] - np.ceil(SIMILARITY * size[owner] - 1e-3)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[first].view(np.int64)), pa.array(ids[owner[first]]),
+                     pa.array(size[owner[first]].astype(np.int32))], ["run", "id", "size"])
+            release_memory()
+
+    return rare
+
+
+def missed_links(docs: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links (a, b) between texts of different ``groups`` that may be similar; no similar pair is
+    left out.
+
+    ``docs`` has (id, text), ``texts`` (id, signature) and ``groups`` (id, component); a text
+    without a group is one by itself.
+    """
+    often = docs.select("text").mapInArrow(_common_runs, "run long, n long").groupBy("run").agg(
+        F.sum("n").alias("n")).orderBy(F.desc("n"), "run").limit(COMMON_RUNS).collect()
+    common = np.array([r.run for r in often], dtype=np.int64).view(np.uint64)
+    alike = Window.partitionBy("run")
+    shared = docs.select("id", "text").mapInArrow(
+        _rare_runs(common), "run long, id long, size int") \
+        .select("run", "id", "size", F.min("id").over(alike).alias("low"),
+                F.max("id").over(alike).alias("high")) \
+        .where("low < high").select("run", "id", "size").distinct()
+    grouped = shared.join(groups, "id", "left").select(
+        "run", "id", "size", F.coalesce("component", "id").alias("component"))
+    # Only runs that several groups have are of interest. Those of many texts are met in blocks.
+    met = store(grouped.select(
+        "*", F.min("component").over(alike).alias("low"),
+        F.max("component").over(alike).alias("high"),
+        F.ceil(F.count("*").over(alike) / BLOCK).alias("blocks")).where("low < high").select(
+        "run", "id", "size", "component", "blocks",
+        F.pmod(F.xxhash64("id"), "blocks").alias("side")))
+    blocks = met.withColumn("z", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+                            ).select("run", F.least("side", "z").alias("x"),
+                                     F.greatest("side", "z").alias("y"), "id", "size",
+                                     "component", "side")
+    others = blocks.select("run", "x", "y", F.col("id").alias("b"), F.col("size").alias("size_b"),
+                           F.col("component").alias("group_b"), F.col("side").alias("side_b"))
+    pairs = blocks.withColumnRenamed("id", "a").join(others, ["run", "x", "y"]).where(
+        "a < b and component <> group_b and (x = y or side <> side_b)").where(
+        # Sets of more unequal sizes cannot be similar.
+        F.least("size", "size_b") >= SIMILARITY * F.greatest("size", "size_b") - 1e-3) \
+        .select("a", "b").distinct()
+    left = texts.select(F.col("id").alias("a"), F.col("signature").alias("one"))
+    right = texts.select(F.col("id").alias("b"), F.col("signature").alias("other"))
+    return pairs.join(left, "a").join(right, "b").where(
+        F.arrow_udf(_agree, "double")("one", "other") >= SIMILARITY - WIDE_SLACK).select("a", "b")
+
+
 def _sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         parts = [pa.array([], pa.list_(pa.int64()))]
@@ -286,10 +407,15 @@ def classify(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
     texts = store(signed.where("signature is not null").groupBy("h").agg(
         F.min("own").alias("own"), F.first("signature").alias("signature"),
         F.collect_set("share").alias("shares")))
-    groups = connected_components(loose_links(texts.select(F.col("h").alias("id"), "signature")))
+    signatures = texts.select(F.col("h").alias("id"), "signature")
+    groups = connected_components(loose_links(signatures))
+    missed = missed_links(keyed.select(F.col("h").alias("id"), "text"), signatures, groups)
+    groups = connected_components(groups.where("id <> component").select(
+        F.col("id").alias("a"), F.col("component").alias("b")).unionByName(missed))
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = groups.join(sizes, "component").withColumnRenamed("id", "h") \
-        .join(texts.select("h", "own"), "h").withColumn("side", F.pmod(F.hash("h"), "blocks"))
+    # Stored, so that few members are known to be few and the texts need not move to meet them.
+    members = store(groups.join(sizes, "component").withColumnRenamed("id", "h").join(
+        texts.select("h", "own"), "h").withColumn("side", F.pmod(F.hash("h"), "blocks")))
     sets = keyed.join(members, ["h", "own"]).dropDuplicates(["h", "own"]).select(
         F.col("h").alias("id"), "component", "side", "blocks",
         F.arrow_udf(_sets, "array<long>")("text").alias("shingles"))

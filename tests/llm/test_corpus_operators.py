@@ -421,3 +421,22 @@ def test_texts_unlike_the_first_of_a_large_bucket_are_linked(spark, monkeypatch)
                                       "id long, signature binary")
         links = near_duplicates.loose_links(texts).collect()
         assert {(r.a, r.b) for r in links} == {(2 * i, 2 * i + 1) for i in range(pairs)}
+
+
+def test_similar_texts_that_the_random_splits_part_are_linked(spark, monkeypatch):
+    """Made-up texts in pairs that are just similar enough; all open with the same words."""
+    monkeypatch.setattr(near_duplicates, "runs_needed", lambda: 1)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    opening = [f"open{k}" for k in range(12)]
+    rows = []
+    for i in range(150):
+        words = opening + [f"w{i}x{k}" for k in range(37)]
+        # 45 runs of five words; the second text lacks five of them and has five others.
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(
+            words[:30] + ["changed"] + words[31:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.class_id, r.n_links)
+             for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {(i, i - i % 2, 1) for i, _ in rows}
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 300, 2))
