@@ -14,8 +14,9 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Each step gives every id the least label around it and then the label of that label, so a
     chain of n ids takes about log n steps. Nothing is collected but whether labels changed.
     """
-    both = store(edges.select(F.col(a).alias("id"), F.col(b).alias("other")).unionByName(
-        edges.select(F.col(b).alias("id"), F.col(a).alias("other"))).distinct())
+    both = store(edges.select(F.inline(F.array(
+        F.struct(F.col(a).alias("id"), F.col(b).alias("other")),
+        F.struct(F.col(b).alias("id"), F.col(a).alias("other"))))).distinct())
     labels = both.groupBy("id").agg(F.min("other").alias("other")).select(
         "id", F.least("id", "other").alias("component"))
     changed = True

@@ -2,14 +2,16 @@
 
 A text is the set of its runs of five words. Its signature holds the least of each of many
 hashes of the set, so two signatures agree in a place as often as the sets are similar. Each run
-of the join splits the texts on the value in one or two randomly chosen places and splits large
-buckets again in places of their own; two similar texts stay together with a known probability,
-and the runs repeat until the target recall. Small buckets are compared pair by pair; in a
-large one every text is compared with one member of it, and after the last split the texts unlike
-that member are compared with all others, in blocks of bounded size. The texts so linked form loose
-groups. What the random splits missed is found by an exact rule: of all runs in one fixed order, two
-similar texts share one of their first. Groups with such texts are joined, and within each all
-similarities are then computed exactly, in blocks too.
+of the join splits the texts on the value in one or two randomly chosen places, and the parts again
+in places of their own; two similar texts stay together with a known probability. Small buckets are
+compared pair by pair. In a large one every text is compared with one member of it; the bucket is
+split again if some are unlike that member, and after the last split those are compared with all
+others, in blocks of bounded size. The texts so linked form loose groups.
+
+A few runs find most groups. Many more runs follow, so many that no similar pair is parted in all
+of them, but they only look at buckets in which different groups meet: the copies of one text,
+however many, are not compared again. Within each group all similarities are then computed exactly,
+in blocks too.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.llm.components import connected_components
@@ -36,19 +38,19 @@ RECALL = 0.99
 # deviations of the agreement of two sets at the threshold.
 PLACES = 96
 SLACK = 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / PLACES)
-# The same where no pair may be lost: eight deviations, which one pair in 10^10 exceeds.
+# The same where no pair may be lost: eight deviations, which one pair in 10^12 exceeds.
 WIDE_SLACK = 2 * SLACK
-# Texts in a bucket that is compared pair by pair; how often a larger one is split again.
+# Texts in a bucket that is compared pair by pair; how often texts are split before they first meet,
+# and how often at most.
 BUCKET = 64
+START = 2
 DEPTH = 4
+# Runs after which two similar texts have met: all but one pair in 10^12 at the threshold, and one in
+# 5 * 10^7 of those that stay in large buckets up to the last split. The first of them join most of
+# what is left, so the others find little to compare.
+SURE_RUNS = [range(4), range(4, 32)]
 # Texts in a block of the exact comparison.
 BLOCK = 512
-# Different texts that make a run of words a common one, among texts with about COUNTED runs, and
-# how many common runs are told apart from rare ones. They decide how much is compared, not what is
-# found.
-COMMON = 8
-COUNTED = 1 << 21
-COMMON_RUNS = 1 << 16
 # Tasks that share the copies of one text when their class is looked up.
 SHARES = 64
 LAST_ID = 2**63 - 1
@@ -111,25 +113,51 @@ def _signatures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         release_memory()
 
 
+def _signature_table(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), dtype=np.uint16).reshape(-1, PLACES)
+
+
+def _children(node: np.ndarray, row: np.ndarray, values: np.ndarray
+              ) -> tuple[np.ndarray, np.ndarray]:
+    """Children of nodes for the texts in the given rows of ``values``, and their rows.
+
+    The node's own places decide which texts stay together.
+    """
+    place = mix(node, 11) % np.uint64(PLACES)
+    second = (place + np.uint64(1) + mix(node, 12) % np.uint64(PLACES - 1)) % np.uint64(PLACES)
+    made = [mix(node ^ mix(values[row, at.astype(np.int64)].astype(np.uint64)
+                           + (at << np.uint64(16)), 13)) for at in (place, second)]
+    share = (mix(node, 17) >> np.uint64(11)).astype(float) / 2**53
+    both = share < 1 / SIMILARITY - 1
+    kept = np.stack([np.ones(len(row), dtype=bool), both], axis=1)
+    return np.stack(made, axis=1)[kept], np.repeat(row, 1 + both)
+
+
+def _starter(runs: range, depth: int):
+    """The nodes that a text is in after the first splits of the given runs."""
+    roots = mix(np.array(runs, dtype=np.uint64), 19)
+
+    def nodes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
+        for signatures in batches:
+            values = _signature_table(signatures)
+            row, node = np.repeat(np.arange(len(values)), len(roots)), np.tile(roots, len(values))
+            for _ in range(depth):
+                node, row = _children(node, row, values)
+            yield list_array(pa.array(node.view(np.int64)), np.bincount(row, minlength=len(values)))
+
+    return F.arrow_udf(nodes, "array<long>")
+
+
 def _splitter():
-    """Children of nodes: the node's own places decide which texts stay together."""
+    """Children of the node that a text is in."""
 
     def children(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         release_memory()
         for nodes, signatures in batches:
             node = nodes.to_numpy(zero_copy_only=False).view(np.uint64)
-            values = np.frombuffer(b"".join(signatures.to_pylist()), dtype=np.uint16) \
-                .reshape(-1, PLACES)
-            row = np.arange(len(node))
-            made = []
-            for k in range(2):
-                place = (mix(node, 11 + k) % np.uint64(PLACES)).astype(np.int64)
-                made.append(mix(node ^ mix(values[row, place].astype(np.uint64)
-                                           + (place.astype(np.uint64) << np.uint64(16)), 13)))
-            share = (mix(node, 17) >> np.uint64(11)).astype(float) / 2**53
-            both = share < 1 / SIMILARITY - 1
-            flat = np.stack(made, axis=1)[np.stack([np.ones(len(row), dtype=bool), both], axis=1)]
-            yield list_array(pa.array(flat.view(np.int64)), 1 + both.astype(np.int64))
+            made, row = _children(node, np.arange(len(node)), _signature_table(signatures))
+            yield list_array(pa.array(made.view(np.int64)), np.bincount(row, minlength=len(node)))
 
     return F.arrow_udf(children, "array<long>")
 
@@ -148,47 +176,46 @@ def _labels(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
         label = least
 
 
-def _connect(ids: np.ndarray, signatures: list[bytes]) -> np.ndarray:
+def _connect(ids: np.ndarray, signatures: list[bytes], least: float) -> np.ndarray:
     """The least id that each id is connected with by signatures that agree well enough."""
     sign = np.frombuffer(b"".join(signatures), dtype=np.uint16).reshape(-1, PLACES)
-    return _labels(ids, _agreement(sign[:, None], sign[None, :]) >= SIMILARITY - SLACK)
+    return _labels(ids, _agreement(sign[:, None], sign[None, :]) >= least)
 
 
-def _links(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _linker(least: float):
     """Links that connect the texts of each small bucket whose signatures agree well enough."""
     kind = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
-    for buckets in batches:
-        rows = []
-        for members in buckets:
-            ids = members.values.field("id").to_numpy(zero_copy_only=False)
-            label = _connect(ids, members.values.field("signature").to_pylist())
-            rows.append([{"a": a, "b": b} for a, b in zip(label.tolist(), ids.tolist(),
-                                                          strict=True) if a != b])
-        yield pa.array(rows, type=kind)
+
+    def links(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for buckets in batches:
+            rows = []
+            for members in buckets:
+                ids = members.values.field("id").to_numpy(zero_copy_only=False)
+                label = _connect(ids, members.values.field("signature").to_pylist(), least)
+                rows.append([{"a": a, "b": b} for a, b in zip(label.tolist(), ids.tolist(),
+                                                              strict=True) if a != b])
+            yield pa.array(rows, type=kind)
+
+    return F.arrow_udf(links, "array<struct<a: long, b: long>>")
 
 
 def _agree(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for a, b in batches:
-        left, right = (np.frombuffer(b"".join(x.to_pylist()), dtype=np.uint16)
-                       .reshape(-1, PLACES) for x in (a, b))
-        yield pa.array(_agreement(left, right))
-
+        yield pa.array(_agreement(_signature_table(a), _signature_table(b)))
 
-def _link_block(block: pd.DataFrame) -> pd.DataFrame:
-    """Links that connect the texts of two blocks of a large bucket."""
-    block = block.drop_duplicates("id")
-    ids = block["id"].to_numpy()
-    links = pd.DataFrame({"a": _connect(ids, block["signature"].tolist()), "b": ids})
-    return links[links["a"] != links["b"]]
 
+def _links_of_rest(buckets: DataFrame, least: float) -> DataFrame:
+    """Links of the texts that are not connected with the first of their bucket with all others in
+    it, so a bucket of copies of one text costs nothing."""
+    half = BLOCK // 2
 
-def _links_of_rest(buckets: DataFrame) -> DataFrame:
-    """Links of the texts that are not ``near`` the first of their bucket with all others in it.
+    def link_block(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.drop_duplicates("id")
+        ids = block["id"].to_numpy()
+        links = pd.DataFrame({"a": _connect(ids, block["signature"].tolist(), least), "b": ids})
+        return links[links["a"] != links["b"]]
 
-    Texts near the first are connected already, so a bucket of copies of one text costs nothing.
-    """
-    half = BLOCK // 2
-    rest = buckets.where("not near")
+    rest = buckets.where("component <> leader")
     parts = rest.groupBy("node").agg(F.ceil(F.count("*") / half).alias("parts"))
     columns = ["node", "x", "y", "id", "signature"]
     sides = F.ceil(F.col("n") / half)
@@ -198,148 +225,62 @@ def _links_of_rest(buckets: DataFrame) -> DataFrame:
     asked = buckets.join(parts, "node").withColumn("y", F.pmod(F.xxhash64("id"), sides)) \
         .withColumn("x", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     return asking.select(columns).unionByName(asked.select(columns)) \
-        .groupBy("node", "x", "y").applyInPandas(_link_block, "a long, b long")
+        .groupBy("node", "x", "y").applyInPandas(link_block, "a long, b long")
 
 
-def loose_links(texts: DataFrame) -> DataFrame:
-    """Links (a, b) that connect probably similar texts, from (id, signature) with unique ids."""
+def loose_links(texts: DataFrame, groups: DataFrame | None = None, runs: range | None = None
+                ) -> DataFrame:
+    """Links (a, b) that connect probably similar texts, from (id, signature) with unique ids.
+
+    Given ``groups`` (id, component) of texts that are connected already, only links between
+    different groups are sought, in the given runs, and no similar pair that meets is left out. A
+    text without a group is one by itself.
+    """
+    if groups is None:
+        runs, least = range(runs_needed()), SIMILARITY - SLACK
+        known = texts.withColumn("component", F.col("id"))
+    else:
+        least = SIMILARITY - WIDE_SLACK
+        known = texts.join(groups, "id", "left").withColumn(
+            "component", F.coalesce("component", "id"))
+    start = min(START, DEPTH)
     split = _splitter()
-    roots = F.array(*[F.xxhash64(F.lit(run)) for run in range(runs_needed())])
-    nodes = texts.select("id", "signature", F.explode(roots).alias("node"))
+    nodes = known.select("id", "component", F.explode(
+        _starter(runs, start)("signature")).alias("node"))
     found = []
-    for _ in range(DEPTH):
-        nodes = store(nodes.select("id", F.explode(split("node", "signature")).alias("node")))
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("first"))
-        level = store(nodes.join(sizes.where("n > 1"), "node").join(texts, "id"))
+    for depth in range(start, DEPTH + 1):
+        # Only buckets where different groups meet are of interest. Stored, so that few of them are
+        # known to be few and the texts need not move to meet them.
+        mixed = store(nodes.groupBy("node").agg(
+            F.count("*").alias("n"), F.min("id").alias("first"), F.min("component").alias("low"),
+            F.max("component").alias("high")).where("low < high").drop("low", "high"))
+        level = store(nodes.join(mixed, "node"))
+        # Similar texts meet in many buckets, mostly the same ones in each.
         small = level.where(F.col("n") <= BUCKET).groupBy("node").agg(
-            F.collect_list(F.struct("id", "signature")).alias("bucket"))
-        found.append(small.select(F.inline(F.arrow_udf(
-            _links, "array<struct<a: long, b: long>>")("bucket"))))
-        nodes = level.where(F.col("n") > BUCKET)
-        if nodes.isEmpty():
+            F.sort_array(F.collect_list("id")).alias("ids")).select("ids").distinct()
+        signed = small.select(F.xxhash64("ids").alias("bucket"), F.explode("ids").alias("id")) \
+            .join(texts, "id").groupBy("bucket").agg(
+                F.collect_list(F.struct("id", "signature")).alias("members"))
+        found.append(signed.select(F.inline(_linker(least)("members"))))
+        large = level.where(F.col("n") > BUCKET)
+        if large.isEmpty():
             break
         # A large bucket mostly holds copies of one text: each is compared with one of them.
-        first = nodes.where("id = first").select("node", F.col("signature").alias("other"))
-        compared = nodes.join(first, "node").withColumn(
-            "near", F.arrow_udf(_agree, "double")("signature", "other") >= SIMILARITY - SLACK)
-        found.append(compared.where("near and id <> first").select(
+        large = large.join(texts, "id")
+        first = large.where("id = first").select(
+            "node", F.col("signature").alias("other"), F.col("component").alias("leader"))
+        compared = store(large.join(first, "node").withColumn(
+            "near", F.arrow_udf(_agree, "double")("signature", "other") >= least).drop("other"))
+        found.append(compared.where("near and component <> leader").select(
             F.col("first").alias("a"), F.col("id").alias("b")))
-    else:
-        found.append(_links_of_rest(compared))
+        joined = compared.withColumn(
+            "component", F.when(F.col("near"), F.col("leader")).otherwise(F.col("component")))
+        if depth == DEPTH:
+            found.append(_links_of_rest(joined, least))
+        nodes = joined.select("id", "component", F.explode(split("node", "signature")).alias("node"))
     return reduce(DataFrame.unionByName, found)
 
 
-def _sorted_sets(texts: pa.Array, common: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's different runs in one order for all texts, ``common`` ones last, and the place
-    of each run's text in the column."""
-    done = 0
-    for words in word_tables(texts, limit=SLICE_BYTES // 4):
-        keys, counts = shingles(words)
-        owner = np.repeat(np.arange(len(counts)), counts)
-        order = np.lexsort((keys, np.isin(keys, common), owner))
-        keys, owner = keys[order], owner[order]
-        new = np.ones(len(keys), dtype=bool)
-        new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
-        yield keys[new], owner[new] + done
-        done += len(counts)
-
-
-def _common_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs that many different texts of one part of the input have, and how many."""
-
-    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
-        runs, n = np.unique(np.concatenate(parts), return_counts=True)
-        often = n >= COMMON
-        return pa.RecordBatch.from_arrays(
-            [pa.array(runs[often].view(np.int64)), pa.array(n[often])], ["run", "n"])
-
-    for batch in batches:
-        parts, size = [], 0
-        for keys, _ in _sorted_sets(batch.column("text").unique(), np.empty(0, dtype=np.uint64)):
-            parts.append(keys)
-            size += len(keys)
-            if size >= COUNTED:
-                yield counted(parts)
-                parts, size = [], 0
-        if parts:
-            yield counted(parts)
-        del parts
-        release_memory()
-
-
-def _rare_runs(common: np.ndarray):
-    """The first runs of each text's set, so many that two similar texts share one of them.
-
-    Similar texts lack at most a known part of each other's sets. If none of their first runs were
-    the same, they would lack more, whatever the order is.
-    """
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
-        for batch in batches:
-            ids = batch.column("id").to_numpy()
-            # Copies of a text add nothing.
-            fresh = []
-            for i, h in enumerate(ids.tolist()):
-                if h not in seen:
-                    seen.add(h)
-                    fresh.append(i)
-            ids = ids[fresh]
-            for keys, owner in _sorted_sets(batch.column("text").take(pa.array(fresh, pa.int64())),
-                                            common):
-                size = np.bincount(owner, minlength=len(ids))
-                place = np.arange(len(keys)) - (np.cumsum(size) - size)[owner]
-                first = place <= size[owner] - np.ceil(SIMILARITY * size[owner] - 1e-3)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[first].view(np.int64)), pa.array(ids[owner[first]]),
-                     pa.array(size[owner[first]].astype(np.int32))], ["run", "id", "size"])
-            release_memory()
-
-    return rare
-
-
-def missed_links(docs: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links (a, b) between texts of different ``groups`` that may be similar; no similar pair is
-    left out.
-
-    ``docs`` has (id, text), ``texts`` (id, signature) and ``groups`` (id, component); a text
-    without a group is one by itself.
-    """
-    often = docs.select("text").mapInArrow(_common_runs, "run long, n long").groupBy("run").agg(
-        F.sum("n").alias("n")).orderBy(F.desc("n"), "run").limit(COMMON_RUNS).collect()
-    common = np.array([r.run for r in often], dtype=np.int64).view(np.uint64)
-    alike = Window.partitionBy("run")
-    shared = docs.select("id", "text").mapInArrow(
-        _rare_runs(common), "run long, id long, size int") \
-        .select("run", "id", "size", F.min("id").over(alike).alias("low"),
-                F.max("id").over(alike).alias("high")) \
-        .where("low < high").select("run", "id", "size").distinct()
-    grouped = shared.join(groups, "id", "left").select(
-        "run", "id", "size", F.coalesce("component", "id").alias("component"))
-    # Only runs that several groups have are of interest. Those of many texts are met in blocks.
-    met = store(grouped.select(
-        "*", F.min("component").over(alike).alias("low"),
-        F.max("component").over(alike).alias("high"),
-        F.ceil(F.count("*").over(alike) / BLOCK).alias("blocks")).where("low < high").select(
-        "run", "id", "size", "component", "blocks",
-        F.pmod(F.xxhash64("id"), "blocks").alias("side")))
-    blocks = met.withColumn("z", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-                            ).select("run", F.least("side", "z").alias("x"),
-                                     F.greatest("side", "z").alias("y"), "id", "size",
-                                     "component", "side")
-    others = blocks.select("run", "x", "y", F.col("id").alias("b"), F.col("size").alias("size_b"),
-                           F.col("component").alias("group_b"), F.col("side").alias("side_b"))
-    pairs = blocks.withColumnRenamed("id", "a").join(others, ["run", "x", "y"]).where(
-        "a < b and component <> group_b and (x = y or side <> side_b)").where(
-        # Sets of more unequal sizes cannot be similar.
-        F.least("size", "size_b") >= SIMILARITY * F.greatest("size", "size_b") - 1e-3) \
-        .select("a", "b").distinct()
-    left = texts.select(F.col("id").alias("a"), F.col("signature").alias("one"))
-    right = texts.select(F.col("id").alias("b"), F.col("signature").alias("other"))
-    return pairs.join(left, "a").join(right, "b").where(
-        F.arrow_udf(_agree, "double")("one", "other") >= SIMILARITY - WIDE_SLACK).select("a", "b")
-
-
 def _sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         parts = [pa.array([], pa.list_(pa.int64()))]
@@ -409,9 +350,10 @@ def classify(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
         F.collect_set("share").alias("shares")))
     signatures = texts.select(F.col("h").alias("id"), "signature")
     groups = connected_components(loose_links(signatures))
-    missed = missed_links(keyed.select(F.col("h").alias("id"), "text"), signatures, groups)
-    groups = connected_components(groups.where("id <> component").select(
-        F.col("id").alias("a"), F.col("component").alias("b")).unionByName(missed))
+    for runs in SURE_RUNS:
+        missed = loose_links(signatures, groups, runs)
+        groups = connected_components(groups.where("id <> component").select(
+            F.col("id").alias("a"), F.col("component").alias("b")).unionByName(missed))
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     # Stored, so that few members are known to be few and the texts need not move to meet them.
     members = store(groups.join(sizes, "component").withColumnRenamed("id", "h").join(

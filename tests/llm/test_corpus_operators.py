@@ -14,6 +14,7 @@ import pytest
 
 from campusflow.llm import (decontaminate, language_model, licenses, main_text, near_duplicates,
                             personal_data, piece_tokenizer, quality, repeats, secret_scan, words)
+from campusflow.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, license string, source string"
 PLAIN = re.compile(r"[^\x20\x09-\x0D]+")
@@ -440,3 +441,22 @@ def test_similar_texts_that_the_random_splits_part_are_linked(spark, monkeypatch
     assert found == {(i, i - i % 2, 1) for i, _ in rows}
     kept = near_duplicates.drop_near_duplicates(docs).collect()
     assert sorted(r.doc_id for r in kept) == list(range(0, 300, 2))
+
+
+def test_connected_copies_are_not_linked_again(spark):
+    """Made-up signatures: copies of one, each with eight other values, and a pair unlike them."""
+    size = 600
+    rng = np.random.default_rng(5)
+    values = np.repeat(rng.integers(0, 1 << 16, (1, 96), dtype=np.uint16), size, axis=0)
+    for row in values:
+        row[rng.choice(96, 8, replace=False)] = rng.integers(0, 1 << 16, 8)
+    pair = rng.integers(0, 1 << 16, (1, 96), dtype=np.uint16).repeat(2, axis=0)
+    texts = spark.createDataFrame(
+        [(i, bytearray(v.tobytes())) for i, v in enumerate(np.concatenate([values, pair]))],
+        "id long, signature binary")
+    links = {(r.a, r.b) for r in near_duplicates.loose_links(texts).collect()}
+    assert len(links) < 3 * size
+    groups = connected_components(spark.createDataFrame(sorted(links), "a long, b long"))
+    assert {(r.id, r.component) for r in groups.collect()} == {
+        (i, 0 if i < size else size) for i in range(size + 2)}
+    assert near_duplicates.loose_links(texts, groups, range(4)).isEmpty()
