@@ -14,6 +14,7 @@ import base64
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.llm.piece_tokenizer import gather
-from campusflow.llm.words import list_array, slices, text_bytes
+from campusflow.llm.words import list_array, release_memory, slices, text_bytes
 
 # The split pattern that belongs to the rank files.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -293,12 +294,15 @@ def encode(docs: DataFrame, rank_table: bytes, text: str = "text", out: str = "i
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(read_ranks(rank_table), pattern)
+        release_memory()
         for texts in batches:
             parts = []
             for start, end in slices(text_bytes(texts)[1], SLICE_BYTES):
                 ids, counts = encoder.encode(texts[start:end].fill_null("").to_pylist())
                 parts.append(list_array(pa.array(ids), counts))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            del parts
+            release_memory()
 
     return docs.withColumn(out, F.arrow_udf(run, "array<int>")(F.col(text)))
 
@@ -318,6 +322,16 @@ def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
                                  [None, pa.py_buffer(ends), pa.py_buffer(data)])
 
 
+@lru_cache(maxsize=1)
+def _token_bytes(rank_table: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all tokens end to end, and where each token starts and how long it is."""
+    tokens = {rank: token for token, rank in read_ranks(rank_table).items()}
+    tokens = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+    lengths = np.array([len(t) for t in tokens], dtype=np.int64)
+    return np.frombuffer(b"".join(tokens), dtype=np.uint8), np.cumsum(lengths) - lengths, lengths
+
+
+# ``decode`` and ``pack`` take one batch at a time, so that Spark runs both in the same Python worker.
 def decode(docs: DataFrame, rank_table: bytes, ids: str = "ids", out: str = "decoded"
            ) -> DataFrame:
     """Add the column ``out`` with the bytes that each list of ids stands for.
@@ -326,18 +340,14 @@ def decode(docs: DataFrame, rank_table: bytes, ids: str = "ids", out: str = "dec
     within a character. A null list gives no bytes. A column of that name is replaced.
     """
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = {rank: token for token, rank in read_ranks(rank_table).items()}
-        tokens = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
-        lengths = np.array([len(t) for t in tokens], dtype=np.int64)
-        starts = np.cumsum(lengths) - lengths
-        data = np.frombuffer(b"".join(tokens), dtype=np.uint8)
-        for lists in batches:
-            parts = []
-            for some, counts in _id_slices(lists):
-                ends = np.append(0, np.cumsum(lengths[some]))[np.append(0, np.cumsum(counts))]
-                parts.append(_binary(data[gather(starts[some], lengths[some])], np.diff(ends)))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+    def run(lists: pa.Array) -> pa.Array:
+        data, starts, lengths = _token_bytes(rank_table)
+        release_memory()
+        parts = []
+        for some, counts in _id_slices(lists):
+            ends = np.append(0, np.cumsum(lengths[some]))[np.append(0, np.cumsum(counts))]
+            parts.append(_binary(data[gather(starts[some], lengths[some])], np.diff(ends)))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     return docs.withColumn(out, F.arrow_udf(run, "binary")(F.col(ids)))
 
@@ -346,10 +356,9 @@ def pack(docs: DataFrame, ids: str = "ids", out: str = "packed") -> DataFrame:
     """Add the column ``out`` with each list of ids as little-endian unsigned 32-bit integers,
     the form that training jobs map into memory. A null list gives no bytes."""
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            parts = [_binary(some.astype("<u4").view(np.uint8), 4 * counts)
-                     for some, counts in _id_slices(lists)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+    def run(lists: pa.Array) -> pa.Array:
+        parts = [_binary(some.astype("<u4").view(np.uint8), 4 * counts)
+                 for some, counts in _id_slices(lists)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     return docs.withColumn(out, F.arrow_udf(run, "binary")(F.col(ids)))

@@ -54,6 +54,16 @@ def test_byte_tokens_equal_the_library(spark, docs, rows):
     assert byte_tokenizer.encode(spark.createDataFrame([], SCHEMA), table).count() == 0
 
 
+def test_decoding_and_packing_share_a_python_worker(spark):
+    ids = spark.createDataFrame([(1, [97, 98])], "doc_id long, ids array<int>")
+    table = b"\n".join(base64.b64encode(bytes([i])) + b" %d" % i for i in range(256))
+    coded = byte_tokenizer.pack(byte_tokenizer.decode(ids, table))
+    plan = coded._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    row = coded.first()
+    assert (row.decoded, row.packed) == (b"ab", b"a\0\0\0b\0\0\0")
+
+
 def test_long_texts_are_cut_into_runs(monkeypatch):
     monkeypatch.setattr(byte_tokenizer, "WHOLE_LENGTH", 10)
     monkeypatch.setattr(byte_tokenizer, "RUN_PIECES", 3)
