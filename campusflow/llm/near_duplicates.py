@@ -4,14 +4,14 @@ A text is the set of its runs of five words. Its signature holds the least of ea
 hashes of the set, so two signatures agree in a place as often as the sets are similar. Each run
 of the join splits the texts on the value in one or two randomly chosen places, and the parts again
 in places of their own; two similar texts stay together with a known probability. Small buckets are
-compared pair by pair. In a large one every text is compared with one member of it; the bucket is
-split again if some are unlike that member, and after the last split those are compared with all
-others, in blocks of bounded size. The texts so linked form loose groups.
-
-A few runs find most groups. Many more runs follow, so many that no similar pair is parted in all
-of them, but they only look at buckets in which different groups meet: the copies of one text,
-however many, are not compared again. Within each group all similarities are then computed exactly,
-in blocks too.
+compared pair by pair. In a large one every text is compared with one member of it. If a few are unlike
+that member, they are compared with all others that can be like them, in blocks of bounded size; if
+many are, the bucket is split again first, up to the last split. The texts so linked form loose groups.
+
+Most texts are alone in all their buckets and are left out at once. Among the others a few runs find
+most groups. Many more runs follow, so many that no similar pair is parted in all of them, but they
+only look at buckets in which different groups meet: the copies of one text, however many, are not
+compared again. Within each group all similarities are then computed exactly, in blocks too.
 """
 
 from __future__ import annotations
@@ -23,13 +23,14 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.llm.components import connected_components
 from campusflow.llm.storage import store
 from campusflow.llm.words import (SLICE_BYTES, WordTable, list_array, mix, release_memory,
                                    word_tables)
+from campusflow.operators.joins import BROADCAST_ROW_LIMIT
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -46,9 +47,8 @@ BUCKET = 64
 START = 2
 DEPTH = 4
 # Runs after which two similar texts have met: all but one pair in 10^12 at the threshold, and one in
-# 5 * 10^7 of those that stay in large buckets up to the last split. The first of them join most of
-# what is left, so the others find little to compare.
-SURE_RUNS = [range(4), range(4, 32)]
+# 5 * 10^7 of those that stay in large buckets up to the last split.
+SURE_RUNS = range(32)
 # Texts in a block of the exact comparison.
 BLOCK = 512
 # Tasks that share the copies of one text when their class is looked up.
@@ -205,29 +205,58 @@ def _agree(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
 
 
 def _links_of_rest(buckets: DataFrame, least: float) -> DataFrame:
-    """Links of the texts that are not connected with the first of their bucket with all others in
-    it, so a bucket of copies of one text costs nothing."""
+    """Links of the texts that are not connected with the first of their bucket with the groups of all
+    others in it; ``rest`` is their number in the bucket."""
     half = BLOCK // 2
 
     def link_block(block: pd.DataFrame) -> pd.DataFrame:
         block = block.drop_duplicates("id")
-        ids = block["id"].to_numpy()
-        links = pd.DataFrame({"a": _connect(ids, block["signature"].tolist(), least), "b": ids})
+        group, signature = block["component"].to_numpy(), _signature_table(
+            pa.array(block["signature"], pa.binary()))
+        asking = np.flatnonzero(group != block["leader"].to_numpy())
+        row, other = np.nonzero(_agreement(signature[asking][:, None], signature[None, :]) >= least)
+        ends = np.sort(np.stack([block["id"].to_numpy()[asking[row]], group[other]], axis=1), axis=1)
+        links = pd.DataFrame(ends, columns=["a", "b"]).drop_duplicates()
         return links[links["a"] != links["b"]]
 
-    rest = buckets.where("component <> leader")
-    parts = rest.groupBy("node").agg(F.ceil(F.count("*") / half).alias("parts"))
-    columns = ["node", "x", "y", "id", "signature"]
-    sides = F.ceil(F.col("n") / half)
+    bucket = Window.partitionBy("node")
+    sized = buckets.withColumns({
+        "parts": F.ceil(F.col("rest") / half), "sides": F.ceil(F.count("*").over(bucket) / half)})
+    columns = ["node", "x", "y", "id", "component", "leader", "signature"]
     # Every block of the rest meets every block of the bucket.
-    asking = rest.join(parts, "node").withColumn("x", F.pmod(F.xxhash64("id"), "parts")) \
-        .withColumn("y", F.explode(F.sequence(F.lit(0).cast("long"), sides - 1)))
-    asked = buckets.join(parts, "node").withColumn("y", F.pmod(F.xxhash64("id"), sides)) \
+    asking = sized.where("component <> leader").withColumn("x", F.pmod(F.xxhash64("id"), "parts")) \
+        .withColumn("y", F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)))
+    asked = sized.withColumn("y", F.pmod(F.xxhash64("id"), "sides")) \
         .withColumn("x", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     return asking.select(columns).unionByName(asked.select(columns)) \
         .groupBy("node", "x", "y").applyInPandas(link_block, "a long, b long")
 
 
+def _meetings(nodes: DataFrame, group: str) -> DataFrame:
+    """The texts of all buckets where different groups meet, with the number of texts in their bucket
+    and the first of them."""
+    bucket = Window.partitionBy("node")
+    return nodes.withColumns({
+        "n": F.count("*").over(bucket), "first": F.min("id").over(bucket),
+        "low": F.min(group).over(bucket), "high": F.max(group).over(bucket)}) \
+        .where("low < high").drop("low", "high")
+
+
+def _join_few(many: DataFrame, few: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join wide rows with a stored table of keys, which goes to them if it is small enough."""
+    return many.join(F.broadcast(few) if few.count() <= BROADCAST_ROW_LIMIT else few, on, how)
+
+
+def texts_that_meet(texts: DataFrame) -> DataFrame:
+    """The rows (id, signature) of texts that share a bucket with another text after the first splits of
+    any run. No other text can be linked."""
+    runs = range(max(runs_needed(), len(SURE_RUNS)))
+    nodes = texts.select("id", F.explode(
+        _starter(runs, min(START, DEPTH))("signature")).alias("node"))
+    return store(_join_few(texts, store(_meetings(nodes, "id").select("id").distinct()), ["id"],
+                           "left_semi"))
+
+
 def loose_links(texts: DataFrame, groups: DataFrame | None = None, runs: range | None = None
                 ) -> DataFrame:
     """Links (a, b) that connect probably similar texts, from (id, signature) with unique ids.
@@ -249,12 +278,7 @@ def loose_links(texts: DataFrame, groups: DataFrame | None = None, runs: range |
         _starter(runs, start)("signature")).alias("node"))
     found = []
     for depth in range(start, DEPTH + 1):
-        # Only buckets where different groups meet are of interest. Stored, so that few of them are
-        # known to be few and the texts need not move to meet them.
-        mixed = store(nodes.groupBy("node").agg(
-            F.count("*").alias("n"), F.min("id").alias("first"), F.min("component").alias("low"),
-            F.max("component").alias("high")).where("low < high").drop("low", "high"))
-        level = store(nodes.join(mixed, "node"))
+        level = store(_meetings(nodes, "component"))
         # Similar texts meet in many buckets, mostly the same ones in each.
         small = level.where(F.col("n") <= BUCKET).groupBy("node").agg(
             F.sort_array(F.collect_list("id")).alias("ids")).select("ids").distinct()
@@ -269,15 +293,26 @@ def loose_links(texts: DataFrame, groups: DataFrame | None = None, runs: range |
         large = large.join(texts, "id")
         first = large.where("id = first").select(
             "node", F.col("signature").alias("other"), F.col("component").alias("leader"))
-        compared = store(large.join(first, "node").withColumn(
-            "near", F.arrow_udf(_agree, "double")("signature", "other") >= least).drop("other"))
-        found.append(compared.where("near and component <> leader").select(
+        compared = large.join(first, "node").withColumn(
+            "agreement", F.arrow_udf(_agree, "double")("signature", "other")).drop("other")
+        near = F.col("agreement") >= least
+        apart = F.col("component") != F.col("leader")
+        bucket = Window.partitionBy("node")
+        # The share of places where signatures differ is a metric: a text that agrees with the first
+        # one more than this cannot be like any of those that are not connected with the first.
+        most = F.max(F.when(~near & apart, F.col("agreement"))).over(bucket) + (1 - least) + 1e-9
+        compared = store(compared.withColumns(
+            {"most": most, "rest": F.count_if(~near & apart).over(bucket)}))
+        found.append(compared.where(near & apart).select(
             F.col("first").alias("a"), F.col("id").alias("b")))
-        joined = compared.withColumn(
-            "component", F.when(F.col("near"), F.col("leader")).otherwise(F.col("component")))
-        if depth == DEPTH:
-            found.append(_links_of_rest(joined, least))
-        nodes = joined.select("id", "component", F.explode(split("node", "signature")).alias("node"))
+        left = compared.where("agreement <= most").withColumn(
+            "component", F.when(near, F.col("leader")).otherwise(F.col("component")))
+        many = F.col("rest") > (BLOCK // 2 if depth < DEPTH else LAST_ID)
+        found.append(_links_of_rest(left.where(~many), least))
+        if compared.where(many).isEmpty():
+            break
+        nodes = left.where(many).select("id", "component", F.explode(
+            split("node", "signature")).alias("node"))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -348,17 +383,15 @@ def classify(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
     texts = store(signed.where("signature is not null").groupBy("h").agg(
         F.min("own").alias("own"), F.first("signature").alias("signature"),
         F.collect_set("share").alias("shares")))
-    signatures = texts.select(F.col("h").alias("id"), "signature")
+    signatures = texts_that_meet(texts.select(F.col("h").alias("id"), "signature"))
     groups = connected_components(loose_links(signatures))
-    for runs in SURE_RUNS:
-        missed = loose_links(signatures, groups, runs)
-        groups = connected_components(groups.where("id <> component").select(
-            F.col("id").alias("a"), F.col("component").alias("b")).unionByName(missed))
+    missed = loose_links(signatures, groups, SURE_RUNS)
+    groups = connected_components(groups.where("id <> component").select(
+        F.col("id").alias("a"), F.col("component").alias("b")).unionByName(missed))
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    # Stored, so that few members are known to be few and the texts need not move to meet them.
     members = store(groups.join(sizes, "component").withColumnRenamed("id", "h").join(
         texts.select("h", "own"), "h").withColumn("side", F.pmod(F.hash("h"), "blocks")))
-    sets = keyed.join(members, ["h", "own"]).dropDuplicates(["h", "own"]).select(
+    sets = _join_few(keyed, members, ["h", "own"]).dropDuplicates(["h", "own"]).select(
         F.col("h").alias("id"), "component", "side", "blocks",
         F.arrow_udf(_sets, "array<long>")("text").alias("shingles"))
     # Every block meets every other block of its group once.

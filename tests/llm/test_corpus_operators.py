@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from campusflow.llm import (decontaminate, language_model, licenses, main_text, near_duplicates,
                             personal_data, piece_tokenizer, quality, repeats, secret_scan, words)
@@ -460,3 +461,21 @@ def test_connected_copies_are_not_linked_again(spark):
     assert {(r.id, r.component) for r in groups.collect()} == {
         (i, 0 if i < size else size) for i in range(size + 2)}
     assert near_duplicates.loose_links(texts, groups, range(4)).isEmpty()
+
+
+def test_few_unlike_texts_do_not_split_a_bucket_of_copies_again(spark, monkeypatch):
+    """Made-up signatures: copies of one, already connected, and two equal ones that share a third of
+    the places with them."""
+    @F.udf("array<long>")
+    def split_again(node, signature):
+        raise AssertionError("split again")
+
+    monkeypatch.setattr(near_duplicates, "_splitter", lambda: split_again)
+    size = 300
+    values = np.random.default_rng(5).integers(0, 1 << 16, (2, 96), dtype=np.uint16)
+    values[1, :36] = values[0, :36]
+    texts = spark.createDataFrame([(i, bytearray(values[int(i >= size)].tobytes()))
+                                   for i in range(size + 2)], "id long, signature binary")
+    groups = spark.createDataFrame([(i, 0) for i in range(size)], "id long, component long")
+    links = near_duplicates.loose_links(texts, groups, range(32)).collect()
+    assert {(r.a, r.b) for r in links} == {(size, size + 1)}
