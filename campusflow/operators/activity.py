activity_sessions reads and shuffles the activity log once

Symptom: activity_sessions shuffled 308 MB for a log of 0.06 GB and read the log twice.
Evidence: events were cut into sessions in two branches, one for the sessions and one for a summary of each day, which a join by account and day brought together again; 7 exchanges in the plan.
Fix: copies are dropped in the window that joins a day's events, and sessions near midnight are joined by a second window in place of the summary and the join. At most two sessions of an account and day meet there, so busy accounts stay spread over tasks.
Effect: at 1 GB of input CPU 758 -> 441 s, shuffle 3.32 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.49 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 1074 -> 638 MB; at 6 GB of input CPU 3130 -> 1517 s, shuffle 20.39 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 2.95 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 1141 -> 1040 MB; with hot keys, at 1 GB of input CPU 728 -> 416 s, shuffle 3.06 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.49 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 973 -> 570 MB.

@@ -49,49 +49,47 @@ def active_users_daily_approx(activity: DataFrame, sketch_size: int = SKETCH_SIZ
         .alias("active_users_estimate"), F.count("*").alias("events"))
 
 
+def _join_close(rows: DataFrame, group: list[str], gap_seconds: int) -> DataFrame:
+    """Joins the sessions of each group that are at most ``gap_seconds`` apart."""
+    in_order = Window.partitionBy(*group).orderBy("session_start")
+    pause = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(in_order))
+    return (rows.withColumn("_new", F.coalesce(pause > gap_seconds * 1_000_000, F.lit(True)))
+            .withColumn("_session", F.sum(F.col("_new").cast("int")).over(
+                in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .groupBy(*group, "_session")
+            .agg(F.min("session_start").alias("session_start"),
+                 F.max("session_end").alias("session_end"), F.sum("events").alias("events"))
+            .drop("_session"))
+
+
 def activity_sessions(activity: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                       slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Split each user's events into sessions; a gap of more than ``gap_seconds`` starts a new
     one (a gap of exactly ``gap_seconds`` stays in the session).
 
     Sessionising with one window per user would sort an account that holds a large share of
-    all rows in a single task. Instead events are cut into (user, time slice) groups and
-    sessionised within each slice; a slice's first session continues the previous non-empty
-    slice's last session when the gap between them is small enough. The stitching works on one
-    summary row per (user, slice), whose number is bounded by the time span, not by the volume
-    of events. Sessions are then the groups of (user, stitched session number).
+    all rows in a single task. Instead events are joined to sessions within (user, time slice)
+    groups first, where copies of an event meet too. Only a session near the edge of its slice
+    can go on in another one. Those of a user, at most two for each slice, are then put in order
+    together and joined where an edge has cut them; all others stay in the group of their slice.
+    Events without an account or any time are in no session.
     """
-    gap_us = gap_seconds * 1_000_000
-    ev = (activity.select("log_id", "user_id", event_time().alias("ts")).distinct()
-          .withColumn("_us", F.unix_micros("ts"))
-          .withColumn("_slice", F.floor(F.unix_seconds("ts") / slice_seconds)))
-    in_slice = Window.partitionBy("user_id", "_slice").orderBy("_us", "log_id")
-    ev = ev.withColumn("_new", F.coalesce(F.col("_us") - F.lag("_us").over(in_slice) > gap_us,
-                                          F.lit(True)))
-    ev = ev.withColumn("_local", F.sum(F.col("_new").cast("int")).over(
-        in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    local = ev.groupBy("user_id", "_slice", "_local").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-        F.min("_us").alias("_first_us"), F.max("_us").alias("_last_us"),
-        F.count("*").alias("events"))
-    slices = local.groupBy("user_id", "_slice").agg(
-        F.min("_first_us").alias("_s_first"), F.max("_last_us").alias("_s_last"),
-        F.count("*").alias("_n"))
-    by_slice = Window.partitionBy("user_id").orderBy("_slice")
-    upto = by_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    slices = (slices
-              .withColumn("_cont", F.coalesce(
-                  (F.col("_s_first") - F.lag("_s_last").over(by_slice)) <= gap_us, F.lit(False)))
-              .withColumn("_offset",
-                          F.coalesce(F.sum("_n").over(before), F.lit(0))
-                          - F.sum(F.col("_cont").cast("int")).over(upto))
-              .select("user_id", "_slice", "_offset"))
-    stitched = (local.join(slices, ["user_id", "_slice"])
-                .withColumn("_session", F.col("_offset") + F.col("_local")))
-    return (stitched.groupBy("user_id", "_session")
-            .agg(F.min("session_start").alias("session_start"),
-                 F.max("session_end").alias("session_end"),
-                 F.sum("events").alias("events"))
+    def slice_of(time: str, later: int = 0) -> Column:
+        return F.floor((F.unix_seconds(time) + later) / slice_seconds)
+
+    in_slice = Window.partitionBy("user_id", "_slice").orderBy("session_start", "log_id")
+    events = (activity.select("log_id", "user_id", event_time().alias("session_start"))
+              .dropna(subset=["user_id", "session_start"])
+              .withColumn("_slice", slice_of("session_start"))
+              # Copies of an event share its rank.
+              .withColumn("_copy", F.row_number().over(in_slice) > F.rank().over(in_slice))
+              .where(~F.col("_copy"))
+              .select("user_id", "_slice", "session_start",
+                      F.col("session_start").alias("session_end"), F.lit(1).alias("events")))
+    inside = ((slice_of("session_start", -gap_seconds) == F.col("_slice"))
+              & (slice_of("session_end", gap_seconds) == F.col("_slice")))
+    in_slices = (_join_close(events, ["user_id", "_slice"], gap_seconds)
+                 .withColumn("_slice", F.when(inside, F.col("_slice"))))
+    return (_join_close(in_slices, ["user_id", "_slice"], gap_seconds)
             .select("user_id", "session_start", "session_end",
                     F.col("events").cast("bigint")))

@@ -110,3 +110,26 @@ def test_availability_sets_hold_the_same_facts(spark, scale):
         found |= {(student, r.course_id, "selected" if account in chosen else r.others,
                    r.default_staff_id) for student, account in accounts.items()}
     assert found == {tuple(r) for r in reports.course_availability(spark, root).collect()}
+
+
+def test_sessions_of_odd_events(spark):
+    """Made-up events: copies, missing times and accounts, an id at two times, and sessions that
+    reach over midnight."""
+    from campusflow.operators.activity import activity_sessions
+
+    def at(day, hour, minute):
+        return datetime(2026, 1, day, hour, minute)
+
+    rows = [(1, 7, at(1, 23, 40), None), (2, 7, None, at(2, 0, 10)), (3, 7, at(2, 0, 41), None),
+            (3, 7, at(2, 0, 41), None), (3, 7, at(2, 0, 50), None), (4, 7, None, None),
+            (4, 7, None, None), (5, 7, None, None), (None, 8, at(1, 9, 0), None),
+            (None, 8, at(1, 9, 0), None), (6, None, at(1, 9, 0), None), (7, None, at(1, 9, 30), None)]
+    rows += [(100 + i, 9, at(1 + i // 48, i // 2 % 24, i % 2 * 30), None) for i in range(120)]
+    log = spark.createDataFrame(rows, "log_id long, user_id long, action_time timestamp, "
+                                      "received_at timestamp")
+    for slice_seconds in (86_400, 7200, 600):
+        found = activity_sessions(log, slice_seconds=slice_seconds).collect()
+        assert sorted(map(tuple, found)) == [
+            (7, at(1, 23, 40), at(2, 0, 10), 2), (7, at(2, 0, 41), at(2, 0, 50), 2),
+            (8, at(1, 9, 0), at(1, 9, 0), 1), (9, at(1, 0, 0), at(3, 11, 30), 120)]
+    assert activity_sessions(log.limit(0)).isEmpty()

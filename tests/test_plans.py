@@ -47,3 +47,9 @@ def test_no_python_evaluation(spark, name):
     for node in ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                  "MapInPandas", "PythonUDF"]:
         assert node not in plan
+
+
+def test_sessions_read_the_log_once(spark):
+    plan = executed(reports.activity_sessions(spark, data_dir("sf0.01")))
+    assert len(read_schemas(plan, "user_activity_log")) == 1
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
