@@ -108,10 +108,10 @@ def check_references(tables: dict[str, DataFrame]) -> DataFrame:
             continue
         df = tables[child]
         parents = tables[parent].select(F.col(parent_column).alias(column))
-        # Only distinct values meet the parents; the few without one then find their rows.
-        missing = (df.select(column).where(F.col(column).isNotNull()).distinct()
-                   .join(parents, column, "left_anti"))
-        orphans = df.join(missing, column, "left_semi").select(*df.columns).distinct()
+        # The few rows left are dealt anew by another column. Without that, Spark could not split
+        # the join's rows of a value that a large part of them share.
+        orphans = (df.where(F.col(column).isNotNull()).join(parents, column, "left_anti")
+                   .select(*df.columns).repartition(df.columns[0]).distinct())
         parts.append(orphans.select(F.lit(child).alias("table"),
                                     F.col(df.columns[0]).cast("string").alias("row_key"),
                                     F.lit(column).alias("column"),

@@ -133,3 +133,27 @@ def test_sessions_of_odd_events(spark):
             (7, at(1, 23, 40), at(2, 0, 10), 2), (7, at(2, 0, 41), at(2, 0, 50), 2),
             (8, at(1, 9, 0), at(1, 9, 0), 1), (9, at(1, 0, 0), at(3, 11, 30), 120)]
     assert activity_sessions(log.limit(0)).isEmpty()
+
+
+def test_orphans_are_distinct_rows(spark):
+    """Made-up accounts and actions: copies, an id with two rows, missing values and a parent that
+    comes twice; many rows share a value."""
+    at = datetime(2026, 1, 1)
+    users = [(1, "ann", "student", at, at)] * 2 + [(None, "bo", "student", at, at)]
+    log = [(1, 5, "login", at, None, at)] * 2 + [
+        (1, 5, "logout", at, None, at), (2, None, "login", at, None, at),
+        (None, 6, None, None, None, None)] + [(i, 1, "login", at, None, at) for i in range(9, 99)]
+    found = {}
+    for join in ("10m", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", join)
+        for some in (users, []):
+            tables = {"login_info": spark.createDataFrame(some, SCHEMAS["login_info"]),
+                      "user_activity_log": spark.createDataFrame(log, SCHEMAS["user_activity_log"])}
+            found[join, len(some)] = sorted(
+                (r.row_key or "", r.column, r.value)
+                for r in quality.check_references(tables).collect())
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    orphans = [("", "user_id", "6"), ("1", "user_id", "5"), ("1", "user_id", "5")]
+    assert found["10m", 3] == found["-1", 3] == orphans
+    everything = sorted(orphans + [(str(i), "user_id", "1") for i in range(9, 99)])
+    assert found["10m", 0] == found["-1", 0] == everything

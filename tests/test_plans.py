@@ -53,3 +53,13 @@ def test_sessions_read_the_log_once(spark):
     plan = executed(reports.activity_sessions(spark, data_dir("sf0.01")))
     assert len(read_schemas(plan, "user_activity_log")) == 1
     assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
+def test_references_read_each_child_once(spark):
+    """Per reference, one scan of the child table and one of its parent."""
+    from campusflow.sources.schemas import REFERENCES
+
+    plan = executed(reports.check_references(spark, data_dir("sf0.01")))
+    for table in ["course_selection", "score_record", "user_activity_log"]:
+        ends = [end for child, _, parent, _ in REFERENCES for end in (child, parent)]
+        assert len(read_schemas(plan, table)) <= ends.count(table)
