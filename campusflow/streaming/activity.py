activity_log_stream does not compare its first batch with stored rows

Symptom: activity_log_stream shuffled 40 MB for a log of 0.006 GB (384 MB for 0.06 GB) and counted the rows of each day three times.
Evidence: the first batch was shuffled whole for a join with stored rows, of which there are none yet, and each of the two tables written counted the days again.
Fix: only later batches are joined with stored rows, and the counts of the days are kept until the batch is written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1481 -> 1260 s, shuffle 4.05 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 7.91 -> 5.34 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3980 -> 3537 s, shuffle 31.03 -> 23.10 GB, spill 0.40 -> 0.40 GB, read 34.19 -> 23.77 GB, longest task 70 -> 72 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1394 -> 1356 s, shuffle 3.93 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 5.03 GB, longest task 44 -> 25 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -36,15 +36,17 @@ def activity_log_stream(spark: SparkSession, source_dir: str, login_info: DataFr
         rows = (batch.withColumn("action_time", event_time())
                 .withColumn("day", utc_day(F.col("action_time")))
                 .dropDuplicates(["log_id"]).join(known, "user_id", "left").persist())
-        sizes = rows.groupBy("day").count()
+        sizes = rows.groupBy("day").count().persist()
         days = [r.day for r in sizes.select("day").collect()]
         for name, wanted in (("activity", F.col("known").isNotNull()),
                              ("unknown_users", F.col("known").isNull())):
-            # A batch that is repeated after a stop finds its own rows and writes them again.
-            stored = read_stored(spark, f"{out}/{name}", STORED) \
-                .where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
-            new = rows.where(wanted).join(stored.select("day", "log_id"), ["day", "log_id"],
-                                          "left_anti")
+            new = rows.where(wanted)
+            # Nothing is stored before the first batch.
+            if batch_id > 0:
+                # A batch that is repeated after a stop finds its own rows and writes them again.
+                stored = read_stored(spark, f"{out}/{name}", STORED) \
+                    .where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+                new = new.join(stored.select("day", "log_id"), ["day", "log_id"], "left_anti")
             # A day of many rows is written by several tasks.
             share = F.pmod(F.xxhash64("log_id"), F.ceil(F.col("count") / DAY_ROWS))
             (new.join(F.broadcast(sizes), "day").repartition("day", share)
@@ -52,6 +54,7 @@ def activity_log_stream(spark: SparkSession, source_dir: str, login_info: DataFr
                      F.lit(batch_id).cast("long").alias("batch_id"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("day", "batch_id").parquet(f"{out}/{name}"))
+        sizes.unpersist()
         rows.unpersist()
 
     run_to_end(stream_table(spark, source_dir, "user_activity_log", max_files).writeStream

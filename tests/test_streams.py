@@ -208,6 +208,30 @@ def test_copies_that_arrive_later_are_known(spark, tmp_path, monkeypatch):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_first_batch_is_not_compared_with_stored_rows(spark, tmp_path, monkeypatch):
+    """Made-up actions: copies, an unknown user and missing values, all in one file."""
+    from datetime import datetime
+
+    from campusflow.sources.schemas import SCHEMAS
+    from campusflow.streaming import activity
+
+    at = datetime(2026, 1, 5, 10)
+    rows = [(1, 1, "look", None, None, at)] * 2 + [
+        (2, 3, "look", at, None, at), (3, None, "look", at, None, at), (4, 1, None, None, None, None)]
+    spark.createDataFrame(rows, SCHEMAS["user_activity_log"]).coalesce(1).write.parquet(
+        str(tmp_path / "user_activity_log.parquet"))
+    read = []
+    stored = activity.read_stored
+    monkeypatch.setattr(activity, "read_stored", lambda spark, path, schema: read.append(path)
+                        or stored(spark, path, schema))
+    out = str(tmp_path / "out")
+    users = spark.createDataFrame([(1,)], "user_id long")
+    found = activity.activity_log_stream(spark, str(tmp_path), users, out)
+    assert [tuple(r) for r in found.collect()] == [(1, 1, "look", at, None)]
+    assert {r.log_id for r in spark.read.parquet(f"{out}/unknown_users").collect()} == {2, 3}
+    assert read == [f"{out}/activity"]
+
+
 def test_score_log_holds_only_what_was_written(spark, tmp_path):
     """Made-up submissions: the second file holds an older one, a copy and an unknown student."""
     from decimal import Decimal
